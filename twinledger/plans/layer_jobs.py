@@ -103,7 +103,11 @@ SELECT upper(trim(nullif(order_id, ''), ' ')) AS order_id,
        upper(nullif(order_status, '')) AS order_status,
        upper(file_name) AS source_file,
        file_name,
-       landed_at
+       landed_at,
+       nullif(order_id, '') AS raw_order_id, nullif(order_date, '') AS raw_order_date,
+       nullif(customer_id, '') AS raw_customer_id, nullif(expected_amount, '') AS raw_expected_amount,
+       nullif(currency, '') AS raw_currency, nullif(payment_method, '') AS raw_payment_method,
+       nullif(order_status, '') AS raw_order_status
 FROM erp_orders
 """
 
@@ -122,7 +126,11 @@ SELECT nullif(transaction_id, '') AS transaction_id,
             ELSE upper(nullif(transaction_status, '')) END AS transaction_status,
        upper(file_name) AS source_file,
        file_name,
-       landed_at
+       landed_at,
+       nullif(transaction_id, '') AS raw_transaction_id, nullif(order_id, '') AS raw_order_id,
+       nullif(transaction_date, '') AS raw_transaction_date, nullif(paid_amount, '') AS raw_paid_amount,
+       nullif(currency, '') AS raw_currency, nullif(payment_method, '') AS raw_payment_method,
+       nullif(transaction_status, '') AS raw_transaction_status
 FROM gateway_transactions
 """
 
