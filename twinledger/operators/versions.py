@@ -148,6 +148,14 @@ def version_history(orders: DataFrame) -> DataFrame:
     )
 
 
+def relink(history: DataFrame) -> DataFrame:
+    """Recompute valid_to and is_current of version rows from their valid_from order per key."""
+    w = Window.partitionBy("order_id").orderBy("valid_from")
+    return history.withColumn("valid_to", F.lead("valid_from").over(w)).withColumn(
+        "is_current", F.col("valid_to").isNull()
+    )
+
+
 def status_at_landing(orders: DataFrame) -> DataFrame:
     """Per key and landed_at, the status of those rows, or 'AMBIGUOUS' if they hold several (NULL counts)."""
     agree, value = _agreeing("order_status")
