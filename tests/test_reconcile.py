@@ -80,7 +80,9 @@ EDGE_CASES = [
 ]
 
 
-@pytest.mark.parametrize("skew", [None, SkewPolicy(hot_rows=1, hot_pairs=1, pairs_per_task=1, rows_per_task=1)])
+@pytest.mark.parametrize(
+    "skew", [None, SkewPolicy(hot_rows=1, hot_pairs=1, pairs_per_task=1, rows_per_task=1, sample_fraction=1.0)]
+)
 def test_edge_rows(spark, skew):
     from dataclasses import replace
 
@@ -121,11 +123,24 @@ def test_skew_safe_join_equals_plain_join(spark):
         [("H", i) for i in range(7)] + [(None, i) for i in range(3)] + [("A", 9), ("C", 3), ("R", 1)] + [("R", 2)] * 20,
         "rk string, rv int",
     )
-    tiny = SkewPolicy(hot_rows=10, hot_pairs=50, pairs_per_task=40, rows_per_task=8, max_salts=16, null_salts=4)
+    tiny = SkewPolicy(
+        hot_rows=10, hot_pairs=50, pairs_per_task=40, rows_per_task=8, max_salts=16, null_salts=4, sample_fraction=1.0
+    )
     got = full_outer_join(left, right, "lk", "rk", tiny)
     plain = full_outer_join(left, right, "lk", "rk", None)
     assert _pairs(got) == _pairs(plain)
     assert got.count() == 40 * 7 + 30 + 5 + 1 + 1 + 3 + 1 + 21
+    # The hot keys were really split: 'H' on the left, 'L' and 'R' on their heavy side.
+    from twinledger.operators.joins import hot_keys
+
+    hot = {r._hk: (r._salts, r._split_left) for r in hot_keys(left, "lk", right, "rk", tiny).collect()}
+    assert set(hot) == {"H", "L", "R"} and hot["H"][0] > 1 and hot["H"][1]
+    # A sampled count finds the same heavy keys on larger input and still gives the same pairs.
+    big_left = left.unionByName(spark.createDataFrame([("H", i) for i in range(2000)], "lk string, lv int"))
+    sampled = SkewPolicy(hot_rows=500, hot_pairs=5000, pairs_per_task=2000, rows_per_task=200, sample_fraction=0.2)
+    assert _pairs(full_outer_join(big_left, right, "lk", "rk", sampled)) == _pairs(
+        full_outer_join(big_left, right, "lk", "rk", None)
+    )
 
 
 def test_gold_plan_shuffles_only_on_the_key(spark, sf01):

@@ -38,6 +38,8 @@ class SkewPolicy:
     max_salts: upper bound of buckets for one key.
     max_hot_keys: upper bound of the hot-key table, which is broadcast.
     null_salts: buckets over which rows with a NULL key are spread.
+    sample_fraction: share of key occurrences counted to find hot keys (1.0 counts all).
+    seed: seed of that sample.
     """
 
     hot_rows: int = 200_000
@@ -47,6 +49,8 @@ class SkewPolicy:
     max_salts: int = 4096
     max_hot_keys: int = 10_000
     null_salts: int = 512
+    sample_fraction: float = 0.01
+    seed: int = 17
 
 
 def _row_hash(df: DataFrame, exclude: tuple[str, ...] = ()) -> Column:
@@ -62,8 +66,14 @@ def hot_keys(left: DataFrame, left_key: str, right: DataFrame, right_key: str, p
     keys = left.select(F.col(left_key).alias("_hk"), F.lit(1).alias("_m"), F.lit(0).alias("_n")).unionByName(
         right.select(F.col(right_key).alias("_hk"), F.lit(0).alias("_m"), F.lit(1).alias("_n"))
     )
-    counts = keys.where(F.col("_hk").isNotNull()).groupBy("_hk").agg(
-        F.sum("_m").cast("long").alias("_m"), F.sum("_n").cast("long").alias("_n")
+    keys = keys.where(F.col("_hk").isNotNull())
+    if policy.sample_fraction < 1.0:
+        # Heavy keys show up in a small sample too; counts are scaled back up. Which keys
+        # are flagged only affects balance, never the join's result.
+        keys = keys.sample(withReplacement=False, fraction=policy.sample_fraction, seed=policy.seed)
+    scale = 1.0 / policy.sample_fraction
+    counts = keys.groupBy("_hk").agg(
+        F.round(F.sum("_m") * scale).cast("long").alias("_m"), F.round(F.sum("_n") * scale).cast("long").alias("_n")
     )
     pairs = F.col("_m") * F.col("_n")
     big = F.greatest("_m", "_n")
@@ -112,12 +122,14 @@ def full_outer_join(
 
     def salted(side: DataFrame, key: str, cols: list[str], split_here: Column, tag: str) -> DataFrame:
         # Join the same broadcast table on both sides, so Spark computes it once.
-        x = side.withColumn("_hash", _row_hash(side)).join(hot, F.col(key) == F.col("_hk"), "left")
+        x = side.join(hot, F.col(key) == F.col("_hk"), "left")
         is_copy = F.col("_hk").isNotNull() & ~split_here
+        # The row hash is evaluated only in the branches that need it: NULL and hot keys.
+        row_hash = _row_hash(side)
         salt = (
-            F.when(F.col(key).isNull(), F.pmod(F.col("_hash"), F.lit(policy.null_salts)))
+            F.when(F.col(key).isNull(), F.pmod(row_hash, F.lit(policy.null_salts)))
             .when(F.col("_hk").isNull(), F.lit(0))
-            .otherwise(F.pmod(F.col("_hash"), F.col("_salts")))
+            .otherwise(F.pmod(row_hash, F.col("_salts")))
         )
         copies = F.when(is_copy, F.sequence(F.lit(0), F.col("_salts") - 1)).otherwise(F.array(salt))
         return x.select(
