@@ -75,6 +75,34 @@ def test_glob_and_lineage(spark, tmp_dir):
     assert all(r.source_file.endswith(".csv") for r in got.collect())
 
 
+def test_land_csv_files_equals_landing_the_table(spark, sf001, tmp_dir):
+    from twinledger.plans import layers
+
+    raw = feeds.raw_orders(spark, sf001)
+    # One CSV file per export file name, as the ERP delivers them.
+    for name in [r.file_name for r in raw.select("file_name").distinct().limit(3).collect()]:
+        part = raw.where(F.col("file_name") == name).select(*feeds.ORDER_COLUMNS)
+        write(part.coalesce(1), f"{tmp_dir}/{name}", "csv", options={"header": True, "quote": '"', "escape": '"',
+                                                                     "ignoreLeadingWhiteSpace": False,
+                                                                     "ignoreTrailingWhiteSpace": False})
+    landed = layers.land_files(spark, f"{tmp_dir}/*", feeds.ORDER_COLUMNS, None)
+    names = [r.file_name for r in raw.select("file_name").distinct().limit(3).collect()]
+    expected = layers.bronze_orders(raw.where(F.col("file_name").isin(names)), None)
+    assert landed.count() == expected.count()
+    got_files = {r.source_file for r in landed.select("source_file").distinct().collect()}
+    assert all(f.startswith("part-") for f in got_files)
+    cols = feeds.ORDER_COLUMNS
+    assert _bag(landed.select(*cols)) == _bag(expected.select(*cols))
+
+
+def test_single_file_write(spark, tmp_dir):
+    import os
+
+    df = spark.range(1000).repartition(8)
+    write(df, f"{tmp_dir}/one", "parquet", files=1)
+    assert len([f for f in os.listdir(f"{tmp_dir}/one") if f.startswith("part-")]) == 1
+
+
 def test_unknown_format(spark, tmp_dir):
     with pytest.raises(FormatUnavailable):
         read(spark, tmp_dir, "no_such_format_xyz")

@@ -53,11 +53,6 @@ class SkewPolicy:
     seed: int = 17
 
 
-def _row_hash(df: DataFrame, exclude: tuple[str, ...] = ()) -> Column:
-    cols = [F.col(f"`{c}`") for c in df.columns if c not in exclude]
-    return F.xxhash64(*cols)
-
-
 def hot_keys(left: DataFrame, left_key: str, right: DataFrame, right_key: str, policy: SkewPolicy) -> DataFrame:
     """Keys that would overload one task, with their bucket count and the side to split.
 
@@ -103,12 +98,19 @@ def full_outer_join(
     left_key: str,
     right_key: str,
     policy: SkewPolicy | None = SkewPolicy(),
+    left_salt: list[str] | None = None,
+    right_salt: list[str] | None = None,
 ) -> DataFrame:
     """Full outer join of ``left`` and ``right`` on ``left_key = right_key`` (NULL pairs with nothing).
 
     Column names of the two sides must be disjoint. The result has every column of
     both sides; an unpaired row has NULL in the other side's columns. With
     ``policy=None`` this is the plain sort-merge join.
+
+    ``left_salt`` and ``right_salt`` name the columns whose hash spreads a side's
+    rows over buckets (all columns by default). Any choice gives the same result;
+    fewer columns let Spark prune the rest at the scan, more columns spread
+    near-identical rows better.
     """
     overlap = set(left.columns) & set(right.columns)
     if overlap:
@@ -120,12 +122,14 @@ def full_outer_join(
     lcols = list(left.columns)
     rcols = list(right.columns)
 
-    def salted(side: DataFrame, key: str, cols: list[str], split_here: Column, tag: str) -> DataFrame:
+    def salted(
+        side: DataFrame, key: str, cols: list[str], split_here: Column, tag: str, salt_cols: list[str] | None
+    ) -> DataFrame:
         # Join the same broadcast table on both sides, so Spark computes it once.
         x = side.join(hot, F.col(key) == F.col("_hk"), "left")
         is_copy = F.col("_hk").isNotNull() & ~split_here
         # The row hash is evaluated only in the branches that need it: NULL and hot keys.
-        row_hash = _row_hash(side)
+        row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in (salt_cols or cols)])
         salt = (
             F.when(F.col(key).isNull(), F.pmod(row_hash, F.lit(policy.null_salts)))
             .when(F.col("_hk").isNull(), F.lit(0))
@@ -138,8 +142,8 @@ def full_outer_join(
             is_copy.alias(f"_{tag}copy"),
         )
 
-    lx = salted(left, left_key, lcols, F.col("_split_left"), "l")
-    rx = salted(right, right_key, rcols, ~F.col("_split_left"), "r")
+    lx = salted(left, left_key, lcols, F.col("_split_left"), "l", left_salt)
+    rx = salted(right, right_key, rcols, ~F.col("_split_left"), "r", right_salt)
 
     joined = lx.join(
         rx, (F.col(left_key) == F.col(right_key)) & (F.col("_lsalt") == F.col("_rsalt")), "full"

@@ -132,7 +132,19 @@ def reconcile(left: DataFrame, right: DataFrame, spec: ReconSpec = ORDERS_VS_PAY
     """Full outer join of ``left`` and ``right`` on ``spec.key``, laid out and labelled as ``spec`` says."""
     lp = left.select(*[F.col(f"`{c}`").alias(_L + c) for c in left.columns], F.lit(True).alias("_lside"))
     rp = right.select(*[F.col(f"`{c}`").alias(_R + c) for c in right.columns], F.lit(True).alias("_rside"))
-    pairs = full_outer_join(lp, rp, _L + spec.key, _R + spec.key, spec.skew)
+    # Rows are spread over salt buckets by a hash of the key and the compared
+    # columns, which the outcome reads anyway, so unused columns stay unread.
+    compared_l = [spec.key, *[r.left for r in spec.rules]]
+    compared_r = [spec.key, *[r.right for r in spec.rules]]
+    pairs = full_outer_join(
+        lp,
+        rp,
+        _L + spec.key,
+        _R + spec.key,
+        spec.skew,
+        [_L + c for c in dict.fromkeys(compared_l)],
+        [_R + c for c in dict.fromkeys(compared_r)],
+    )
 
     if spec.strict_nulls:
         left_present = F.col("_lside").isNotNull()

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.functions.clean import (
@@ -28,6 +28,7 @@ from twinledger.functions.clean import (
 from twinledger.operators.reconcile import ORDERS_VS_PAYMENTS, ReconSpec, reconcile
 from twinledger.operators.summary import summarize
 from twinledger.plans.feeds import ORDER_COLUMNS, TRANSACTION_COLUMNS
+from twinledger.sources.files import read_delimited_text
 
 BRONZE_ORDER_COLUMNS = [*ORDER_COLUMNS, "ingestion_date", "source_file"]
 BRONZE_TRANSACTION_COLUMNS = [*TRANSACTION_COLUMNS, "ingestion_date", "source_file"]
@@ -55,6 +56,17 @@ def land(
     )
 
 
+def land_files(
+    spark: SparkSession, path: str, columns: Sequence[str], run_ts: datetime | None, glob: str | None = None
+) -> DataFrame:
+    """Bronze straight from delimited export files with a header: text as sent plus lineage.
+
+    ``source_file`` is the name of the file each row was read from.
+    """
+    raw = read_delimited_text(spark, path, columns, header=True, glob=glob, source_column="file_name", multiline=True)
+    return land(raw, columns, run_ts)
+
+
 def bronze_orders(raw: DataFrame, run_ts: datetime | None, source: str = "file_name", keep: Sequence[str] = ()) -> DataFrame:
     return land(raw, ORDER_COLUMNS, run_ts, source, keep)
 
