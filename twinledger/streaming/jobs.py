@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from twinledger.functions.clean import empty_as_null, map_status, normalize_key
+from twinledger.functions.clean import DEFAULT_ZONE, empty_as_null, local_date, map_status, normalize_key
 from twinledger.operators import versions
 from twinledger.operators.reconcile import ORDERS_VS_PAYMENTS, reconcile
 from twinledger.operators.summary import summarize
@@ -277,25 +277,16 @@ def late_payment_resolution(
         F.when((F.col("side") == "gateway") & (status == "PAID"), F.col("landed_at")).alias("paid_at"),
     ).where(F.col("order_id").isNotNull() & (F.col("erp_at").isNotNull() | F.col("paid_at").isNotNull()))
     firsts = sightings.groupBy("order_id").agg(F.min("erp_at").alias("erp_seen_at"), F.min("paid_at").alias("paid_seen_at"))
-    table = store.VersionedTable(spark, f"{root}/firsts")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        bid = str(batch_id)
-        if bid in table.applied():
-            return
-        prev = table.read()
-        merged = batch if prev is None else prev.join(batch.select("order_id"), "order_id", "left_anti").unionByName(batch)
-        table.commit(merged, [bid])
-
+    log = f"{root}/firsts"
     q = (
         firsts.writeStream.outputMode("update")
-        .foreachBatch(merge)
+        .foreachBatch(lambda batch, batch_id: write_updates(batch, log, batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     _run(q)
-    out = table.read().where((F.col("order_id") != "") & F.col("erp_seen_at").isNotNull())
+    out = latest_updates(spark, log, ["order_id"]).where((F.col("order_id") != "") & F.col("erp_seen_at").isNotNull())
     resolution = (
         F.when(F.col("paid_seen_at").isNull(), F.lit("OPEN"))
         .when(F.col("paid_seen_at") <= F.col("erp_seen_at"), F.lit("PAID_FIRST"))
@@ -332,42 +323,70 @@ def dedup_transactions(
 
 
 def daily_payment_totals(
-    spark: SparkSession, source: str, root: str, checkpoint: str, delay: str = "3 days", utc_offset_hours: int = -3
+    spark: SparkSession, source: str, root: str, checkpoint: str, delay: str = "3 days", zone: str = DEFAULT_ZONE
 ) -> DataFrame:
-    """Approved payments per local transaction day; rows later than the watermark are dropped.
-
-    The watermark of a batch is the greatest transaction time of earlier batches
-    minus ``delay``. Days are windows of one day starting at local midnight of a
-    zone with the fixed ``utc_offset_hours`` (the feeds' zone keeps UTC-3 all year).
+    """Approved payments per local transaction day; rows later than their batch's watermark are dropped.
+
+    The watermark of a batch is the greatest transaction time seen in earlier
+    batches minus ``delay`` (none for the first batch), and a row is late when its
+    own time is before it. Spark's built-in watermark judges lateness by the end
+    of the row's window instead, so the watermark is kept here: each batch stores
+    the greatest time it saw and its accepted per-day partial totals under its
+    own batch id (a replayed batch rewrites the same folders). A day counts as
+    emitted once the watermark has passed its end; the totals add up the partials.
     """
+    progress = f"{root}/progress"
+    partials = f"{root}/partials"
+    delay_seconds = _seconds(delay)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        silver = layers.silver_transactions(layers.bronze_transactions(batch, None)).persist()
+        seen = (
+            spark.read.option("basePath", progress).parquet(progress).where(F.col("batch") < batch_id)
+            if store.exists(spark, progress)
+            else None
+        )
+        accepted = silver.where((F.col("transaction_status") == "PAID") & F.col("transaction_date").isNotNull())
+        # One row per earlier batch holds the greatest time it saw; their maximum is one value.
+        latest = seen.agg(F.max("max_seen")).first()[0] if seen is not None else None
+        if latest is not None:
+            watermark = F.lit(latest) - F.expr(f"INTERVAL {delay_seconds} SECONDS")
+            accepted = accepted.where(F.col("transaction_date") >= watermark)
+        day = local_date("transaction_date", zone)
+        accepted.groupBy(day.alias("window_date")).agg(
+            F.count(F.lit(1)).alias("payments"), F.sum("paid_amount").cast("decimal(20,2)").alias("amount_total")
+        ).write.mode("overwrite").parquet(f"{partials}/batch={batch_id}")
+        silver.agg(F.max("transaction_date").alias("max_seen")).write.mode("overwrite").parquet(
+            f"{progress}/batch={batch_id}"
+        )
+        silver.unpersist()
+
     stream = file_stream(spark, source, "parquet", feeds.RAW_TRANSACTIONS_DDL)
-    silver = layers.silver_transactions(layers.bronze_transactions(stream, None))
-    paid = silver.where((F.col("transaction_status") == "PAID") & F.col("transaction_date").isNotNull())
-    start = f"{(-utc_offset_hours) % 24} hours"
-    totals = (
-        paid.withWatermark("transaction_date", delay)
-        .groupBy(F.window("transaction_date", "1 day", "1 day", start).alias("w"))
-        .agg(F.count(F.lit(1)).alias("payments"), F.sum("paid_amount").cast("decimal(20,2)").alias("amount_total"))
+    q = stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    _run(q)
+    parts = spark.read.option("basePath", partials).parquet(partials)
+    return parts.groupBy("window_date").agg(
+        F.sum("payments").cast("long").alias("payments"), F.sum("amount_total").cast("decimal(20,2)").alias("amount_total")
     )
-    table = store.VersionedTable(spark, f"{root}/daily")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        bid = str(batch_id)
-        if bid in table.applied():
-            return
-        local_seconds = F.unix_seconds(F.col("w.start")) + F.lit(utc_offset_hours * 3600)
-        window_date = F.date_from_unix_date(F.floor(local_seconds / F.lit(86_400)).cast("int"))
-        rows = batch.select(window_date.alias("window_date"), "payments", "amount_total")
-        prev = table.read()
-        merged = rows if prev is None else prev.join(rows.select("window_date"), "window_date", "left_anti").unionByName(rows)
-        table.commit(merged, [bid])
 
-    q = (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(merge)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(q)
-    return table.read()
+def _seconds(interval: str) -> int:
+    amount, unit = interval.split()
+    per = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
+    return int(amount) * per[unit.rstrip("s")]
+
+
+def write_updates(batch: DataFrame, log: str, batch_id: int) -> None:
+    """Append a batch's updated rows to an update log, in the batch's own folder.
+
+    A batch replayed after a restart rewrites its own folder with the same rows,
+    so the log never holds a batch twice.
+    """
+    batch.write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
+
+
+def latest_updates(spark: SparkSession, log: str, keys: list[str]) -> DataFrame:
+    """Current rows of an update log: for each key, its row from the latest batch."""
+    rows = spark.read.option("basePath", log).parquet(log)
+    newest = rows.groupBy(*keys).agg(F.max("batch").alias("batch"))
+    return rows.join(newest, [*keys, "batch"], "left_semi").drop("batch")
