@@ -34,6 +34,13 @@ def sf01(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_folder(data_root) -> str:
+    """The copy of the tables with NULLs, repeated rows and repeated keys, when present."""
+    odd = data_root / "odd"
+    return str(odd if odd.is_dir() else data_root / "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")

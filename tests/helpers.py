@@ -47,3 +47,12 @@ def assert_same_rows(spark_rows, duck_rows, limit=10):
         f"{sum(only_a.values())} rows only in Spark, e.g. {list(only_a)[:limit]}; "
         f"{sum(only_b.values())} rows only in reference, e.g. {list(only_b)[:limit]}"
     )
+
+
+def table_sets(*names: str) -> list[str]:
+    """Those of the named table folders that exist under TEST_DATA_DIR (the odd-rows copy may be absent)."""
+    import os
+    from pathlib import Path
+
+    root = Path(os.environ.get("TEST_DATA_DIR", ""))
+    return [n for n in names if (root / n).is_dir()]

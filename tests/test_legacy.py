@@ -8,6 +8,7 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import table_sets
 from twinledger.plans import feeds, legacy_jobs
 from twinledger.sources.dialect import parse_records
 
@@ -82,7 +83,7 @@ def test_parser_matches_python_csv_on_odd_lines(spark):
         assert tuple(row[n] for n in NAMES) + ((tuple(row.extra) if row.extra else None),) == expected, line
 
 
-@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+@pytest.mark.parametrize("which", table_sets("sf0.01", "odd"))
 def test_parser_matches_python_csv_on_table(spark, data_root, which):
     folder = str(data_root / which)
     got = legacy_jobs.scan_csv_dialect(spark, folder)

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import assert_same_rows, duck, rows_of
+from helpers import assert_same_rows, duck, rows_of, table_sets
 from twinledger.operators.joins import SkewPolicy, full_outer_join
 from twinledger.operators.reconcile import ORDERS_VS_PAYMENTS, reconcile
 from twinledger.operators.summary import summarize
@@ -21,7 +21,7 @@ RESULT_COLUMNS = [
 ]
 
 
-@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+@pytest.mark.parametrize("which", table_sets("sf0.01", "odd"))
 def test_gold_matches_reference_sql(spark, data_root, which):
     folder = str(data_root / which)
     result = layer_jobs.gold_result_frame(spark, folder)

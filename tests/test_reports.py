@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from helpers import assert_same_rows, duck, rows_of
+from helpers import assert_same_rows, duck, rows_of, table_sets
 from twinledger.plans import layer_jobs
 from twinledger.plans import report_jobs as rj
 
@@ -36,7 +36,7 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("which", ["odd", "sf0.01"])
+@pytest.mark.parametrize("which", table_sets("odd", "sf0.01"))
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_report_matches_reference_sql(spark, data_root, which, name):
     job, sql = CASES[name]
@@ -68,8 +68,8 @@ def test_extra_rules_only_refine_matched_rows(spark, sf01):
     assert changed.count() > 0
 
 
-def test_strict_nulls_flags(spark, data_root):
-    strict = rj.recon_strict_nulls(spark, str(data_root / "odd"))
+def test_strict_nulls_flags(spark, odd_folder):
+    strict = rj.recon_strict_nulls(spark, odd_folder)
     assert strict.where("NOT exists_in_erp AND NOT exists_in_gateway").count() == 0
     # An unpaired ERP row with a NULL key is missing in the gateway, not in the ERP.
     assert strict.where("order_id IS NULL AND exists_in_erp AND reconciliation_status = 'MISSING_IN_GATEWAY'").count() > 0

@@ -57,8 +57,8 @@ def test_incremental_upsert_equals_gold(spark, sf001, tmp_dir):
     assert table.latest() == before  # reapplying changes nothing
 
 
-def test_current_orders_merge(spark, data_root, tmp_dir):
-    folder = str(data_root / "odd")
+def test_current_orders_merge(spark, odd_folder, tmp_dir):
+    folder = odd_folder
     table, aside = runs.merge_current_orders(spark, folder, f"{tmp_dir}/cur")
     expected = report_jobs.erp_orders_latest_frame(spark, folder)
     cols = ["order_id", "landed_at", "first_landed_at", "versions"]
@@ -68,9 +68,13 @@ def test_current_orders_merge(spark, data_root, tmp_dir):
     assert aside.where("order_id IS NOT NULL AND order_id <> ''").count() == 0
 
 
-def test_history_merge_in_two_steps(spark, data_root, tmp_dir):
-    folder = str(data_root / "odd")
+def test_history_merge_in_two_steps(spark, odd_folder, tmp_dir):
+    folder = odd_folder
+    files = sorted(r.file_name for r in spark.read.parquet(f"{folder}/erp_orders.parquet").select("file_name").distinct().collect())
+    first = runs.merge_history(spark, folder, f"{tmp_dir}/h1", only_files=files[: len(files) // 2])
+    closed_before = first.where("NOT is_current").count()
     whole = runs.merge_history(spark, folder, f"{tmp_dir}/h1")
+    assert whole.where("NOT is_current").count() >= closed_before
     names, expected = duck(folder, report_jobs.VERSION_HISTORY_SQL)
     assert_same_rows(rows_of(whole.select(*names)), expected)
     assert whole.groupBy("order_id").agg(F.sum(F.col("is_current").cast("int")).alias("c")).where("c <> 1").count() == 0

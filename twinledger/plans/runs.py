@@ -14,7 +14,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
@@ -253,16 +253,22 @@ def merge_current_orders(spark: SparkSession, folder: str, root: str) -> tuple[D
     return committed, set_aside
 
 
-def merge_history(spark: SparkSession, folder: str, root: str) -> DataFrame:
+def merge_history(
+    spark: SparkSession, folder: str, root: str, only_files: Collection[str] | None = None
+) -> DataFrame:
     """Merge not-yet-applied ERP files into the version history without rewriting closed versions.
 
     Closed versions are appended once, under the id of the merge that closed them;
-    only the open (current) versions are rewritten on each merge.
+    only the open (current) versions are rewritten on each merge. ``only_files``
+    limits the merge to those deliveries (files must be merged in landing order).
     """
     opened = store.VersionedTable(spark, f"{root}/open")
     done = opened.applied()
     rows = layers.orders_with_lineage(feeds.raw_orders(spark, folder)).where(versions.keyed())
+    # The delivered files are few (one per export) whatever the data size.
     files = {r.file_name for r in rows.select("file_name").distinct().collect()}
+    if only_files is not None:
+        files &= set(only_files)
     pending = sorted(files - done)
     closed_root = f"{root}/closed"
     if pending:
