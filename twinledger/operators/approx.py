@@ -50,11 +50,18 @@ def _wilson(m: Column, n: Column, z: float) -> tuple[Column, Column]:
 def sampled_match_rate(result: DataFrame, fraction: float = 0.01, seed: int = 42, confidence: float = 0.95) -> DataFrame:
     """Match rate estimated from a Bernoulli sample of the rows, with a Wilson score interval.
 
-    Each row is kept independently with probability ``fraction``; the same seed
-    over the same input keeps the same rows.
+    Each row is kept independently with probability ``fraction``. Whether a row
+    is kept is a seeded hash of its content and of its ordinal among identical
+    copies, so the same seed over the same rows keeps the same rows however the
+    rows are partitioned or ordered (a position-based sampler after a shuffle
+    is not repeatable). The run timestamp is not part of a row's content.
     """
     z = _z(confidence)
-    sample = result.sample(withReplacement=False, fraction=fraction, seed=seed)
+    cols = [c for c in result.columns if c != "ingestion_date"]
+    copies = result.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    rows = copies.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("_copy"))
+    draw = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in cols], F.col("_copy")), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    sample = rows.where(draw < F.lit(fraction))
     agg = sample.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum((F.col("reconciliation_status") == "MATCHED").cast("long")).alias("m"),
