@@ -128,10 +128,21 @@ def outcome_column(spec: ReconSpec, left_present: Column, right_present: Column)
     return expr.otherwise(F.lit(spec.matched))
 
 
-def reconcile(left: DataFrame, right: DataFrame, spec: ReconSpec = ORDERS_VS_PAYMENTS) -> DataFrame:
-    """Full outer join of ``left`` and ``right`` on ``spec.key``, laid out and labelled as ``spec`` says."""
+def prefixed(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides with their columns renamed apart and a marker column saying the side is present."""
     lp = left.select(*[F.col(f"`{c}`").alias(_L + c) for c in left.columns], F.lit(True).alias("_lside"))
     rp = right.select(*[F.col(f"`{c}`").alias(_R + c) for c in right.columns], F.lit(True).alias("_rside"))
+    return lp, rp
+
+
+def key_columns(spec: ReconSpec) -> tuple[str, str]:
+    """Names of the join key on the prefixed left and right sides."""
+    return _L + spec.key, _R + spec.key
+
+
+def reconcile(left: DataFrame, right: DataFrame, spec: ReconSpec = ORDERS_VS_PAYMENTS) -> DataFrame:
+    """Full outer join of ``left`` and ``right`` on ``spec.key``, laid out and labelled as ``spec`` says."""
+    lp, rp = prefixed(left, right)
     # Rows are spread over salt buckets by a hash of the key and the compared
     # columns, which the outcome reads anyway, so unused columns stay unread.
     compared_l = [spec.key, *[r.left for r in spec.rules]]
@@ -145,7 +156,11 @@ def reconcile(left: DataFrame, right: DataFrame, spec: ReconSpec = ORDERS_VS_PAY
         [_L + c for c in dict.fromkeys(compared_l)],
         [_R + c for c in dict.fromkeys(compared_r)],
     )
+    return layout(pairs, spec)
+
 
+def layout(pairs: DataFrame, spec: ReconSpec = ORDERS_VS_PAYMENTS) -> DataFrame:
+    """Lay out joined prefixed rows (see ``prefixed``) as ``spec`` says, with presence flags and outcome."""
     if spec.strict_nulls:
         left_present = F.col("_lside").isNotNull()
         right_present = F.col("_rside").isNotNull()

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from twinledger.functions.clean import DEFAULT_ZONE, empty_as_null, local_date, map_status, normalize_key
 from twinledger.operators import versions
-from twinledger.operators.reconcile import ORDERS_VS_PAYMENTS, reconcile
+from twinledger.operators.reconcile import ORDERS_VS_PAYMENTS, key_columns, layout, prefixed, reconcile
 from twinledger.operators.summary import summarize
 from twinledger.plans import feeds, layers
 from twinledger.sources import store
@@ -253,6 +253,48 @@ def released_result(spark: SparkSession, root: str) -> DataFrame:
     return emitted.unionByName(_unpaired(o, t))
 
 
+def pair_streams(
+    spark: SparkSession, orders_source: str, tx_source: str, root: str, checkpoint: str, files_per_batch: int = 1
+) -> DataFrame:
+    """Reconcile two arriving feeds with a stream-stream join; returns pairs plus released unpaired rows.
+
+    Pairs come from Structured Streaming's inner stream-stream join: each side's
+    rows wait in the state store under their key, and a new row meets the other
+    side's rows of its key there, so each pair is emitted once, in the batch where
+    its later row arrives, with work per batch that grows with the batch, not with
+    the stream. Both sides are also landed by exactly-once file sinks; when the
+    stream has ended, rows that never found a partner are released from them as
+    missing on the other side.
+    """
+    state = ReconState(root)
+    o = layers.silver_orders(
+        layers.bronze_orders(file_stream(spark, orders_source, "parquet", feeds.RAW_ORDERS_DDL, files_per_batch=files_per_batch), None)
+    )
+    t = layers.silver_transactions(
+        layers.bronze_transactions(file_stream(spark, tx_source, "parquet", feeds.RAW_TRANSACTIONS_DDL, files_per_batch=files_per_batch), None)
+    )
+    lp, rp = prefixed(o, t)
+    lk, rk = key_columns(ORDERS_VS_PAYMENTS)
+    pairs = layout(lp.join(rp, F.col(lk) == F.col(rk), "inner"), ORDERS_VS_PAYMENTS)
+    queries = [
+        df.writeStream.format("parquet")
+        .option("path", path)
+        .option("checkpointLocation", f"{checkpoint}/{name}")
+        .trigger(availableNow=True)
+        .start()
+        for name, df, path in (
+            ("orders", o, state.orders),
+            ("transactions", t, state.transactions),
+            ("pairs", pairs, state.emitted),
+        )
+    ]
+    for q in queries:
+        _run(q)
+    seen_o = spark.read.schema(_SILVER_ORDERS_DDL).parquet(state.orders)
+    seen_t = spark.read.schema(_SILVER_TX_DDL).parquet(state.transactions)
+    return spark.read.parquet(state.emitted).unionByName(_unpaired(seen_o, seen_t))
+
+
 def latest_summary(spark: SparkSession, root: str) -> DataFrame:
     """The running summary stored by the last batch."""
     state = ReconState(root)
