@@ -31,7 +31,7 @@ def _bronze_transactions(spark: SparkSession, folder: str, run_ts: datetime) ->
     return layers.bronze_transactions(feeds.raw_transactions(spark, folder), run_ts)
 
 
-def _store_and_publish(spark: SparkSession, df: DataFrame, job: str, folder: str, name: str, step: str) -> DataFrame:
+def store_and_publish(spark: SparkSession, df: DataFrame, job: str, folder: str, name: str, step: str) -> DataFrame:
     stored = store(df, f"{job_dir(spark, job, folder)}/{name}")
     publish(stored, name, step, TASK)
     return stored
@@ -40,25 +40,25 @@ def _store_and_publish(spark: SparkSession, df: DataFrame, job: str, folder: str
 def bronze_erp_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Land the ERP order feed as text with one run timestamp and each row's file name."""
     df = _bronze_orders(spark, folder, _now())
-    return _store_and_publish(spark, df, "bronze_erp_orders", folder, "erp_orders", "stg")
+    return store_and_publish(spark, df, "bronze_erp_orders", folder, "erp_orders", "stg")
 
 
 def bronze_gateway_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Land the gateway transaction feed as text with one run timestamp and each row's file name."""
     df = _bronze_transactions(spark, folder, _now())
-    return _store_and_publish(spark, df, "bronze_gateway_transactions", folder, "gateway_transactions", "stg")
+    return store_and_publish(spark, df, "bronze_gateway_transactions", folder, "gateway_transactions", "stg")
 
 
 def silver_erp_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Clean and type the landed ERP orders; no row is dropped."""
     df = layers.silver_orders(_bronze_orders(spark, folder, _now()))
-    return _store_and_publish(spark, df, "silver_erp_orders", folder, "erp_orders", "calc")
+    return store_and_publish(spark, df, "silver_erp_orders", folder, "erp_orders", "calc")
 
 
 def silver_gateway_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Clean and type the landed gateway transactions; APPROVED reads as PAID."""
     df = layers.silver_transactions(_bronze_transactions(spark, folder, _now()))
-    return _store_and_publish(spark, df, "silver_gateway_transactions", folder, "gateway_transactions", "calc")
+    return store_and_publish(spark, df, "silver_gateway_transactions", folder, "gateway_transactions", "calc")
 
 
 def gold_frames(spark: SparkSession, folder: str, run_ts: datetime | None = None) -> tuple[DataFrame, DataFrame]:
@@ -79,13 +79,13 @@ def gold_result_frame(spark: SparkSession, folder: str, run_ts: datetime | None
 def gold_recon_order_result(spark: SparkSession, folder: str) -> DataFrame:
     """Pair orders with transactions on the order key and label every row with one of five outcomes."""
     df = gold_result_frame(spark, folder)
-    return _store_and_publish(spark, df, "gold_recon_order_result", folder, "recon_order_result", "calc")
+    return store_and_publish(spark, df, "gold_recon_order_result", folder, "recon_order_result", "calc")
 
 
 def gold_reconciliation_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Outcome counts and match rate over the reconciliation result, as one stored row."""
     df = layers.gold_summary(gold_result_frame(spark, folder))
-    return _store_and_publish(spark, df, "gold_reconciliation_summary", folder, "agg_reconciliation_summary", "calc")
+    return store_and_publish(spark, df, "gold_reconciliation_summary", folder, "agg_reconciliation_summary", "calc")
 
 
 # Reference SQL (DuckDB dialect) over the raw feeds registered under their own

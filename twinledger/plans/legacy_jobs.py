@@ -16,7 +16,7 @@ from twinledger.functions.clean import empty_as_null
 from twinledger.functions.conform import conform
 from twinledger.operators.tables import stack
 from twinledger.plans import feeds, layers
-from twinledger.plans.layer_jobs import _store_and_publish
+from twinledger.plans.layer_jobs import store_and_publish
 from twinledger.sources.dialect import parse_records
 
 # Target schema of the ERP feed that legacy records are conformed to.
@@ -78,4 +78,4 @@ def legacy_orders_backfill(spark: SparkSession, folder: str) -> DataFrame:
     orders = layers.silver_orders(current.unionByName(legacy))
     tx = layers.silver_transactions(layers.bronze_transactions(feeds.raw_transactions(spark, folder), run_ts))
     result = layers.gold_result(orders, tx)
-    return _store_and_publish(spark, result, "legacy_orders_backfill", folder, "recon_with_legacy", "out")
+    return store_and_publish(spark, result, "legacy_orders_backfill", folder, "recon_with_legacy", "out")

@@ -16,7 +16,7 @@ from twinledger.operators import exposure, payments, quality, versions
 from twinledger.operators.reconcile import ORDERS_VS_PAYMENTS_EXTRA, ORDERS_VS_PAYMENTS_STRICT
 from twinledger.operators.summary import summarize_by
 from twinledger.plans import feeds, layer_jobs, layers
-from twinledger.plans.layer_jobs import _store_and_publish, gold_frames, gold_result_frame
+from twinledger.plans.layer_jobs import store_and_publish, gold_frames, gold_result_frame
 
 AGING_AS_OF = date(2026, 4, 30)
 
@@ -158,8 +158,8 @@ def _quarantine_orders(spark: SparkSession, folder: str):
 def quarantine_invalid_erp_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Set aside ERP rows failing basic checks, with reasons; store valid and quarantined rows."""
     good, bad = _quarantine_orders(spark, folder)
-    _store_and_publish(spark, good, "quarantine_invalid_erp_orders", folder, "erp_orders_valid", "chk")
-    return _store_and_publish(spark, bad, "quarantine_invalid_erp_orders", folder, "erp_orders_quarantine", "chk")
+    store_and_publish(spark, good, "quarantine_invalid_erp_orders", folder, "erp_orders_valid", "chk")
+    return store_and_publish(spark, bad, "quarantine_invalid_erp_orders", folder, "erp_orders_quarantine", "chk")
 
 
 def _quarantine_transactions(spark: SparkSession, folder: str):
@@ -188,8 +188,8 @@ def _quarantine_transactions(spark: SparkSession, folder: str):
 def quarantine_invalid_gateway_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Set aside gateway rows failing basic checks, with reasons; store valid and quarantined rows."""
     good, bad = _quarantine_transactions(spark, folder)
-    _store_and_publish(spark, good, "quarantine_invalid_gateway_transactions", folder, "transactions_valid", "chk")
-    return _store_and_publish(
+    store_and_publish(spark, good, "quarantine_invalid_gateway_transactions", folder, "transactions_valid", "chk")
+    return store_and_publish(
         spark, bad, "quarantine_invalid_gateway_transactions", folder, "transactions_quarantine", "chk"
     )
 
@@ -245,7 +245,7 @@ def payment_lag_profile(spark: SparkSession, folder: str) -> DataFrame:
 def recon_divergences(spark: SparkSession, folder: str) -> DataFrame:
     """Only the result rows that need attention: every outcome but MATCHED; stored."""
     r = gold_result_frame(spark, folder).where(F.col("reconciliation_status") != "MATCHED")
-    return _store_and_publish(spark, r, "recon_divergences", folder, "recon_divergences", "out")
+    return store_and_publish(spark, r, "recon_divergences", folder, "recon_divergences", "out")
 
 
 def recon_extra_rules(spark: SparkSession, folder: str) -> DataFrame:
