@@ -32,6 +32,7 @@ def _bronze_transactions(spark: SparkSession, folder: str, run_ts: datetime) ->
 
 
 def store_and_publish(spark: SparkSession, df: DataFrame, job: str, folder: str, name: str, step: str) -> DataFrame:
+    """Replace the job's stored table ``name``, publish it as ``recon__<step>__<name>`` and return it."""
     stored = store(df, f"{job_dir(spark, job, folder)}/{name}")
     publish(stored, name, step, TASK)
     return stored
