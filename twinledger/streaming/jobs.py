@@ -91,27 +91,36 @@ def land_files(spark: SparkSession, source: str, target: str, checkpoint: str, f
 def current_orders(spark: SparkSession, source: str, root: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Upsert arriving ERP rows (raw text with file_name and landed_at) into a current-orders table.
 
-    A newer landing replaces the stored row, an older or equal one never does;
-    rows without a key are set aside. Each batch id is applied once.
+    The per-key state (latest row by landing, first landing, row count) lives in
+    Spark's state store as a streaming aggregation; each batch emits only the keys
+    it changed, into an update log with one folder per batch id, so the work per
+    batch grows with the batch, not with the table. The current table is each
+    key's row from its latest batch. A later landing replaces a key's row; rows
+    without a key go, unmerged, to their own log.
     """
-    table = store.VersionedTable(spark, f"{root}/current")
-    aside = store.VersionedTable(spark, f"{root}/set_aside")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        bid = str(batch_id)
-        if bid in table.applied():
-            return
-        silver = layers.orders_with_lineage(batch)
-        keyed = silver.where(versions.keyed())
-        table.commit(versions.merge_latest(table.read(), keyed), [bid])
-        rest = silver.where(~versions.keyed())
-        prev = aside.read()
-        aside.commit(rest if prev is None else prev.unionByName(rest), [bid])
-
     stream = file_stream(spark, source, "parquet", feeds.RAW_ORDERS_DDL, files_per_batch=files_per_batch)
-    q = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    _run(q)
-    return table.read()
+    silver = layers.orders_with_lineage(stream)
+    current = versions.latest_orders(silver.where(versions.keyed()))
+    aside_log = f"{root}/set_aside"
+    log = f"{root}/current"
+    q_current = (
+        current.writeStream.outputMode("update")
+        .foreachBatch(lambda batch, batch_id: write_updates(batch, log, batch_id))
+        .option("checkpointLocation", f"{checkpoint}/current")
+        .trigger(availableNow=True)
+        .start()
+    )
+    q_aside = (
+        silver.where(~versions.keyed())
+        .writeStream.format("parquet")
+        .option("path", aside_log)
+        .option("checkpointLocation", f"{checkpoint}/set_aside")
+        .trigger(availableNow=True)
+        .start()
+    )
+    _run(q_current)
+    _run(q_aside)
+    return latest_updates(spark, log, ["order_id"])
 
 
 @dataclass(frozen=True)
