@@ -58,9 +58,14 @@ def sampled_match_rate(result: DataFrame, fraction: float = 0.01, seed: int = 42
     """
     z = _z(confidence)
     cols = [c for c in result.columns if c != "ingestion_date"]
-    copies = result.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    rows = copies.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("_copy"))
-    draw = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in cols], F.col("_copy")), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    # Identical rows are told apart by their ordinal; grouping by a 64-bit hash of
+    # the content (and the outcome) keeps the shuffle to a few bytes per distinct row.
+    content = F.xxhash64(*[F.col(c) for c in cols])
+    copies = result.groupBy(content.alias("_h"), "reconciliation_status").agg(F.count(F.lit(1)).alias("_copies"))
+    rows = copies.select(
+        "_h", "reconciliation_status", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("_copy")
+    )
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.col("_h"), F.col("_copy")), F.lit(1 << 30)) / F.lit(float(1 << 30))
     sample = rows.where(draw < F.lit(fraction))
     agg = sample.agg(
         F.count(F.lit(1)).alias("n"),
