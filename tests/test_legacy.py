@@ -111,6 +111,30 @@ def test_conform_and_unions(spark, sf01):
     assert pos.where("payment_method = 'PAID'").count() > 0
 
 
+def test_conform_edges(spark):
+    from decimal import Decimal
+
+    from twinledger.functions.conform import conform
+
+    df = spark.createDataFrame(
+        [("1", "x", None, "12,5", 7), ("2", None, "a", " 3.456 ", 8)],
+        "id string, `a.b` string, Name string, amount string, extra int",
+    )
+    out = conform(
+        df,
+        "id int, `a.b` string, name string, amount decimal(10,2), missing string, other int",
+        {"a.b": "filled", "missing": "dflt", "name": "n"},
+    )
+    rows = out.collect()
+    assert out.columns == ["id", "a.b", "name", "amount", "missing", "other"]
+    # A default never fills a NULL cell of a present column; names match case-sensitively.
+    assert [r["a.b"] for r in rows] == ["x", None]
+    assert [r["name"] for r in rows] == ["n", "n"]
+    assert [r.amount for r in rows] == [None, Decimal("3.46")]
+    assert [r.missing for r in rows] == ["dflt", "dflt"] and [r.other for r in rows] == [None, None]
+    assert [r.id for r in rows] == [1, 2]
+
+
 def test_backfill_keeps_current_keys(spark, sf01):
     from twinledger.plans import layer_jobs
 
