@@ -33,43 +33,31 @@ def _slide(x: np.ndarray, width: int, pick: Callable) -> np.ndarray:
     return pick(x[: len(x) - (width - span)], x[width - span :]) if width > span else x
 
 
-def anchors(raw: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """(position, hash) of every ANCHOR-gram that is the smallest of some window of ``length`` bytes."""
+def window_runs(raw: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(anchor, first, last) for each run of neighbouring windows whose smallest hashed ANCHOR-gram is the same."""
     if len(raw) < length:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
+        none = np.empty(0, np.int64)
+        return none, none, none
     x = np.frombuffer(raw, np.uint8).astype(np.uint64)
     for step in (1, 2, 4):
         x = (x[:-step] << np.uint64(8 * step)) | x[step:]
     grams = x[:-8] * np.uint64(0x9E3779B97F4A7C15)
     grams = (grams ^ (grams >> np.uint64(29)) ^ x[8:]) * np.uint64(0xBF58476D1CE4E5B9)
     grams ^= grams >> np.uint64(32)
-    width = length - ANCHOR + 1
-    least = np.pad(_slide(grams, width, np.minimum), width - 1)
-    at = np.flatnonzero(_slide(least, width, np.maximum) == grams)
-    return at, grams[at].view(np.int64)
+    least = _slide(grams, length - ANCHOR + 1, np.minimum).view(np.int64)
+    breaks = np.flatnonzero(least[1:] != least[:-1])
+    last = np.append(breaks, len(least) - 1)
+    return least[last], np.append(0, breaks + 1), last
 
 
 def pieces_around(raw: bytes, length: int, wanted: np.ndarray) -> list[tuple[int, int, bytes]]:
-    """(hash, start, bytes) for each run of windows that belong to one wanted anchor.
-
-    A window belongs to its first smallest anchor, so every window is in one piece at most.
-    """
-    at, grams = anchors(raw, length)
-    if not len(at):
+    """(anchor, start, bytes) for each run of windows that belong to one of the ``wanted`` anchors, given in order."""
+    anchor, first, last = window_runs(raw, length)
+    if not len(anchor):
         return []
-    # A window starting at s belongs to the smallest anchor in [s, s + length - ANCHOR].
-    starts = np.arange(len(raw) - length + 1)
-    width = length - ANCHOR + 1
-    value = np.full(len(raw) - ANCHOR + 1, np.iinfo(np.uint64).max, np.uint64)
-    value[at] = grams.view(np.uint64)
-    least = _slide(value, width, np.minimum)
-    first = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
-    last = np.r_[first[1:], len(starts)]
-    keep = np.isin(least[first].view(np.int64), wanted)
-    return [
-        (int(gram), int(a), raw[a : b + length - 1])
-        for gram, a, b in zip(least[first][keep].view(np.int64), first[keep], last[keep], strict=True)
-    ]
+    keep = wanted[np.minimum(np.searchsorted(wanted, anchor), len(wanted) - 1)] == anchor
+    runs = zip(anchor[keep].tolist(), first[keep].tolist(), last[keep].tolist(), strict=True)
+    return [(gram, a, raw[a : b + length]) for gram, a, b in runs]
 
 
 def _sort_directly(text: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -79,17 +67,13 @@ def _sort_directly(text: np.ndarray, at: np.ndarray, length: int) -> tuple[np.nd
     if length % 8:
         words[-1] = words[-1] >> np.uint64(8 * (8 - length % 8))
     order = np.lexsort(words[::-1])
-    common, alive = np.zeros(len(at), np.int64), np.ones(max(len(at) - 1, 0), bool)
+    common, equal = np.zeros(len(at), np.int64), np.arange(1, len(at))
     for k, word in enumerate(words):
-        word = word[order]
-        differ = word[1:] ^ word[:-1]
-        size = min(8, length - 8 * k)
-        # Equal leading bytes of a word: the highest differing bit tells how many.
-        top = np.zeros(len(differ), np.int64)
-        some = differ > 0
-        top[some] = np.minimum(np.floor(np.log2(differ[some].astype(np.longdouble))).astype(np.int64) // 8 + 1, 8)
-        common[1:] += np.where(alive, size - top, 0)
-        alive &= ~some
+        differ = word[order[equal]] ^ word[order[equal - 1]]
+        # The highest differing byte of a word tells how many bytes in front of it are equal.
+        top = sum((differ >> np.uint64(8 * byte) > 0).astype(np.int64) for byte in range(8))
+        common[equal] += min(8, length - 8 * k) - top
+        equal = equal[top == 0]
     return at[order], common
 
 
@@ -138,24 +122,49 @@ def sorted_suffixes(text: np.ndarray, length: int) -> Iterator[tuple[np.ndarray,
         common[same + 1] = np.minimum(between + 1, length)
 
 
-def repeats_in(pieces: list[bytes], owners: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Windows that also occur under a smaller owner: (piece, offset), and which pieces hold a first occurrence."""
+def repeats_in(pieces: list[bytes], owners: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """(piece, offset) of each window that also occurs under a smaller owner."""
     text = np.frombuffer(b"\xff".join(pieces) + b"\xff", np.uint8) + np.uint8(1)  # UTF-8 has no byte 255, so only ends become 0
     sizes = np.array([len(p) + 1 for p in pieces])
     begin = np.cumsum(sizes) - sizes
     piece_of = np.repeat(np.arange(len(pieces)), sizes)
-    repeated, is_first = [], np.zeros(len(pieces), bool)
+    stop = np.repeat(begin + sizes, sizes)
+    repeated = []
     for order, common in sorted_suffixes(text, length):
-        whole = order + length < begin[piece_of[order]] + sizes[piece_of[order]]
+        common[0] = 0
         run = np.flatnonzero(common < length)
-        if not len(run) or run[0] != 0:
-            run = np.r_[0, run]
         owner = owners[piece_of[order]]
-        least = np.repeat(np.minimum.reduceat(owner, run), np.diff(np.r_[run, len(order)]))
-        repeated.append(order[whole & (owner > least)])
-        is_first[piece_of[order[whole & (owner == least)]]] = True
+        least = np.repeat(np.minimum.reduceat(owner, run), np.diff(np.append(run, len(order))))
+        # A suffix shorter than a window runs on into the next piece and doesn't count.
+        repeated.append(order[(owner > least) & (order + length < stop[order])])
     found = np.sort(np.concatenate(repeated)) if repeated else np.empty(0, np.int64)
-    return piece_of[found], found - begin[piece_of[found]], is_first
+    return piece_of[found], found - begin[piece_of[found]]
+
+
+def repeats_by_anchor(anchor: np.ndarray, owner: np.ndarray, piece: pd.Series, length: int) -> tuple[np.ndarray, ...]:
+    """(row, start, stop) byte ranges that also occur under a smaller owner, for rows sorted by anchor and owner.
+
+    A piece that came before under a smaller owner is repeated as a whole. Suffixes are
+    sorted only for the first rows of anchors with several different pieces. The last
+    result tells which rows are such first rows.
+    """
+    code, _ = pd.factorize(piece)
+    _, first_row = np.unique(code, return_index=True)
+    copied = owner > owner[first_row[code]]
+    is_first = np.zeros(len(code), bool)
+    is_first[first_row] = True
+    rows = np.flatnonzero(is_first)
+    same = anchor[rows[1:]] == anchor[rows[:-1]]
+    rows = rows[np.append(False, same) | np.append(same, False)]
+    whole = np.flatnonzero(copied)
+    size = piece.str.len().to_numpy()
+    found = [(whole, np.zeros(len(whole), np.int64), size[whole])]
+    if len(rows):
+        part, offset = repeats_in([piece.iat[r] for r in rows], owner[rows], length)
+        if len(part):
+            first, last = _runs(part, offset)
+            found.append((rows[part[first]], offset[first], offset[last] + length))
+    return *(np.concatenate(x) for x in zip(*found, strict=True)), is_first
 
 
 def _runs(piece: np.ndarray, offset: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -171,34 +180,26 @@ def repeated_ranges(
 
     @F.pandas_udf("array<bigint>")
     def anchor_hashes(texts: pd.Series) -> pd.Series:
-        return pd.Series([np.unique(anchors(t.encode(), length)[1]) for t in texts])
+        return pd.Series([np.unique(window_runs(t.encode(), length)[0]) for t in texts])
 
     @F.pandas_udf("array<struct<anchor:bigint,start:bigint,piece:binary>>")
     def cut(texts: pd.Series, wanted: pd.Series) -> pd.Series:
         return pd.Series([pieces_around(t.encode(), length, w) for t, w in zip(texts, wanted, strict=True)])
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Sort a bounded share at a time; pieces of an unfinished anchor that hold first occurrences carry over."""
+        """Sort a bounded share at a time; different pieces of an unfinished anchor carry over."""
         rows: list[pd.DataFrame] = []
 
         def flush(final: bool) -> pd.DataFrame:
             part = pd.concat(rows, ignore_index=True)
-            piece, offset, is_first = repeats_in(part["piece"].tolist(), part["id"].to_numpy(), length)
-            fresh = ~part["old"].to_numpy()[piece]
-            piece, offset = piece[fresh], offset[fresh]
-            open_group = (part["anchor"] == part["anchor"].iloc[-1]) & is_first
-            rows[:] = [] if final else [part[open_group].assign(old=True)]
-            if not len(piece):
-                return pd.DataFrame({"id": [], "text_hash": [], "start": [], "stop": []}, dtype="int64")
-            first, last = _runs(piece, offset)
-            found = part.iloc[piece[first]]
+            anchor = part["anchor"].to_numpy()
+            row, start, stop, is_first = repeats_by_anchor(anchor, part["id"].to_numpy(), part["piece"], length)
+            rows[:] = [] if final else [part[(anchor == anchor[-1]) & is_first].assign(old=True)]
+            fresh = ~part["old"].to_numpy()[row]
+            found, start, stop = part.iloc[row[fresh]], start[fresh], stop[fresh]
+            base = found["start"].to_numpy()
             return pd.DataFrame(
-                {
-                    "id": found["id"].to_numpy(),
-                    "text_hash": found["text_hash"].to_numpy(),
-                    "start": found["start"].to_numpy() + offset[first],
-                    "stop": found["start"].to_numpy() + offset[last] + length,
-                }
+                {"id": found["id"].to_numpy(), "text_hash": found["text_hash"].to_numpy(), "start": base + start, "stop": base + stop}
             )
 
         gathered = 0
@@ -220,7 +221,7 @@ def repeated_ranges(
     same = Window.partitionBy("anchor")
     shared = rows.select("id", "text_hash", F.explode(anchor_hashes("text")).alias("anchor"))
     shared = shared.withColumn("spread", F.max("id").over(same) > F.min("id").over(same)).where("spread")
-    wanted = shared.groupBy("id", "text_hash").agg(F.collect_set("anchor").alias("wanted")).checkpoint()
+    wanted = shared.groupBy("id", "text_hash").agg(F.array_sort(F.collect_set("anchor")).alias("wanted")).checkpoint()
     pieces = rows.join(wanted, ["id", "text_hash"]).select("id", "text_hash", F.explode(cut("text", "wanted")).alias("p"))
     dealt = pieces.select("id", "text_hash", "p.*").repartition("anchor").sortWithinPartitions("anchor", "id")
     found = dealt.mapInPandas(search, "id long, text_hash long, start long, stop long")
