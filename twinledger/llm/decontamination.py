@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from twinledger.llm.columns import ascii_lower, text_or_empty
 
+#: What parts words in lower-cased text, and in text as it was written.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-WORD_WITH_TAIL = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+[\x00-\x2F\x3A-\x60\x7B-\x7F]*"
+WRITTEN_SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 
 
 def words_of(text: Column) -> Column:
@@ -119,9 +120,9 @@ def drop_contaminated(
     if not spans_only:
         return keyed.join(hits, match, "left_anti").select(*docs.columns)
     text = F.col(text_col)
-    head = F.regexp_extract(text, f"^{SEPARATORS}", 0)
+    head = F.regexp_extract(text, f"^{WRITTEN_SEPARATORS}*", 0)
     covered = F.array_distinct(F.flatten(F.transform("_hits", lambda h: F.sequence(h["start"], h["start"] + h["width"] - 1))))
-    words_here = F.regexp_extract_all(text, F.lit(WORD_WITH_TAIL), F.lit(0))
+    words_here = F.regexp_extract_all(text, F.lit(f"[^{WRITTEN_SEPARATORS[1:]}+{WRITTEN_SEPARATORS}*"), F.lit(0))
     numbered = F.arrays_zip(F.sequence(F.lit(1), F.size(words_here)).alias("at"), words_here.alias("word"))
     kept = F.filter(numbered, lambda w: ~F.array_contains(covered, w["at"]))
     shortened = F.when(F.col("_hits").isNull(), text).otherwise(F.concat(head, F.array_join(kept["word"], "")))

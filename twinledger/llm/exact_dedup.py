@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from twinledger.llm.columns import text_or_empty
 
-WHITE_SPACE = r"[\x20\x09-\x0D]+"
+#: Runs of white space other than a single space, which is left as it is and would be most of the matches.
+WHITE_SPACE = r"\x20[\x20\x09-\x0D]+|[\x09-\x0D][\x20\x09-\x0D]*"
 
 
 def normalised(text: Column) -> Column:

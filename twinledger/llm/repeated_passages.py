@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from twinledger.llm.columns import text_or_empty
 
-ANCHOR = 16
+ANCHOR = 20
 #: Bytes of text that a task sorts at a time.
 SORT_BYTES = 8_000_000
 
@@ -41,8 +41,9 @@ def window_runs(raw: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.nda
     x = np.frombuffer(raw, np.uint8).astype(np.uint64)
     for step in (1, 2, 4):
         x = (x[:-step] << np.uint64(8 * step)) | x[step:]
-    grams = x[:-8] * np.uint64(0x9E3779B97F4A7C15)
-    grams = (grams ^ (grams >> np.uint64(29)) ^ x[8:]) * np.uint64(0xBF58476D1CE4E5B9)
+    grams = x[: 8 - ANCHOR] * np.uint64(0x9E3779B97F4A7C15)
+    for word in (x[8 : 16 - ANCHOR], x[ANCHOR - 8 :]):
+        grams = (grams ^ (grams >> np.uint64(29)) ^ word) * np.uint64(0xBF58476D1CE4E5B9)
     grams ^= grams >> np.uint64(32)
     least = _slide(grams, length - ANCHOR + 1, np.minimum).view(np.int64)
     breaks = np.flatnonzero(least[1:] != least[:-1])
