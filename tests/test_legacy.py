@@ -16,13 +16,12 @@ NAMES = feeds.LEGACY_FIELDS
 
 
 def _brute_fields(line: str) -> list[str]:
-    """Character-by-character reference: spaces are skipped only right after a separator."""
+    """Character-by-character reference: spaces are skipped at the start of each field."""
     fields: list[str] = []
     i, n = 0, len(line)
     while True:
-        if fields or i > 0:
-            while i < n and line[i] == " ":
-                i += 1
+        while i < n and line[i] == " ":
+            i += 1
         if i < n and line[i] == '"':
             i += 1
             buf = []
@@ -53,10 +52,8 @@ def _brute_fields(line: str) -> list[str]:
 
 def _python_parse(line: str):
     fields = _brute_fields(line)
-    if not line.startswith(" "):
-        # Python's csv module agrees wherever the record does not start with a space.
-        rows = list(csv.reader(io.StringIO(line, newline=""), delimiter=";", quotechar='"', skipinitialspace=True))
-        assert rows[0] == fields
+    rows = list(csv.reader(io.StringIO(line, newline=""), delimiter=";", quotechar='"', skipinitialspace=True))
+    assert not line or rows[0] == fields
     padded = fields + [None] * (len(NAMES) - len(fields))
     extra = fields[len(NAMES):] or None
     return tuple(padded[: len(NAMES)]) + (tuple(extra) if extra else None,)
@@ -146,3 +143,18 @@ def test_backfill_keeps_current_keys(spark, sf01):
     a = gold.join(only_current, "order_id", "left_semi")
     b = back.join(only_current, "order_id", "left_semi")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+@pytest.mark.parametrize("line", [";20251004;C1", ";;", " ;x", '  "a;b" c;d', '"open; end', ";", 'a;"x""y";', ""])
+def test_empty_and_padded_first_fields(spark, line):
+    df = spark.createDataFrame([(line,)], "line string")
+    row = parse_records(df, "line", NAMES[:2]).first()
+    fields = _brute_fields(line)
+    assert [row[n] for n in NAMES[:2]] == (fields + [None, None])[:2]
+    assert row.extra == (fields[2:] or None)
+
+
+def test_kept_spaces_and_fill_value(spark):
+    df = spark.createDataFrame([(' a; "12,50";"x;y" z',), (";",)], "line string")
+    rows = parse_records(df, "line", ["a", "b", "c", "d"], skip_spaces=False, fill="N/A").collect()
+    assert [tuple(r) for r in rows] == [(" a", ' "12,50"', "x;y z", "N/A", None), ("", "", "N/A", "N/A", None)]

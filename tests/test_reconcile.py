@@ -124,7 +124,7 @@ def test_skew_safe_join_equals_plain_join(spark):
         "rk string, rv int",
     )
     tiny = SkewPolicy(
-        hot_rows=10, hot_pairs=50, pairs_per_task=40, rows_per_task=8, max_salts=16, null_salts=4, sample_fraction=1.0
+        hot_rows=10, hot_pairs=50, pairs_per_task=40, rows_per_task=8, null_salts=4, sample_fraction=1.0
     )
     got = full_outer_join(left, right, "lk", "rk", tiny)
     plain = full_outer_join(left, right, "lk", "rk", None)
@@ -133,8 +133,8 @@ def test_skew_safe_join_equals_plain_join(spark):
     # The hot keys were really split: 'H' on the left, 'L' and 'R' on their heavy side.
     from twinledger.operators.joins import hot_keys
 
-    hot = {r._hk: (r._salts, r._split_left) for r in hot_keys(left, "lk", right, "rk", tiny).collect()}
-    assert set(hot) == {"H", "L", "R"} and hot["H"][0] > 1 and hot["H"][1]
+    hot = {r._hk: (r._height, r._width) for r in hot_keys(left, "lk", right, "rk", tiny).collect()}
+    assert set(hot) == {"H", "L", "R"} and hot["H"][0] > hot["H"][1] and hot["R"] == (1, 3)
     # A sampled count finds the same heavy keys on larger input and still gives the same pairs.
     big_left = left.unionByName(spark.createDataFrame([("H", i) for i in range(2000)], "lk string, lv int"))
     sampled = SkewPolicy(hot_rows=500, hot_pairs=5000, pairs_per_task=2000, rows_per_task=200, sample_fraction=0.2)
@@ -143,6 +143,23 @@ def test_skew_safe_join_equals_plain_join(spark):
     )
 
 
+def test_key_heavy_on_both_sides_is_cut_into_a_grid(spark):
+    from twinledger.operators.joins import hot_keys
+
+    policy = SkewPolicy(hot_rows=50, hot_pairs=500, pairs_per_task=100, rows_per_task=50, sample_fraction=1.0)
+    cells = []
+    for n in (100, 200):
+        # Half of the rows are equal, so that a hash of their content alone would not spread them.
+        left = spark.createDataFrame([("H", i % (n // 2)) for i in range(n)], "lk string, lv int").repartition(8)
+        right = spark.createDataFrame([("H", 7)] * n + [("X", 1)], "rk string, rv int").repartition(8)
+        grid = hot_keys(left, "lk", right, "rk", policy).first()
+        assert grid._height > 1 and grid._width > 1
+        cells.append(grid._height * grid._width)
+        got = full_outer_join(left, right, "lk", "rk", policy)
+        assert _pairs(got) == _pairs(full_outer_join(left, right, "lk", "rk", None))
+    assert cells[1] >= 3 * cells[0]
+
+
 def test_gold_plan_shuffles_only_on_the_key(spark, sf01):
     plan = layer_jobs.gold_result_frame(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan

@@ -62,8 +62,10 @@ def sampled_match_rate(result: DataFrame, fraction: float = 0.01, seed: int = 42
     # the content (and the outcome) keeps the shuffle to a few bytes per distinct row.
     content = F.xxhash64(*[F.col(c) for c in cols])
     copies = result.groupBy(content.alias("_h"), "reconciliation_status").agg(F.count(F.lit(1)).alias("_copies"))
-    kept = _kept_copies(F.col("_h"), F.col("_copies"), fraction, seed)
-    sample = copies.select("reconciliation_status", kept.alias("_kept"))
+    chunks = F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / DRAWS_PER_ROW)).cast("array<bigint>")
+    chunked = copies.select("*", F.explode(chunks).alias("_chunk"))
+    kept = _kept_copies(F.col("_h"), F.col("_chunk"), F.col("_copies"), fraction, seed)
+    sample = chunked.select("reconciliation_status", kept.alias("_kept"))
     agg = sample.agg(
         F.coalesce(F.sum("_kept"), F.lit(0)).cast("long").alias("n"),
         F.coalesce(F.sum(F.when(F.col("reconciliation_status") == "MATCHED", F.col("_kept"))), F.lit(0)).cast("long").alias("m"),
@@ -80,34 +82,19 @@ def sampled_match_rate(result: DataFrame, fraction: float = 0.01, seed: int = 42
     )
 
 
-EXACT_COPIES = 1000
+#: Copies of one row that are drawn together, so that no array grows with their number.
+DRAWS_PER_ROW = 1000
 
 
 def _uniform(*parts: Column) -> Column:
     return F.pmod(F.xxhash64(*parts), F.lit(1 << 30)) / F.lit(float(1 << 30))
 
 
-def _kept_copies(row_hash: Column, copies: Column, fraction: float, seed: int) -> Column:
-    """How many of a row's identical copies a Bernoulli(fraction) sample keeps, from seeded hashes.
-
-    Up to ``EXACT_COPIES`` copies each get their own draw; beyond that the count
-    is drawn from the normal approximation of the binomial (Box-Muller on two
-    hashed uniforms), so no task ever expands one row into its copies.
-    """
-    p = F.lit(fraction)
-    per_copy = F.size(
-        F.filter(
-            F.sequence(F.lit(1), F.least(copies, F.lit(EXACT_COPIES)).cast("int")),
-            lambda i: _uniform(F.lit(seed), row_hash, i) < p,
-        )
-    )
-    u1 = F.greatest(_uniform(F.lit(seed), row_hash, F.lit(-1)), F.lit(1e-12))
-    u2 = _uniform(F.lit(seed), row_hash, F.lit(-2))
-    z = F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
-    mean = copies * p
-    approx = F.round(mean + F.sqrt(mean * (F.lit(1.0) - p)) * z)
-    bounded = F.least(F.greatest(approx, F.lit(0.0)), copies.cast("double")).cast("long")
-    return F.when(copies <= EXACT_COPIES, per_copy.cast("long")).otherwise(bounded)
+def _kept_copies(row_hash: Column, chunk: Column, copies: Column, fraction: float, seed: int) -> Column:
+    """How many of a chunk of a row's identical copies a Bernoulli(fraction) sample keeps, one seeded draw for each."""
+    first = chunk * DRAWS_PER_ROW + 1
+    last = F.least(copies, (chunk + 1) * DRAWS_PER_ROW)
+    return F.size(F.filter(F.sequence(first, last), lambda i: _uniform(F.lit(seed), row_hash, i) < fraction)).cast("long")
 
 
 def _z(confidence: float) -> float:

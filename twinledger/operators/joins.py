@@ -9,10 +9,12 @@ Three kinds of key would then overload a single task:
 * a key heavy on both sides, whose m x n pairs all form in one task.
 
 ``full_outer_join`` adds a salt to the join key. Rows with a NULL key are spread
-by a hash of the row. For each hot key, the larger side is split into S buckets
-by a hash of the row and the smaller side is copied into every bucket, so every
-pair still meets exactly once. Copies that land in a bucket without a partner
-are dropped after the join, so unpaired rows are never repeated.
+by a hash of the row. The pairs of a hot key form a grid: each left row takes a
+grid row and is copied to all of its cells, each right row takes a grid column
+and is copied to all of its cells, and every pair meets in exactly one cell. A key
+heavy on one side only has a grid of one column or one row, so that its heavy side
+isn't copied. Copies that land in a cell without a partner are dropped after the
+join, so unpaired rows are never repeated.
 
 Hot keys come from an exact count per key on both sides, reduced to at most
 ``max_hot_keys`` rows by a top-k. That table has a proven size bound, so it is
@@ -33,9 +35,8 @@ class SkewPolicy:
 
     hot_rows: a key with at least this many rows on one side is hot.
     hot_pairs: a key producing at least this many pairs is hot.
-    pairs_per_task: target number of pairs one salt bucket should produce.
-    rows_per_task: target number of rows of one side per salt bucket.
-    max_salts: upper bound of buckets for one key.
+    pairs_per_task: target number of pairs in one grid cell.
+    rows_per_task: target number of rows of one side in one grid cell.
     max_hot_keys: upper bound of the hot-key table, which is broadcast.
     null_salts: buckets over which rows with a NULL key are spread.
     sample_fraction: share of key occurrences counted to find hot keys (1.0 counts all).
@@ -46,17 +47,16 @@ class SkewPolicy:
     hot_pairs: int = 2_000_000
     pairs_per_task: int = 2_000_000
     rows_per_task: int = 200_000
-    max_salts: int = 4096
-    max_hot_keys: int = 10_000
-    null_salts: int = 512
+    max_hot_keys: int = 1_000_000
+    null_salts: int = 8_192
     sample_fraction: float = 0.01
     seed: int = 17
 
 
 def hot_keys(left: DataFrame, left_key: str, right: DataFrame, right_key: str, policy: SkewPolicy) -> DataFrame:
-    """Keys that would overload one task, with their bucket count and the side to split.
+    """Keys that would overload one task, with the height and width of their grid of cells.
 
-    Returns at most ``policy.max_hot_keys`` rows of (_hk, _salts, _split_left).
+    Returns at most ``policy.max_hot_keys`` rows of (_hk, _height, _width).
     """
     keys = left.select(F.col(left_key).alias("_hk"), F.lit(1).alias("_m"), F.lit(0).alias("_n")).unionByName(
         right.select(F.col(right_key).alias("_hk"), F.lit(0).alias("_m"), F.lit(1).alias("_n"))
@@ -72,23 +72,20 @@ def hot_keys(left: DataFrame, left_key: str, right: DataFrame, right_key: str, p
     )
     pairs = F.col("_m") * F.col("_n")
     big = F.greatest("_m", "_n")
+
     small = F.least("_m", "_n")
-    weight = F.greatest(pairs, big)
-    # Buckets: enough to cut the pairs and the split side's rows down to one task's share,
-    # never more than the split side has rows.
-    want = F.greatest(
-        F.ceil(pairs / F.lit(policy.pairs_per_task)),
-        F.ceil(big / F.lit(policy.rows_per_task)),
-        F.lit(1),
-    )
-    salts = F.least(want, big, F.lit(policy.max_salts)).cast("int")
-    # The copied side is multiplied by the bucket count; keep that bounded too.
-    salts = F.when(small > 0, F.least(salts, F.greatest(F.lit(1), F.floor(F.lit(policy.pairs_per_task) / small)).cast("int"), F.lit(policy.max_salts))).otherwise(salts)
+    # The smaller side is cut until a square cell would hold one task's pairs, then the
+    # larger one until each cell does. A light smaller side stays whole.
+    few = F.greatest(F.ceil(small / policy.pairs_per_task**0.5), F.lit(1))
+    many = F.greatest(F.ceil(big * (small / few) / policy.pairs_per_task), F.ceil(big / policy.rows_per_task), F.lit(1))
+    left_is_big = F.col("_m") >= F.col("_n")
+    height = F.when(left_is_big, many).otherwise(few).cast("long")
+    width = F.when(left_is_big, few).otherwise(many).cast("long")
     return (
         counts.where((pairs >= policy.hot_pairs) | (big >= policy.hot_rows))
-        .orderBy(weight.desc(), F.col("_hk"))
+        .orderBy(F.greatest(pairs, big).desc(), F.col("_hk"))
         .limit(policy.max_hot_keys)
-        .select("_hk", F.greatest(salts, F.lit(1)).cast("int").alias("_salts"), (F.col("_m") >= F.col("_n")).alias("_split_left"))
+        .select("_hk", height.alias("_height"), width.alias("_width"))
     )
 
 
@@ -122,33 +119,36 @@ def full_outer_join(
     lcols = list(left.columns)
     rcols = list(right.columns)
 
-    def salted(
-        side: DataFrame, key: str, cols: list[str], split_here: Column, tag: str, salt_cols: list[str] | None
-    ) -> DataFrame:
+    def salted(side: DataFrame, key: str, cols: list[str], is_left: bool, salt_cols: list[str] | None) -> DataFrame:
         # Join the same broadcast table on both sides, so Spark computes it once.
         x = side.join(hot, F.col(key) == F.col("_hk"), "left")
-        is_copy = F.col("_hk").isNotNull() & ~split_here
+        own, other = ("_height", "_width") if is_left else ("_width", "_height")
         # The row hash is evaluated only in the branches that need it: NULL and hot keys.
-        row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in (salt_cols or cols)])
-        salt = (
-            F.when(F.col(key).isNull(), F.pmod(row_hash, F.lit(policy.null_salts)))
-            .when(F.col("_hk").isNull(), F.lit(0))
-            .otherwise(F.pmod(row_hash, F.col("_salts")))
+        # The partition is part of it, so that equal rows spread out too.
+        row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in (salt_cols or cols)], F.spark_partition_id())
+        line = F.pmod(row_hash, F.col(own))
+        across = F.sequence(F.lit(0), F.col(other) - 1).cast("array<bigint>")
+        grid = F.transform(across, lambda k: line * F.col("_width") + k if is_left else k * F.col("_width") + line)
+        salts = (
+            F.when(F.col(key).isNull(), F.array(F.pmod(row_hash, F.lit(policy.null_salts)).cast("bigint")))
+            .when(F.col("_hk").isNull(), F.array(F.lit(0).cast("bigint")))
+            .otherwise(grid)
         )
-        copies = F.when(is_copy, F.sequence(F.lit(0), F.col("_salts") - 1)).otherwise(F.array(salt))
+        tag = "l" if is_left else "r"
         return x.select(
             *[F.col(f"`{c}`") for c in cols],
-            F.explode(copies.cast("array<bigint>")).alias(f"_{tag}salt"),
-            is_copy.alias(f"_{tag}copy"),
+            F.explode(salts).alias(f"_{tag}salt"),
+            (F.coalesce(F.col(other), F.lit(1)) > 1).alias(f"_{tag}copy"),
         )
 
-    lx = salted(left, left_key, lcols, F.col("_split_left"), "l", left_salt)
-    rx = salted(right, right_key, rcols, ~F.col("_split_left"), "r", right_salt)
+    lx = salted(left, left_key, lcols, True, left_salt)
+    rx = salted(right, right_key, rcols, False, right_salt)
 
     joined = lx.join(
         rx, (F.col(left_key) == F.col(right_key)) & (F.col("_lsalt") == F.col("_rsalt")), "full"
     )
-    # A copy is only there to meet the split side; without a partner it is dropped.
+    # A row is copied only if the other side has rows of its key, so each copied row pairs in
+    # some cell; where it has no partner, the copy is dropped.
     keep = ~(F.coalesce(F.col("_lcopy"), F.lit(False)) & F.col("_rsalt").isNull()) & ~(
         F.coalesce(F.col("_rcopy"), F.lit(False)) & F.col("_lsalt").isNull()
     )

@@ -37,6 +37,14 @@ def scan_csv_dialect(spark: SparkSession, folder: str) -> DataFrame:
     return parse_legacy(feeds.read_table(spark, folder, feeds.LEGACY))
 
 
+def scan_csv_dialect_options(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse the legacy export with spaces kept and 'N/A' for the missing fields of short records."""
+    lines = feeds.read_table(spark, folder, feeds.LEGACY).where(F.col("line") != "")
+    return parse_records(
+        lines, "line", feeds.LEGACY_FIELDS, keep=("file_name", "line_no"), skip_spaces=False, fill="N/A"
+    )
+
+
 def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Conform parsed legacy records to the ERP feed's schema, defaulting the absent payment method."""
     return conform(scan_csv_dialect(spark, folder), ERP_FEED_SCHEMA, ERP_FEED_DEFAULTS)

@@ -6,7 +6,7 @@ one operator. Nothing is collected to the driver.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,7 +138,7 @@ def late_arrivals_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def _quarantine_orders(spark: SparkSession, folder: str):
     raw = feeds.raw_orders(spark, folder)
-    bronze = layers.bronze_orders(raw, None)
+    bronze = layers.bronze_orders(raw, datetime.now(timezone.utc))
     both = bronze.select(
         "*", F.col("order_date").alias("raw_order_date"), F.col("expected_amount").alias("raw_expected_amount")
     )
@@ -164,7 +164,7 @@ def quarantine_invalid_erp_orders(spark: SparkSession, folder: str) -> DataFrame
 
 def _quarantine_transactions(spark: SparkSession, folder: str):
     raw = feeds.raw_transactions(spark, folder)
-    bronze = layers.bronze_transactions(raw, None)
+    bronze = layers.bronze_transactions(raw, datetime.now(timezone.utc))
     both = bronze.select(
         "*",
         F.col("transaction_date").alias("raw_transaction_date"),

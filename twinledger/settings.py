@@ -7,6 +7,7 @@ it never sets it and never falls back to a machine-local folder.
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import SparkSession
@@ -27,17 +28,11 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def _slug(text: str) -> str:
-    return re.sub(r"[^A-Za-z0-9_.-]+", "_", text.strip("/"))[-80:] or "root"
+    """A readable name for a path, with a digest that tells apart paths of the same letters."""
+    readable = re.sub(r"[^A-Za-z0-9_.-]+", "_", text.strip("/"))[-80:] or "root"
+    return f"{readable}-{hashlib.sha256(text.encode()).hexdigest()[:16]}"
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """A folder for one job's stored tables, distinct per job and per input folder."""
     return f"{shared_dir(spark)}/twinledger/{_slug(job)}/{_slug(source)}"
-
-
-def checkpoint_cut(df, eager: bool = True):
-    """Cut a long lineage by checkpointing into the shared checkpoint folder.
-
-    A reliable checkpoint survives the loss of executors, unlike a local one.
-    """
-    return df.checkpoint(eager=eager)
