@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 
 from twinledger.llm.columns import text_or_empty
 
-#: Runs of white space other than a single space, which is left as it is and would be most of the matches.
-WHITE_SPACE = r"\x20[\x20\x09-\x0D]+|[\x09-\x0D][\x20\x09-\x0D]*"
-
-
 def normalised(text: Column) -> Column:
-    """The text with each run of ASCII white space replaced by one space."""
-    return F.regexp_replace(text_or_empty(text), WHITE_SPACE, " ")
+    """The text with each run of ASCII white space replaced by one space.
+
+    Plain replacements do most of it; the slower pattern runs only where spaces still repeat.
+    """
+    text = text_or_empty(text)
+    for sign in "\t\n\x0b\x0c\r":
+        text = F.replace(text, F.lit(sign), F.lit(" "))
+    return F.when(text.contains("  "), F.regexp_replace(text, "  +", " ")).otherwise(text)
 
 
 def block_digest(block: Column, attempt: int) -> Column:
@@ -32,7 +34,7 @@ def block_digest(block: Column, attempt: int) -> Column:
 def _blocks(docs: DataFrame, id_col: str, text_col: str, block_chars: int, attempt: int) -> DataFrame:
     text = normalised(F.col(text_col))
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text"))
-    cut = F.when(F.col("text") == "", F.array(F.lit(""))).otherwise(
+    cut = F.when(F.char_length("text") <= block_chars, F.array("text")).otherwise(
         F.regexp_extract_all("text", F.lit(f"(?s).{{1,{block_chars}}}"), F.lit(0))
     )
     rows = rows.select("id", F.sha2("text", 256).alias("text_sha256"), cut.alias("blocks"))
