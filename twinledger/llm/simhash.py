@@ -129,8 +129,12 @@ def _signed(mask: int) -> int:
     return mask - (1 << BITS) if mask >> (BITS - 1) else mask
 
 
-def candidates(prints: DataFrame, max_distance: int = 2, parts: int = 3) -> DataFrame:
-    """Those of the distinct fingerprints that may have another one within ``max_distance`` bits."""
+def candidates(prints: DataFrame, max_distance: int = 2, parts: int = 2) -> DataFrame:
+    """Those of the distinct fingerprints that may have another one within ``max_distance`` bits.
+
+    Parts of 32 bits seldom meet by chance. With three shorter parts the chance meetings, and
+    with them the candidates, grow with the square of the corpus.
+    """
     rows, both = _together(prints)
     groups = partition_bits(rows, both, parts)
     units = deal_units([_probe_costs(rows, np.diag(both) / max(rows, 1), g) for g in groups], max_distance + 1)
