@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, duck, rows_of
 from twinledger.plans import layer_jobs, report_jobs, runs
 from twinledger.sources import store
 
+
 def _gold_rows(df):
     return sorted(rows_of(df.drop("ingestion_date", "run_date")), key=repr)
 
@@ -78,3 +80,30 @@ def test_history_merge_in_two_steps(spark, odd_folder, tmp_dir):
     names, expected = duck(folder, report_jobs.VERSION_HISTORY_SQL)
     assert_same_rows(rows_of(whole.select(*names)), expected)
     assert whole.groupBy("order_id").agg(F.sum(F.col("is_current").cast("int")).alias("c")).where("c <> 1").count() == 0
+
+
+def test_history_merge_stopped_before_its_commit_leaves_no_rows(spark, odd_folder, tmp_dir, monkeypatch):
+    root = f"{tmp_dir}/h2"
+    files = sorted(r.file_name for r in spark.read.parquet(f"{odd_folder}/erp_orders.parquet").select("file_name").distinct().collect())
+    third = len(files) // 3
+    runs.merge_history(spark, odd_folder, root, only_files=files[:third])
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "touch", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError, match="stopped"):
+            runs.merge_history(spark, odd_folder, root, only_files=files[: 2 * third])
+    whole = runs.merge_history(spark, odd_folder, root)  # more files have arrived since
+    names, expected = duck(odd_folder, report_jobs.VERSION_HISTORY_SQL)
+    assert_same_rows(rows_of(whole.select(*names)), expected)
+
+
+@pytest.mark.parametrize("finished", [1, 2, 4])
+def test_a_second_run_stopped_after_any_stage_leaves_one_run(spark, sf001, tmp_dir, monkeypatch, finished):
+    runs.run_all(spark, sf001, tmp_dir, datetime(2026, 4, 1))
+    with monkeypatch.context() as patch:
+        patch.setattr(runs, "_stages", lambda stages=runs._stages()[:finished]: stages)
+        runs.run_all(spark, sf001, tmp_dir, datetime(2026, 4, 2))
+    assert runs.stale_stages(spark, sf001, tmp_dir) == list(runs.LAYERS[finished:])
+    runs.resume(spark, sf001, tmp_dir, datetime(2026, 4, 3))
+    for layer in runs.LAYERS[:-1]:
+        stamps = spark.read.parquet(f"{tmp_dir}/{layer}").select("ingestion_date").distinct().collect()
+        assert [r.ingestion_date for r in stamps] == [datetime(2026, 4, 2)], layer

@@ -66,14 +66,15 @@ def keyed(key: str = "order_id") -> Column:
     return F.col(key).isNotNull() & (F.col(key) != "")
 
 
-def latest_orders(orders: DataFrame) -> DataFrame:
+def latest_orders(orders: DataFrame, prefer: Sequence[str] = ()) -> DataFrame:
     """Current state per order_id: the values of its latest-landed row.
 
     ``orders`` is silver with ``landed_at``; rows without a key must already be
     set aside. versions counts input rows, first_landed_at is the earliest landing.
+    Among equal landings, the row with the greatest ``prefer`` columns counts.
     """
     return orders.groupBy("order_id").agg(
-        F.max(_pick(["landed_at"], ORDER_VALUES)).alias("_last"),
+        F.max(_pick(["landed_at", *prefer], ORDER_VALUES)).alias("_last"),
         F.min("landed_at").alias("first_landed_at"),
         F.count(F.lit(1)).alias("versions"),
     ).select(

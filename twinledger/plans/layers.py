@@ -114,9 +114,6 @@ def silver_transactions(
     )
 
 
-GOLD_DROP = ("transaction_id", "source_file")
-
-
 def gold_result(orders: DataFrame, transactions: DataFrame, spec: ReconSpec = ORDERS_VS_PAYMENTS) -> DataFrame:
     """Gold reconciliation result of two silver tables."""
     return reconcile(orders, transactions, spec)

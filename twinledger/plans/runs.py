@@ -36,6 +36,8 @@ LAYERS = (
     "gold_recon_order_result",
     "gold_reconciliation_summary",
 )
+#: File in each stored layer with the timestamp of the run that wrote it.
+RUN_MARKER = "_RUN"
 
 
 @dataclass(frozen=True)
@@ -73,11 +75,17 @@ def _run_stage(spark: SparkSession, stage: Stage, folder: str, root: str, run_ts
     inputs = {n: spark.read.parquet(_input_path(folder, root, n)) for n in stage.inputs}
     out = f"{root}/{stage.name}"
     write(stage.build(inputs, run_ts), out, "parquet", "overwrite")
+    store.touch(spark, f"{out}/{RUN_MARKER}", run_ts.isoformat())
     stored = spark.read.parquet(out)
     publish(stored, stage.view[0], stage.view[1], "recon")
     return stored
 
 
+def _run_of(spark: SparkSession, path: str) -> str | None:
+    """Timestamp of the run that stored a layer; None if the layer is missing or half written."""
+    return store.read_text(spark, f"{path}/{RUN_MARKER}") if store.is_complete(spark, path) else None
+
+
 def run_all(spark: SparkSession, folder: str, root: str, run_ts: datetime | None = None) -> DataFrame:
     """Run every stage in order, storing each layer under ``root``; returns the stored summary.
 
@@ -91,30 +99,36 @@ def run_all(spark: SparkSession, folder: str, root: str, run_ts: datetime | None
 
 
 def stale_stages(spark: SparkSession, folder: str, root: str) -> list[str]:
-    """Stages to redo: from the first whose output is missing, half written or older than an input."""
-    redo = False
-    out = []
-    for stage in _stages():
+    """Stages to redo so that all layers come from one run over the present feeds.
+
+    The run that stored the first layer goes on from its first layer that is missing, half
+    written, left by another run or older than its input. If a feed changed after that run
+    landed it, every stage is redone.
+    """
+    run = _run_of(spark, f"{root}/{LAYERS[0]}")
+    for number, stage in enumerate(_stages()):
         path = f"{root}/{stage.name}"
-        if not redo:
-            if not store.is_complete(spark, path):
-                redo = True
-            else:
-                done = store.modified_at(spark, f"{path}/_SUCCESS")
-                for n in stage.inputs:
-                    src = _input_path(folder, root, n)
-                    src_time = store.modified_at(spark, f"{src}/_SUCCESS") if store.is_complete(spark, src) else store.modified_at(spark, src)
-                    if src_time is None or done is None or src_time > done:
-                        redo = True
-        if redo:
-            out.append(stage.name)
-    return out
+        if run is None or _run_of(spark, path) != run:
+            return list(LAYERS[number:])
+        done = store.modified_at(spark, f"{path}/_SUCCESS")
+        for name in stage.inputs:
+            source = _input_path(folder, root, name)
+            marked = f"{source}/_SUCCESS"
+            changed = store.modified_at(spark, marked if store.exists(spark, marked) else source)
+            if changed is None or changed > done:
+                return list(LAYERS if name in (feeds.ORDERS, feeds.TRANSACTIONS) else LAYERS[number:])
+    return []
 
 
 def resume(spark: SparkSession, folder: str, root: str, run_ts: datetime | None = None) -> DataFrame:
-    """Finish a stopped run: redo every stale stage whole, keep completed ones; report each layer."""
+    """Finish a stopped run: redo every stale stage whole, keep completed ones; report each layer.
+
+    A run that goes on keeps its timestamp; ``run_ts`` is for one that starts anew.
+    """
+    todo = stale_stages(spark, folder, root)
+    if todo and todo[0] != LAYERS[0]:
+        run_ts = datetime.fromisoformat(_run_of(spark, f"{root}/{LAYERS[0]}"))
     run_ts = run_ts or datetime.now(timezone.utc)
-    todo = set(stale_stages(spark, folder, root))
     for stage in _stages():
         if stage.name in todo:
             _run_stage(spark, stage, folder, root, run_ts)
@@ -258,31 +272,24 @@ def merge_history(
 ) -> DataFrame:
     """Merge not-yet-applied ERP files into the version history without rewriting closed versions.
 
-    Closed versions are appended once, under the id of the merge that closed them;
-    only the open (current) versions are rewritten on each merge. ``only_files``
-    limits the merge to those deliveries (files must be merged in landing order).
+    Each merge stores the versions that it closed inside its own committed table version;
+    only the open (current) versions are rewritten. A merge that stops before its commit
+    leaves nothing that counts. ``only_files`` limits the merge to those deliveries (files
+    must be merged in landing order).
     """
-    opened = store.VersionedTable(spark, f"{root}/open")
-    done = opened.applied()
+    table = store.VersionedTable(spark, root)
     rows = layers.orders_with_lineage(feeds.raw_orders(spark, folder)).where(versions.keyed())
     # The delivered files are few (one per export) whatever the data size.
     files = {r.file_name for r in rows.select("file_name").distinct().collect()}
     if only_files is not None:
         files &= set(only_files)
-    pending = sorted(files - done)
-    closed_root = f"{root}/closed"
+    pending = sorted(files - table.applied())
+    current = table.read()
     if pending:
-        batch = rows.where(F.col("file_name").isin(pending))
-        previous = opened.read()
-        new_versions = versions.version_history(batch)
-        tail = new_versions if previous is None else versions.relink(previous.unionByName(new_versions))
-        # Closed rows are written once, under the last file of the merge that closed them;
-        # a stopped merge rewrites the same folder when it is redone.
-        write(tail.where(~F.col("is_current")), f"{closed_root}/merge={pending[-1]}", "parquet", "overwrite")
-        opened.commit(tail.where(F.col("is_current")), pending)
-    committed = opened.applied()
-    out = opened.read()
-    if store.exists(spark, closed_root):
-        closed = spark.read.option("basePath", closed_root).parquet(closed_root)
-        out = closed.where(F.col("merge").isin(sorted(committed))).drop("merge").unionByName(out)
-    return out
+        history = versions.version_history(rows.where(F.col("file_name").isin(pending)))
+        if current is not None:
+            history = versions.relink(current.unionByName(history))
+        current = table.commit(history.where("is_current"), pending, final=history.where("NOT is_current"))
+    if current is None:
+        return versions.version_history(rows.limit(0))
+    return table.read_final().unionByName(current)

@@ -157,18 +157,6 @@ def write(
     return True
 
 
-def format_available(spark: SparkSession, format: str) -> bool:
-    """Whether the session can resolve a data source for ``format``."""
-    jvm = spark._jvm
-    try:
-        jvm.org.apache.spark.sql.execution.datasources.DataSource.lookupDataSource(
-            format, spark._jsparkSession.sessionState().conf()
-        )
-        return True
-    except Exception:
-        return False
-
-
 def store(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the stored table.
 

@@ -49,13 +49,29 @@ def touch(spark: SparkSession, path: str, text: str = "") -> None:
     out.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a small marker file, or None if there is none."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """A folder written by Spark is whole once its job commit left ``_SUCCESS``."""
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
 class VersionedTable:
-    """A table stored as committed versions with a ledger of the batches applied to it."""
+    """A table stored as committed versions with a ledger of the batches applied to it.
+
+    A version can also bring rows that never change again. They are stored once, inside
+    that version's folder, and count from its commit on.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -75,14 +91,23 @@ class VersionedTable:
     def _dir(self, version: int) -> str:
         return f"{self.root}/v={version:06d}"
 
+    def _committed(self) -> list[int]:
+        return [v for v in self._versions() if exists(self.spark, f"{self._dir(v)}/{MARKER}")]
+
     def latest(self) -> int | None:
-        committed = [v for v in self._versions() if exists(self.spark, f"{self._dir(v)}/{MARKER}")]
+        committed = self._committed()
         return committed[-1] if committed else None
 
     def read(self) -> DataFrame | None:
         v = self.latest()
         return None if v is None else self.spark.read.parquet(f"{self._dir(v)}/data")
 
+    def read_final(self) -> DataFrame | None:
+        """The rows that committed versions stored for good."""
+        paths = [f"{self._dir(v)}/final" for v in self._committed()]
+        paths = [p for p in paths if is_complete(self.spark, p)]
+        return self.spark.read.parquet(*paths) if paths else None
+
     def applied(self) -> set[str]:
         """Batch ids recorded in the latest committed version's ledger."""
         v = self.latest()
@@ -92,8 +117,17 @@ class VersionedTable:
         # The ledger holds one short id per applied batch (a day or a file name).
         return {r.batch for r in ledger.select("batch").collect()}
 
-    def commit(self, df: DataFrame, batches: Iterable[str], partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the next version with ``batches`` added to the ledger; return the stored table."""
+    def commit(
+        self,
+        df: DataFrame,
+        batches: Iterable[str],
+        partition_by: list[str] | None = None,
+        final: DataFrame | None = None,
+    ) -> DataFrame:
+        """Write ``df`` as the next version with ``batches`` added to the ledger; return the stored table.
+
+        ``final`` holds rows that no later version changes.
+        """
         latest = self.latest()
         version = (max(self._versions()) if self._versions() else 0) + 1
         target = self._dir(version)
@@ -101,13 +135,11 @@ class VersionedTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{target}/data")
+        if final is not None:
+            final.write.mode("overwrite").parquet(f"{target}/final")
         done = sorted(self.applied() | set(batches)) if latest is not None else sorted(set(batches))
         self.spark.createDataFrame([(b,) for b in done], "batch string").coalesce(1).write.mode(
             "overwrite"
         ).parquet(f"{target}/ledger")
         touch(self.spark, f"{target}/{MARKER}")
         return self.spark.read.parquet(f"{target}/data")
-
-
-def with_batch_id(df: DataFrame, column: str) -> DataFrame:
-    return df.withColumn("_batch", F.col(column).cast("string"))

@@ -8,8 +8,8 @@ after a restart changes nothing.
 
 * ``land_files``: land new gateway files with lineage, each file exactly once.
 * ``current_orders``: upsert arriving ERP versions into a current-orders table.
-* ``reconcile_streams``: emit pairs as soon as both sides arrived, hold unpaired
-  rows in state tables and release them when the stream ends.
+* ``pair_streams``: emit pairs as soon as both sides arrived, hold unpaired
+  rows in the state store and release them when the stream ends.
 * ``late_payment_resolution``: first ERP landing and first paid landing per order.
 * ``dedup_transactions``: drop copies of a transaction within a seven-day allowance.
 * ``daily_payment_totals``: daily approved totals with a three-day watermark.
@@ -23,10 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from twinledger.functions.clean import DEFAULT_ZONE, empty_as_null, local_date, map_status, normalize_key
+from twinledger.functions.clean import DEFAULT_ZONE, empty_as_null, end_of_local_day, local_date, map_status, normalize_key
 from twinledger.operators import versions
-from twinledger.operators.reconcile import ORDERS_VS_PAYMENTS, key_columns, layout, prefixed, reconcile
-from twinledger.operators.summary import summarize
+from twinledger.operators.reconcile import ORDERS_VS_PAYMENTS, key_columns, layout, prefixed
 from twinledger.plans import feeds, layers
 from twinledger.sources import store
 
@@ -100,7 +99,9 @@ def current_orders(spark: SparkSession, source: str, root: str, checkpoint: str,
     """
     stream = file_stream(spark, source, "parquet", feeds.RAW_ORDERS_DDL, files_per_batch=files_per_batch)
     silver = layers.orders_with_lineage(stream)
-    current = versions.latest_orders(silver.where(versions.keyed()))
+    # A row of an earlier batch stays when a later one has the same landing.
+    keyed = silver.where(versions.keyed()).withColumn("arrived_first", -F.unix_micros(F.current_timestamp()))
+    current = versions.latest_orders(keyed, prefer=["arrived_first"])
     aside_log = f"{root}/set_aside"
     log = f"{root}/current"
     q_current = (
@@ -141,10 +142,6 @@ class ReconState:
     def emitted(self) -> str:
         return f"{self.root}/emitted"
 
-    @property
-    def summary(self) -> str:
-        return f"{self.root}/summary"
-
 
 def _side_streams(spark: SparkSession, orders_source: str, tx_source: str, files_per_batch: int = 1) -> DataFrame:
     """Both feeds as one stream of tagged rows: side, and each side's raw columns."""
@@ -161,70 +158,6 @@ def _side_streams(spark: SparkSession, orders_source: str, tx_source: str, files
     return tagged(o, "erp").unionByName(tagged(t, "gateway"))
 
 
-def _append_seen(spark: SparkSession, rows: DataFrame, path: str, batch_id: int) -> None:
-    # One folder per batch id: a replayed batch rewrites its own folder.
-    rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-
-
-def _read_seen(spark: SparkSession, path: str, upto: int, ddl: str) -> DataFrame:
-    if not store.exists(spark, path):
-        return spark.createDataFrame([], ddl)
-    return spark.read.option("basePath", path).parquet(path).where(F.col("batch") <= upto).drop("batch")
-
-
-def reconcile_streams(
-    spark: SparkSession,
-    orders_source: str,
-    tx_source: str,
-    root: str,
-    checkpoint: str,
-    keep_summary: bool = False,
-    files_per_batch: int = 1,
-) -> DataFrame:
-    """Reconcile two arriving feeds; returns emitted pairs plus released unpaired rows.
-
-    In each batch, new ERP rows pair with every gateway row seen so far and new
-    gateway rows with every earlier ERP row, so each pair is emitted exactly once,
-    in the batch where its later row arrives. Unpaired rows stay in the state
-    tables and are released when the stream has ended. With ``keep_summary`` the
-    batch also replaces the stored running summary of all rows arrived so far.
-    """
-    state = ReconState(root)
-    ledger = store.VersionedTable(spark, f"{root}/ledger")
-    run_ts = None
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        bid = str(batch_id)
-        if bid in ledger.applied():
-            return
-        batch = batch.persist()
-        o_raw = batch.where(F.col("side") == "erp").select(*feeds.ORDER_COLUMNS, "file_name", "landed_at")
-        t_raw = batch.where(F.col("side") == "gateway").select(*feeds.TRANSACTION_COLUMNS, "file_name", "landed_at")
-        new_o = layers.silver_orders(layers.bronze_orders(o_raw, run_ts))
-        new_t = layers.silver_transactions(layers.bronze_transactions(t_raw, run_ts))
-        old_o = _read_seen(spark, state.orders, batch_id - 1, _SILVER_ORDERS_DDL)
-        old_t = _read_seen(spark, state.transactions, batch_id - 1, _SILVER_TX_DDL)
-        pairs_spec = ORDERS_VS_PAYMENTS
-        # Inner pairs only: new x (old + new) on the gateway side, old ERP x new gateway.
-        fresh = _pairs(new_o, old_t.unionByName(new_t), pairs_spec).unionByName(_pairs(old_o, new_t, pairs_spec))
-        fresh.write.mode("overwrite").parquet(f"{state.emitted}/batch={batch_id}")
-        _append_seen(spark, new_o, state.orders, batch_id)
-        _append_seen(spark, new_t, state.transactions, batch_id)
-        if keep_summary:
-            all_o = _read_seen(spark, state.orders, batch_id, _SILVER_ORDERS_DDL)
-            all_t = _read_seen(spark, state.transactions, batch_id, _SILVER_TX_DDL)
-            emitted = spark.read.parquet(f"{state.emitted}").where(F.col("batch") <= batch_id).drop("batch")
-            current = emitted.unionByName(_unpaired(all_o, all_t))
-            summarize(current).write.mode("overwrite").parquet(f"{state.summary}/batch={batch_id}")
-        ledger.commit(spark.createDataFrame([], "x int"), [bid])
-        batch.unpersist()
-
-    stream = _side_streams(spark, orders_source, tx_source, files_per_batch)
-    q = stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    _run(q)
-    return released_result(spark, root)
-
-
 _SILVER_ORDERS_DDL = (
     "order_id string, order_date date, customer_id string, expected_amount decimal(10,2), currency string, "
     "payment_method string, order_status string, ingestion_date timestamp, source_file string"
@@ -235,31 +168,13 @@ _SILVER_TX_DDL = (
 )
 
 
-def _pairs(o: DataFrame, t: DataFrame, spec) -> DataFrame:
-    """Only the paired rows of a reconciliation (both keys present and equal)."""
-    return reconcile(o, t, spec).where(F.col("exists_in_erp") & F.col("exists_in_gateway"))
-
-
 def _unpaired(o: DataFrame, t: DataFrame) -> DataFrame:
     """Rows of either side that have no partner among all rows seen."""
-    lonely_o = o.join(t.select("order_id").distinct(), "order_id", "left_anti")
-    lonely_t = t.join(o.select("order_id").distinct(), "order_id", "left_anti")
-    empty_t = t.limit(0)
-    empty_o = o.limit(0)
-    return reconcile(lonely_o, empty_t).unionByName(reconcile(empty_o, lonely_t))
-
-
-def released_result(spark: SparkSession, root: str) -> DataFrame:
-    """After the stream ended: emitted pairs plus every row that never found a partner."""
-    state = ReconState(root)
-    o = _read_seen(spark, state.orders, 1 << 62, _SILVER_ORDERS_DDL)
-    t = _read_seen(spark, state.transactions, 1 << 62, _SILVER_TX_DDL)
-    emitted = (
-        spark.read.parquet(state.emitted).drop("batch")
-        if store.exists(spark, state.emitted)
-        else reconcile(o.limit(0), t.limit(0))
-    )
-    return emitted.unionByName(_unpaired(o, t))
+    lp, rp = prefixed(o, t)
+    lk, rk = key_columns(ORDERS_VS_PAYMENTS)
+    lonely_o = lp.join(rp.select(rk).distinct(), F.col(lk) == F.col(rk), "left_anti")
+    lonely_t = rp.join(lp.select(lk).distinct(), F.col(lk) == F.col(rk), "left_anti")
+    return layout(lonely_o.unionByName(lonely_t, allowMissingColumns=True), ORDERS_VS_PAYMENTS)
 
 
 def pair_streams(
@@ -276,12 +191,12 @@ def pair_streams(
     missing on the other side.
     """
     state = ReconState(root)
-    o = layers.silver_orders(
-        layers.bronze_orders(file_stream(spark, orders_source, "parquet", feeds.RAW_ORDERS_DDL, files_per_batch=files_per_batch), None)
-    )
-    t = layers.silver_transactions(
-        layers.bronze_transactions(file_stream(spark, tx_source, "parquet", feeds.RAW_TRANSACTIONS_DDL, files_per_batch=files_per_batch), None)
-    )
+    raw_o = file_stream(spark, orders_source, "parquet", feeds.RAW_ORDERS_DDL, files_per_batch=files_per_batch)
+    raw_t = file_stream(spark, tx_source, "parquet", feeds.RAW_TRANSACTIONS_DDL, files_per_batch=files_per_batch)
+    # Every row carries the time of the batch that brought it.
+    arrived = {"ingestion_date": F.current_timestamp()}
+    o = layers.silver_orders(layers.bronze_orders(raw_o, None).withColumns(arrived))
+    t = layers.silver_transactions(layers.bronze_transactions(raw_t, None).withColumns(arrived))
     lp, rp = prefixed(o, t)
     lk, rk = key_columns(ORDERS_VS_PAYMENTS)
     pairs = layout(lp.join(rp, F.col(lk) == F.col(rk), "inner"), ORDERS_VS_PAYMENTS)
@@ -304,14 +219,6 @@ def pair_streams(
     return spark.read.parquet(state.emitted).unionByName(_unpaired(seen_o, seen_t))
 
 
-def latest_summary(spark: SparkSession, root: str) -> DataFrame:
-    """The running summary stored by the last batch."""
-    state = ReconState(root)
-    s = spark.read.parquet(state.summary)
-    last = s.agg(F.max("batch").alias("b"))
-    return s.join(last, s.batch == last.b, "left_semi").drop("batch")
-
-
 # --- per-order first sightings ------------------------------------------------------------------
 
 
@@ -373,6 +280,9 @@ def dedup_transactions(
     return spark.read.parquet(target)
 
 
+DAILY_TOTALS_DDL = "window_date date, payments long, amount_total decimal(20,2)"
+
+
 def daily_payment_totals(
     spark: SparkSession, source: str, root: str, checkpoint: str, delay: str = "3 days", zone: str = DEFAULT_ZONE
 ) -> DataFrame:
@@ -381,44 +291,51 @@ def daily_payment_totals(
     The watermark of a batch is the greatest transaction time seen in earlier
     batches minus ``delay`` (none for the first batch), and a row is late when its
     own time is before it. Spark's built-in watermark judges lateness by the end
-    of the row's window instead, so the watermark is kept here: each batch stores
-    the greatest time it saw and its accepted per-day partial totals under its
-    own batch id (a replayed batch rewrites the same folders). A day counts as
-    emitted once the watermark has passed its end; the totals add up the partials.
+    of the row's window instead, so the watermark is kept here. Each batch reads what the
+    batch before it stored: the greatest time seen and the totals of days still open. Days
+    that end by the watermark are emitted, the others are carried on with the batch's own
+    rows. All is stored under the batch id, so a replayed batch rewrites the same folders.
+    The result holds the emitted days and, as the stream has ended, those still open.
     """
-    progress = f"{root}/progress"
-    partials = f"{root}/partials"
-    delay_seconds = _seconds(delay)
+    seen, still_open, emitted = f"{root}/seen", f"{root}/open", f"{root}/emitted"
+    delay_micros = _seconds(delay) * 1_000_000
 
     def step(batch: DataFrame, batch_id: int) -> None:
         silver = layers.silver_transactions(layers.bronze_transactions(batch, None)).persist()
-        seen = (
-            spark.read.option("basePath", progress).parquet(progress).where(F.col("batch") < batch_id)
-            if store.exists(spark, progress)
-            else None
-        )
+        time = F.unix_micros("transaction_date")
         accepted = silver.where((F.col("transaction_status") == "PAID") & F.col("transaction_date").isNotNull())
-        # One row per earlier batch holds the greatest time it saw; their maximum is one value.
-        latest = seen.agg(F.max("max_seen")).first()[0] if seen is not None else None
+        latest, carried = None, spark.createDataFrame([], DAILY_TOTALS_DDL)
+        if batch_id:
+            latest = spark.read.parquet(f"{seen}/batch={batch_id - 1}").first().latest  # its only row
+            carried = spark.read.parquet(f"{still_open}/batch={batch_id - 1}")
+        closed = F.lit(False)
         if latest is not None:
-            watermark = F.lit(latest) - F.expr(f"INTERVAL {delay_seconds} SECONDS")
-            accepted = accepted.where(F.col("transaction_date") >= watermark)
-        day = local_date("transaction_date", zone)
-        accepted.groupBy(day.alias("window_date")).agg(
-            F.count(F.lit(1)).alias("payments"), F.sum("paid_amount").cast("decimal(20,2)").alias("amount_total")
-        ).write.mode("overwrite").parquet(f"{partials}/batch={batch_id}")
-        silver.agg(F.max("transaction_date").alias("max_seen")).write.mode("overwrite").parquet(
-            f"{progress}/batch={batch_id}"
+            watermark = F.lit(latest - delay_micros)
+            accepted = accepted.where(time >= watermark)
+            closed = F.unix_micros(end_of_local_day("window_date", zone)) <= watermark
+        fresh = accepted.select(
+            local_date("transaction_date", zone).alias("window_date"),
+            F.lit(1).cast("long").alias("payments"),
+            F.col("paid_amount").cast("decimal(20,2)").alias("amount_total"),
+        )
+        totals = carried.where(~closed).unionByName(fresh).groupBy("window_date").agg(
+            F.sum("payments").alias("payments"), F.sum("amount_total").cast("decimal(20,2)").alias("amount_total")
+        )
+        carried.where(closed).write.mode("overwrite").parquet(f"{emitted}/batch={batch_id}")
+        totals.write.mode("overwrite").parquet(f"{still_open}/batch={batch_id}")
+        silver.agg(F.greatest(F.max(time), F.lit(latest).cast("long")).alias("latest")).write.mode("overwrite").parquet(
+            f"{seen}/batch={batch_id}"
         )
         silver.unpersist()
 
     stream = file_stream(spark, source, "parquet", feeds.RAW_TRANSACTIONS_DDL)
     q = stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     _run(q)
-    parts = spark.read.option("basePath", partials).parquet(partials)
-    return parts.groupBy("window_date").agg(
-        F.sum("payments").cast("long").alias("payments"), F.sum("amount_total").cast("decimal(20,2)").alias("amount_total")
-    )
+    if not store.exists(spark, seen):
+        return spark.createDataFrame([], DAILY_TOTALS_DDL)
+    last = spark.read.option("basePath", seen).parquet(seen).agg(F.max("batch")).first()[0]
+    days = spark.read.schema(DAILY_TOTALS_DDL).parquet(emitted).drop("batch")
+    return days.unionByName(spark.read.schema(DAILY_TOTALS_DDL).parquet(f"{still_open}/batch={last}"))
 
 
 def _seconds(interval: str) -> int:
