@@ -242,6 +242,14 @@ def test_repeated_passages_equal_a_scan_of_all_windows(spark):
     assert repeated_passages.drop_repeated_passages(docs).columns == docs.columns
 
 
+def test_a_passage_that_stands_twice_in_a_document_is_cut_twice(spark):
+    rng = random.Random(5)
+    line, left, right = ("".join(rng.choice("abcdefgh ") for _ in range(60)) for _ in range(3))
+    docs = _docs(spark, [f"{line} made up", f"{left}{line}{right}. {left}{line}{right}"])
+    row = repeated_passages.repeated_passage_report(docs).where("doc_id = 1").first()
+    assert (row.n_removed, row.n_spans) == (120, 2)
+
+
 def test_a_bounded_sort_carries_passages_over(spark, monkeypatch):
     line = "made up line that thousands of documents share, word for word"
     monkeypatch.setattr(repeated_passages, "SORT_BYTES", 300)

@@ -3,8 +3,10 @@
 A passage repeats if ``length`` bytes of it also start in a document with a smaller id.
 Sorting every suffix of a corpus in one place is out of reach, so the suffixes are first
 brought together by content. Each window of ``length`` bytes belongs to the smallest hashed
-``ANCHOR``-gram inside it, and equal windows have equal anchors. Only anchors that occur in
-several documents matter; the text around them is dealt out by anchor, and each task sorts
+``ANCHOR``-gram inside it, and equal windows have equal anchors. A run of neighbouring
+windows with one anchor is a piece. Hashes of the pieces are compared first: a piece that an
+earlier document holds too is repeated as a whole, without its text being moved. Only where
+an anchor stands in different pieces is their text dealt out by anchor, and each task sorts
 the suffixes of its share.
 """
 
@@ -15,7 +17,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import xxhash
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinledger.llm.columns import text_or_empty
@@ -23,6 +26,8 @@ from twinledger.llm.columns import text_or_empty
 ANCHOR = 16
 #: Bytes of text that a task sorts at a time.
 SORT_BYTES = 8_000_000
+#: Pieces that a task lists before it hands them on.
+LISTED = 200_000
 
 
 def _slide(x: np.ndarray, width: int, pick: Callable) -> np.ndarray:
@@ -50,16 +55,6 @@ def window_runs(raw: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.nda
     return least[last], np.append(0, breaks + 1), last
 
 
-def pieces_around(raw: bytes, length: int, wanted: np.ndarray) -> list[tuple[int, int, bytes]]:
-    """(anchor, start, bytes) for each run of windows that belong to one of the ``wanted`` anchors, given in order."""
-    anchor, first, last = window_runs(raw, length)
-    if not len(anchor):
-        return []
-    keep = wanted[np.minimum(np.searchsorted(wanted, anchor), len(wanted) - 1)] == anchor
-    runs = zip(anchor[keep].tolist(), first[keep].tolist(), last[keep].tolist(), strict=True)
-    return [(gram, a, raw[a : b + length]) for gram, a, b in runs]
-
-
 def _sort_directly(text: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes ``at`` sorted by their first ``length`` bytes, and each one's common prefix with the one before."""
     reach = np.arange(8)
@@ -141,30 +136,21 @@ def repeats_in(pieces: list[bytes], owners: np.ndarray, length: int) -> tuple[np
     return piece_of[found], found - begin[piece_of[found]]
 
 
-def repeats_by_anchor(anchor: np.ndarray, owner: np.ndarray, piece: pd.Series, length: int) -> tuple[np.ndarray, ...]:
-    """(row, start, stop) byte ranges that also occur under a smaller owner, for rows sorted by anchor and owner.
+def repeats_by_anchor(owner: np.ndarray, piece: pd.Series, length: int) -> tuple[pd.DataFrame, np.ndarray]:
+    """Byte ranges (row, start, stop) that also occur under a smaller owner, and which rows hold a piece first.
 
-    A piece that came before under a smaller owner is repeated as a whole. Suffixes are
-    sorted only for the first rows of anchors with several different pieces. The last
-    result tells which rows are such first rows.
+    Equal pieces have one owner here, so each is sorted once and its ranges hold for all its rows.
     """
     code, _ = pd.factorize(piece)
-    _, first_row = np.unique(code, return_index=True)
-    copied = owner > owner[first_row[code]]
+    _, rows = np.unique(code, return_index=True)
     is_first = np.zeros(len(code), bool)
-    is_first[first_row] = True
-    rows = np.flatnonzero(is_first)
-    same = anchor[rows[1:]] == anchor[rows[:-1]]
-    rows = rows[np.append(False, same) | np.append(same, False)]
-    whole = np.flatnonzero(copied)
-    size = piece.str.len().to_numpy()
-    found = [(whole, np.zeros(len(whole), np.int64), size[whole])]
-    if len(rows):
-        part, offset = repeats_in([piece.iat[r] for r in rows], owner[rows], length)
-        if len(part):
-            first, last = _runs(part, offset)
-            found.append((rows[part[first]], offset[first], offset[last] + length))
-    return *(np.concatenate(x) for x in zip(*found, strict=True)), is_first
+    is_first[rows] = True
+    part, offset = repeats_in([piece.iat[r] for r in rows], owner[rows], length)
+    if not len(part):
+        return pd.DataFrame({"row": part, "start": offset, "stop": offset}), is_first
+    first, last = _runs(part, offset)
+    ranges = pd.DataFrame({"code": part[first], "start": offset[first], "stop": offset[last] + length})
+    return ranges.merge(pd.DataFrame({"code": code, "row": np.arange(len(code))}), on="code"), is_first
 
 
 def _runs(piece: np.ndarray, offset: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -173,33 +159,88 @@ def _runs(piece: np.ndarray, offset: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.r_[0, breaks], np.r_[breaks, len(piece)] - 1
 
 
-def repeated_ranges(
-    docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """(id, text_hash, ranges): for each document with repeats, the byte ranges they cover, as [start, stop) in order."""
+def _key(id_col: str, text_col: str) -> tuple[Column, Column]:
+    """What tells documents apart: the id, a NULL one being the largest, and a hash of the text."""
+    return F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1)), F.xxhash64(text_or_empty(F.col(text_col)))
+
+
+def compared_pieces(docs: DataFrame, length: int, id_col: str, text_col: str) -> DataFrame:
+    """(owner, text_hash, whole, open): the pieces of each document that others share.
+
+    ``whole`` holds [start, stop) of pieces that an earlier document holds too, and ``open``
+    those whose anchor also stands in different pieces, so that only their text can tell.
+    """
 
-    @F.pandas_udf("array<bigint>")
-    def anchor_hashes(texts: pd.Series) -> pd.Series:
-        return pd.Series([np.unique(window_runs(t.encode(), length)[0]) for t in texts])
+    def list_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            listed, count = [], 0
+            for owner, text_hash, text in zip(batch["owner"], batch["text_hash"], batch["text"], strict=True):
+                raw = text.encode()
+                anchor, start, last = window_runs(raw, length)
+                stop = last + length
+                ends = zip(start.tolist(), stop.tolist(), strict=True)
+                piece = np.array([xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in ends], np.uint64).view(np.int64)
+                listed.append((np.full(len(anchor), owner), np.full(len(anchor), text_hash), anchor, piece, start, stop))
+                count += len(anchor)
+                if count >= LISTED:
+                    yield frame(listed)
+                    listed, count = [], 0
+            if listed:
+                yield frame(listed)
+
+    def frame(listed: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+        names = ["owner", "text_hash", "anchor", "piece", "start", "stop"]
+        return pd.DataFrame({n: np.concatenate(x) for n, x in zip(names, zip(*listed, strict=True), strict=True)})
+
+    owner, text_hash = _key(id_col, text_col)
+    rows = docs.where(F.octet_length(text_col) >= length).select(
+        owner.alias("owner"), text_hash.alias("text_hash"), F.col(text_col).alias("text")
+    )
+    listed = rows.mapInPandas(list_pieces, "owner long, text_hash long, anchor long, piece long, start int, stop int")
+    # One order serves both windows, so the pieces are shuffled and sorted once.
+    around = Window.partitionBy("anchor").orderBy("piece").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    shared = (
+        listed.withColumn("spread", F.min("owner").over(around) < F.max("owner").over(around))
+        .withColumn("differ", F.min("piece").over(around) < F.max("piece").over(around))
+        .where("spread")
+        .withColumn("copied", F.col("owner") > F.min("owner").over(Window.partitionBy("anchor", "piece")))
+        .where("copied or differ")
+    )
+    return shared.groupBy("owner", "text_hash").agg(
+        F.collect_list(F.when(F.col("copied"), F.struct("start", "stop"))).alias("whole"),
+        F.collect_list(F.when(~F.col("copied"), F.struct("anchor", "start", "stop"))).alias("open"),
+    )
 
-    @F.pandas_udf("array<struct<anchor:bigint,start:bigint,piece:binary>>")
-    def cut(texts: pd.Series, wanted: pd.Series) -> pd.Series:
-        return pd.Series([pieces_around(t.encode(), length, w) for t, w in zip(texts, wanted, strict=True)])
+
+def _with_ranges(docs: DataFrame, length: int, id_col: str, text_col: str) -> DataFrame:
+    """The documents with ``_start`` and ``_stop``: where their repeated byte ranges lie, in order; NULL if there are none."""
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for owner, text_hash, text, anchor, start, stop in batch.itertuples(index=False):
+                raw = text.encode()
+                piece = [raw[a:b] for a, b in zip(start.tolist(), stop.tolist(), strict=True)]
+                yield pd.DataFrame({"owner": owner, "text_hash": text_hash, "anchor": anchor, "start": start, "piece": piece})
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Sort a bounded share at a time; different pieces of an unfinished anchor carry over."""
         rows: list[pd.DataFrame] = []
 
-        def flush(final: bool) -> pd.DataFrame:
+        def flush() -> pd.DataFrame:
             part = pd.concat(rows, ignore_index=True)
+            found, is_first = repeats_by_anchor(part["owner"].to_numpy(), part["piece"], length)
             anchor = part["anchor"].to_numpy()
-            row, start, stop, is_first = repeats_by_anchor(anchor, part["id"].to_numpy(), part["piece"], length)
-            rows[:] = [] if final else [part[(anchor == anchor[-1]) & is_first].assign(old=True)]
-            fresh = ~part["old"].to_numpy()[row]
-            found, start, stop = part.iloc[row[fresh]], start[fresh], stop[fresh]
-            base = found["start"].to_numpy()
+            rows[:] = [part[(anchor == anchor[-1]) & is_first].assign(old=True)]
+            found = found[~part["old"].to_numpy()[found["row"]]]
+            at = part.iloc[found["row"]]
+            base = at["start"].to_numpy()
             return pd.DataFrame(
-                {"id": found["id"].to_numpy(), "text_hash": found["text_hash"].to_numpy(), "start": base + start, "stop": base + stop}
+                {
+                    "owner": at["owner"].to_numpy(),
+                    "text_hash": at["text_hash"].to_numpy(),
+                    "start": base + found["start"].to_numpy(),
+                    "stop": base + found["stop"].to_numpy(),
+                }
             )
 
         gathered = 0
@@ -207,46 +248,43 @@ def repeated_ranges(
             rows.append(batch.assign(old=False))
             gathered += int(batch["piece"].str.len().sum())
             if gathered >= SORT_BYTES:
-                yield flush(final=False)
+                yield flush()
                 gathered = 0
-        if rows:
-            yield flush(final=True)
-
-    # A NULL id counts as the largest one.
-    key = F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1))
-    text = text_or_empty(F.col(text_col))
-    rows = docs.select(key.alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text")).where(
-        F.octet_length("text") >= length
+        if gathered:
+            yield flush()
+
+    owner, text_hash = _key(id_col, text_col)
+    compared = compared_pieces(docs, length, id_col, text_col).checkpoint()
+    same = (owner == F.col("_owner")) & (text_hash == F.col("_hash"))
+    # Both joins deal out the documents alike, so that one shuffle of the texts can serve both.
+    unsure = compared.where(F.size("open") > 0).select(
+        F.col("owner").alias("_owner"), F.col("text_hash").alias("_hash"), F.col("open").alias("_open")
     )
-    same = Window.partitionBy("anchor")
-    shared = rows.select("id", "text_hash", F.explode(anchor_hashes("text")).alias("anchor"))
-    shared = shared.withColumn("spread", F.max("id").over(same) > F.min("id").over(same)).where("spread")
-    wanted = shared.groupBy("id", "text_hash").agg(F.array_sort(F.collect_set("anchor")).alias("wanted")).checkpoint()
-    pieces = rows.join(wanted, ["id", "text_hash"]).select("id", "text_hash", F.explode(cut("text", "wanted")).alias("p"))
-    dealt = pieces.select("id", "text_hash", "p.*").repartition("anchor").sortWithinPartitions("anchor", "id")
-    found = dealt.mapInPandas(search, "id long, text_hash long, start long, stop long")
-    ranges = found.groupBy("id", "text_hash").agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("ranges"))
-    return ranges.checkpoint()
-
-
-def _kept(raw: bytes, ranges: list | np.ndarray | None) -> tuple[bytes, int]:
-    """The bytes outside the ranges, and the number of maximal removed runs."""
-    out, done, runs = [], 0, 0
-    for span in ranges if ranges is not None else ():
-        start, stop = span["start"], span["stop"]
-        if start > done or not runs:
-            out.append(raw[done:start])
-            runs += 1
-        done = max(done, stop)
-    return b"".join([*out, raw[done:]]), runs
+    texts = docs.join(unsure, same).select(
+        "_owner", "_hash", F.col(text_col).alias("_text"), F.col("_open.anchor").alias("_anchor"), "_open.start", "_open.stop"
+    )
+    pieces = texts.mapInPandas(cut, "owner long, text_hash long, anchor long, start int, piece binary")
+    dealt = pieces.repartition("anchor").sortWithinPartitions("anchor", "owner")
+    found = dealt.mapInPandas(search, "owner long, text_hash long, start int, stop int")
+    found = found.groupBy("owner", "text_hash").agg(F.collect_list(F.struct("start", "stop")).alias("part"))
+    repeated = compared.join(found, ["owner", "text_hash"], "left").where((F.size("whole") > 0) | F.col("part").isNotNull())
+    ranges = repeated.select(
+        F.col("owner").alias("_owner"),
+        F.col("text_hash").alias("_hash"),
+        F.sort_array(F.concat("whole", F.coalesce("part", F.array().cast("array<struct<start:int,stop:int>>")))).alias("_ranges"),
+    )
+    joined = docs.join(ranges, same, "left")
+    return joined.select(*[docs[c] for c in docs.columns], F.col("_ranges.start").alias("_start"), F.col("_ranges.stop").alias("_stop"))
 
 
-def _with_ranges(docs: DataFrame, length: int, id_col: str, text_col: str) -> DataFrame:
-    found = repeated_ranges(docs, length, id_col, text_col)
-    found = found.select(F.col("id").alias("_id"), F.col("text_hash").alias("_found_hash"), F.col("ranges").alias("_ranges"))
-    keyed = docs.withColumn("_key", F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1)))
-    keyed = keyed.withColumn("_hash", F.xxhash64(text_or_empty(F.col(text_col))))
-    return keyed.join(found, (F.col("_key") == F.col("_id")) & (F.col("_hash") == F.col("_found_hash")), "left")
+def _kept(raw: bytes, start: np.ndarray | None, stop: np.ndarray | None) -> tuple[bytes, int]:
+    """The bytes outside the ranges, and the number of maximal removed runs."""
+    if start is None:
+        return raw, 0
+    reach = np.maximum.accumulate(stop)
+    apart = start[1:] > reach[:-1]
+    first, last = start[np.append(True, apart)].tolist(), reach[np.append(apart, True)].tolist()
+    return b"".join(raw[a:b] for a, b in zip([0, *last], [*first, len(raw)], strict=True)), len(first)
 
 
 def drop_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -256,12 +294,11 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc
     """
 
     @F.pandas_udf("string")
-    def rest(texts: pd.Series, ranges: pd.Series) -> pd.Series:
-        return pd.Series([_kept(t.encode(), r)[0].decode(errors="ignore") for t, r in zip(texts, ranges, strict=True)])
+    def rest(texts: pd.Series, start: pd.Series, stop: pd.Series) -> pd.Series:
+        return pd.Series([_kept(t.encode(), a, b)[0].decode(errors="ignore") for t, a, b in zip(texts, start, stop, strict=True)])
 
-    text = text_or_empty(F.col(text_col))
     joined = _with_ranges(docs, length, id_col, text_col)
-    cut = F.when(F.col("_ranges").isNull(), F.col(text_col)).otherwise(rest(text, "_ranges"))
+    cut = F.when(F.col("_start").isNull(), F.col(text_col)).otherwise(rest(text_or_empty(F.col(text_col)), "_start", "_stop"))
     return joined.select(*[cut.alias(c) if c == text_col else F.col(c) for c in docs.columns])
 
 
@@ -273,16 +310,16 @@ def repeated_passage_report(docs: DataFrame, length: int = 50) -> DataFrame:
     """
 
     @F.pandas_udf("n_removed long, n_spans long, kept_sha256 string")
-    def summary(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
+    def summary(texts: pd.Series, start: pd.Series, stop: pd.Series) -> pd.DataFrame:
         out = []
-        for text, spans in zip(texts, ranges, strict=True):
+        for text, a, b in zip(texts, start, stop, strict=True):
             raw = text.encode()
-            kept, runs = _kept(raw, spans)
+            kept, runs = _kept(raw, a, b)
             out.append((len(raw) - len(kept), runs, hashlib.sha256(kept).hexdigest()))
         return pd.DataFrame(out, columns=["n_removed", "n_spans", "kept_sha256"])
 
     text = text_or_empty(F.col("text"))
     joined = _with_ranges(docs.select("doc_id", "text"), length, "doc_id", "text")
-    return joined.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), summary(text, "_ranges").alias("s")).select(
+    return joined.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), summary(text, "_start", "_stop").alias("s")).select(
         "doc_id", "n_bytes", "s.*"
     )
