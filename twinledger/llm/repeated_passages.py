@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from twinledger.llm.columns import text_or_empty
 
 ANCHOR = 16
-#: Bytes of text that a task sorts at a time.
-SORT_BYTES = 8_000_000
+#: Bytes of text that a task sorts at a time, if not more carry over from before.
+SORT_BYTES = 1_000_000
 #: Pieces that a task lists before it hands them on.
 LISTED = 200_000
 
@@ -159,6 +159,23 @@ def _runs(piece: np.ndarray, offset: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.r_[0, breaks], np.r_[breaks, len(piece)] - 1
 
 
+def _gathered(parts: Iterator[dict[str, np.ndarray]]) -> Iterator[pd.DataFrame]:
+    """Frames of about ``LISTED`` rows from the columns of many small parts."""
+    held, count = [], 0
+
+    def frame() -> pd.DataFrame:
+        return pd.DataFrame({name: np.concatenate([part[name] for part in held]) for name in held[0]})
+
+    for part in parts:
+        held.append(part)
+        count += len(part["start"])
+        if count >= LISTED:
+            yield frame()
+            held, count = [], 0
+    if held:
+        yield frame()
+
+
 def _key(id_col: str, text_col: str) -> tuple[Column, Column]:
     """What tells documents apart: the id, a NULL one being the largest, and a hash of the text."""
     return F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1)), F.xxhash64(text_or_empty(F.col(text_col)))
@@ -172,25 +189,18 @@ def compared_pieces(docs: DataFrame, length: int, id_col: str, text_col: str) ->
     """
 
     def list_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            listed, count = [], 0
-            for owner, text_hash, text in zip(batch["owner"], batch["text_hash"], batch["text"], strict=True):
-                raw = text.encode()
-                anchor, start, last = window_runs(raw, length)
-                stop = last + length
-                ends = zip(start.tolist(), stop.tolist(), strict=True)
-                piece = np.array([xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in ends], np.uint64).view(np.int64)
-                listed.append((np.full(len(anchor), owner), np.full(len(anchor), text_hash), anchor, piece, start, stop))
-                count += len(anchor)
-                if count >= LISTED:
-                    yield frame(listed)
-                    listed, count = [], 0
-            if listed:
-                yield frame(listed)
-
-    def frame(listed: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
-        names = ["owner", "text_hash", "anchor", "piece", "start", "stop"]
-        return pd.DataFrame({n: np.concatenate(x) for n, x in zip(names, zip(*listed, strict=True), strict=True)})
+        def of_each() -> Iterator[dict[str, np.ndarray]]:
+            for batch in batches:
+                for owner, text_hash, text in batch.itertuples(index=False):
+                    raw = text.encode()
+                    anchor, start, last = window_runs(raw, length)
+                    stop = last + length
+                    ends = zip(start.tolist(), stop.tolist(), strict=True)
+                    piece = np.array([xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in ends], np.uint64).view(np.int64)
+                    same = {"owner": np.full(len(anchor), owner), "text_hash": np.full(len(anchor), text_hash)}
+                    yield same | {"anchor": anchor, "piece": piece, "start": start, "stop": stop}
+
+        return _gathered(of_each())
 
     owner, text_hash = _key(id_col, text_col)
     rows = docs.where(F.octet_length(text_col) >= length).select(
@@ -216,11 +226,16 @@ def _with_ranges(docs: DataFrame, length: int, id_col: str, text_col: str) -> Da
     """The documents with ``_start`` and ``_stop``: where their repeated byte ranges lie, in order; NULL if there are none."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for owner, text_hash, text, anchor, start, stop in batch.itertuples(index=False):
-                raw = text.encode()
-                piece = [raw[a:b] for a, b in zip(start.tolist(), stop.tolist(), strict=True)]
-                yield pd.DataFrame({"owner": owner, "text_hash": text_hash, "anchor": anchor, "start": start, "piece": piece})
+        def of_each() -> Iterator[dict[str, np.ndarray]]:
+            for batch in batches:
+                for owner, text_hash, text, anchor, start, stop in batch.itertuples(index=False):
+                    raw = text.encode()
+                    piece = np.empty(len(start), object)
+                    piece[:] = [raw[a:b] for a, b in zip(start.tolist(), stop.tolist(), strict=True)]
+                    same = {"owner": np.full(len(start), owner), "text_hash": np.full(len(start), text_hash)}
+                    yield same | {"anchor": anchor, "start": start, "piece": piece}
+
+        return _gathered(of_each())
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Sort a bounded share at a time; different pieces of an unfinished anchor carry over."""
@@ -243,13 +258,14 @@ def _with_ranges(docs: DataFrame, length: int, id_col: str, text_col: str) -> Da
                 }
             )
 
-        gathered = 0
+        gathered = carried = 0
         for batch in batches:
             rows.append(batch.assign(old=False))
             gathered += int(batch["piece"].str.len().sum())
-            if gathered >= SORT_BYTES:
+            # Waiting for as much text as carries over keeps the repeated sorting in proportion.
+            if gathered >= max(SORT_BYTES, carried):
                 yield flush()
-                gathered = 0
+                gathered, carried = 0, int(rows[0]["piece"].str.len().sum())
         if gathered:
             yield flush()
 
