@@ -49,3 +49,18 @@ def number_within(rows: DataFrame, groups: list[str], order: list[str], name: st
     return numbered.join(offsets, match).select(
         *[rows[c] for c in rows.columns], (F.col("_before") + F.col("_within")).alias(name)
     )
+
+
+def checkpoint_and_free(rows: DataFrame) -> DataFrame:
+    """Checkpoint ``rows`` and remove the shuffle files behind them at once.
+
+    Nothing reads those files after the checkpoint, but Spark keeps them until its
+    driver collects garbage, which can be long after the next steps have filled the disks.
+    """
+    conf, setting = rows.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(setting)
+    conf.set(setting, "true")
+    try:
+        return rows.select("*").checkpoint()
+    finally:
+        conf.set(setting, before)

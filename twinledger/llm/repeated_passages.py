@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinledger.llm.columns import text_or_empty
+from twinledger.llm.columns import checkpoint_and_free, text_or_empty
 
 ANCHOR = 16
 #: Bytes of text that a task sorts at a time, if not more carry over from before.
@@ -270,7 +270,7 @@ def _with_ranges(docs: DataFrame, length: int, id_col: str, text_col: str) -> Da
             yield flush()
 
     owner, text_hash = _key(id_col, text_col)
-    compared = compared_pieces(docs, length, id_col, text_col).checkpoint()
+    compared = checkpoint_and_free(compared_pieces(docs, length, id_col, text_col))
     same = (owner == F.col("_owner")) & (text_hash == F.col("_hash"))
     # Both joins deal out the documents alike, so that one shuffle of the texts can serve both.
     unsure = compared.where(F.size("open") > 0).select(
