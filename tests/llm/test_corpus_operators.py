@@ -165,6 +165,14 @@ def test_near_duplicates_keep_one_of_each_group(spark):
     assert simhash.drop_near_duplicates(docs.where("doc_id < 0")).count() == 0
 
 
+def test_different_texts_stay_when_ids_are_null_or_repeated(spark):
+    texts = ["the first of the made up texts", "quite another story is told here", "and a third one about something else"]
+    docs = _docs(spark, texts)
+    for shared_id in (None, 7):
+        kept = simhash.drop_near_duplicates(docs.withColumn("doc_id", F.lit(shared_id).cast("long")))
+        assert sorted(r.text for r in kept.collect()) == sorted(texts)
+
+
 def test_units_are_dealt_at_least_cost():
     assert simhash.deal_units([[0, 5, 9], [0, 1, 50], [0, 1, 2]], 3) == [0, 1, 2]
     parts = simhash.partition_bits(10, np.eye(64) * 5, 3)

@@ -165,9 +165,11 @@ def links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words_per_shingle: int = 3, max_distance: int = 2
 ) -> DataFrame:
-    """(id, text_hash, fingerprint, component_id) per row; equal component ids mean near copies.
+    """(id, text_hash, fingerprint, root, component_id) per row; equal roots mean near copies.
 
-    ``component_id`` is the smallest id that can be reached over links. A NULL text is empty;
+    ``root`` is a fingerprint of the component and tells it from all others. ``component_id``
+    is the smallest id that can be reached over links, which components share if ids repeat
+    or are NULL. A NULL text is empty;
     texts without words have fingerprint 0 and are linked like any other. Repeated rows
     return as often as they come. A component whose ids are all NULL has a NULL id.
     """
@@ -178,8 +180,8 @@ def near_duplicates(
     rooted = prints.join(connected_components(links(prints, max_distance)), F.col("fingerprint") == F.col("node"), "left")
     rooted = rooted.select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")).checkpoint()
     firsts = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(firsts, "root").select("fingerprint", "component_id").checkpoint()
-    return marked.join(named, "fingerprint").select("id", "text_hash", "fingerprint", "component_id")
+    named = rooted.join(firsts, "root").select("fingerprint", "root", "component_id").checkpoint()
+    return marked.join(named, "fingerprint").select("id", "text_hash", "fingerprint", "root", "component_id")
 
 
 def drop_near_duplicates(
@@ -190,7 +192,7 @@ def drop_near_duplicates(
     Where that id repeats, the text with the smallest hash stays.
     """
     found = near_duplicates(docs, id_col, text_col, words_per_shingle, max_distance)
-    kept = found.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "text_hash")).alias("m"))
+    kept = found.groupBy("root").agg(F.min(F.struct(F.col("id").isNull(), "id", "text_hash")).alias("m"))
     kept = kept.select(F.col("m.id").alias("_id"), F.col("m.text_hash").alias("_kept_hash"))
     keyed = docs.withColumn("_hash", F.xxhash64(text_or_empty(F.col(text_col))))
     match = (F.col("_hash") == F.col("_kept_hash")) & F.col(id_col).eqNullSafe(F.col("_id"))
