@@ -80,17 +80,28 @@ def test_shards_are_balanced_and_few_documents_move(spark):
 def test_mixing_stays_within_a_block_of_the_weights(spark):
     weights = {"a": 5.0, "b": 3.0, "c": 1.0, None: 1.0}
     docs = _docs(spark, [""] * 4_000, ("a", "b", "c", None))
-    rows = mixing.mix_sources(docs, weights, block_docs=2, cycle=100).collect()
+    rows = mixing.mix_sources(docs, weights, block_docs=2).collect()
     assert len({r.doc_id for r in rows}) == 4_000
     by_slot = {r.slot: r.source for r in rows}
     lasting = 900  # the heaviest source has 500 blocks, enough for about 1,000 slots
     taken = Counter()
     for slot in range(lasting):
         taken[by_slot[slot]] += 1
-        assert all(abs(taken[s] - (slot + 1) * q / 100) < 1 for s, q in mixing.quotas(weights, 100).items())
+        assert all(abs(taken[s] - (slot + 1) * w / 10) < 1 for s, w in weights.items())
     assert mixing.mix_sources(docs.where("doc_id < 0")).count() == 0
 
 
+def test_long_mixes_do_not_drift_from_the_weights():
+    for weights in ([5.0, 3.0, 1.0, 1.0], [0.5, *[0.5 / 19] * 19], [n**0.7 for n in (900, 70, 5, 1)]):
+        shares = np.array(weights) / sum(weights)
+        slots = mixing.pfair_slots(weights, [int(share * 50_000) + 2 for share in shares])
+        for share, taken in zip(shares, slots, strict=True):
+            at = np.asarray(taken)
+            at = at[at < 50_000]
+            count = np.arange(len(at))
+            assert np.all(np.abs(count - at * share) < 1 + 1e-4) and np.all(np.abs(count + 1 - (at + 1) * share) < 1 + 1e-4)
+
+
 def _words(text):
     lowered = "".join(c.lower() if c < "\x80" else c for c in text or "")
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)

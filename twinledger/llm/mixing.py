@@ -3,46 +3,52 @@
 Time is a row of slots, one block of documents each. A source of weight w gets its j-th
 block (from 0) released at slot floor(j / w) and due before slot ceil((j + 1) / w). Taking
 among the released blocks the one due first meets every deadline, so at any moment each
-source is less than one block away from its target share.
+source that still has documents is less than one block away from its target share.
 """
 
 from __future__ import annotations
 
 import heapq
+from array import array
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinledger.llm.columns import number_within
 
+#: Weights are whole multiples of this share of their sum, so that deadlines are exact whole numbers.
+UNIT = 2**-32
+#: Blocks of a source whose slots are kept in one row of the plan.
+CHUNK = 1_000
 
-def quotas(weights: dict, cycle: int) -> dict:
-    """Whole slots per cycle for each source, at least one, adding up to ``cycle``."""
-    total = sum(weights.values())
-    free = cycle - len(weights)
-    shares = {source: free * weight / total for source, weight in weights.items()}
-    out = {source: 1 + int(share) for source, share in shares.items()}
-    rest = sorted(shares, key=lambda s: (int(shares[s]) - shares[s], str(s)))
-    for source in rest[: cycle - sum(out.values())]:
-        out[source] += 1
-    return out
 
+def pfair_slots(weights: list[float], blocks: list[int]) -> list[array]:
+    """For each source the slots of its blocks, earliest deadline first among released blocks.
 
-def pfair_cycle(slots: dict) -> list[tuple]:
-    """One cycle as (source, block of the cycle, slot), earliest deadline first among released blocks."""
-    cycle = sum(slots.values())
-    waiting = sorted(
-        ((j * cycle // n, -(-(j + 1) * cycle // n), rank, source, j) for rank, (source, n) in enumerate(slots.items()) for j in range(n)),
-        key=lambda block: block[:3],
-        reverse=True,
-    )
-    released, plan = [], []
-    for slot in range(cycle):
-        while waiting and waiting[-1][0] <= slot:
-            heapq.heappush(released, waiting.pop()[1:])
-        _, _, source, j = heapq.heappop(released)
-        plan.append((source, j, slot))
-    return plan
+    Only blocks that exist are scheduled: the slots of a source that has run out stay empty
+    where no other source has a block released.
+    """
+    total = sum(weights)
+    units = [max(1, round(weight / total / UNIT)) for weight in weights]
+    whole = sum(units)
+    slots = [array("q") for _ in weights]
+    waiting = [(0, source) for source, count in enumerate(blocks) if count]
+    released: list[tuple[int, int]] = []
+    slot = 0
+    while waiting or released:
+        if not released:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            source = heapq.heappop(waiting)[1]
+            heapq.heappush(released, (-(-(len(slots[source]) + 1) * whole // units[source]), source))
+        source = heapq.heappop(released)[1]
+        slots[source].append(slot)
+        slot += 1
+        if len(slots[source]) < blocks[source]:
+            heapq.heappush(waiting, (len(slots[source]) * whole // units[source], source))
+    return slots
 
 
 def mix_sources(
@@ -52,35 +58,34 @@ def mix_sources(
     id_col: str = "doc_id",
     block_docs: int = 16,
     smoothing: float = 0.7,
-    cycle: int = 1_000,
 ) -> DataFrame:
     """Add ``block``, ``slot`` and ``place``: reading by (slot, place) interleaves the sources by weight.
 
     ``weights`` maps sources to target weights; sources it leaves out, and all of them if it
     is None, weigh as their row count to the power ``smoothing``, which lifts small sources.
-    Weights are rounded to whole slots of a cycle of ``cycle`` slots, or ten per source if
-    that is more. Every document appears once: when a source has run out, its later slots
-    stay empty. NULL is a source like any other. The driver sees one row per source and the
-    plan of one cycle, which is also what is broadcast.
+    Every document appears once: when a source has run out, its later slots stay empty or go
+    to blocks of other sources that are due. NULL is a source like any other. The driver sees
+    one row per source and plans one slot, 8 bytes, per block; that plan is also what is
+    broadcast.
     """
     sizes = {row[0]: row[1] for row in docs.groupBy(source_col).agg(F.count("*")).collect()}
-    wanted = {s: (weights or {}).get(s, n**smoothing) for s, n in sorted(sizes.items(), key=lambda x: (x[0] is None, x[0]))}
-    per_cycle = quotas(wanted, max(cycle, 10 * len(wanted))) if wanted else {}
-    length = sum(per_cycle.values())
+    sources = sorted(sizes, key=lambda s: (s is None, s))
+    wanted = [(weights or {}).get(s, sizes[s] ** smoothing) for s in sources]
+    slots = pfair_slots(wanted, [-(-sizes[s] // block_docs) for s in sources])
+    chunks = [(s, at // CHUNK, np.asarray(of[at : at + CHUNK])) for s, of in zip(sources, slots, strict=True) for at in range(0, len(of), CHUNK)]
+    columns = {
+        "_source": pa.array([source for source, _, _ in chunks]),
+        "_chunk": pa.array([chunk for _, chunk, _ in chunks], pa.int64()),
+        "_slots": pa.array([part for _, _, part in chunks], pa.list_(pa.int64())),
+    }
     kind = docs.schema[source_col].dataType.simpleString()
-    plan = docs.sparkSession.createDataFrame(
-        [(source, per_cycle[source], j, slot) for source, j, slot in pfair_cycle(per_cycle)],
-        f"_source {kind}, _per_cycle long, _j long, _slot long",
-    )
-    quota = F.broadcast(plan.select(F.col("_source").alias("_s"), F.col("_per_cycle").alias("_n")).distinct())
-    numbered = number_within(docs, [source_col], [id_col], "_row")
-    numbered = numbered.join(quota, F.col(source_col).eqNullSafe(F.col("_s")))
-    numbered = numbered.withColumn("block", F.floor(F.col("_row") / block_docs))
-    turn = F.col(source_col).eqNullSafe(F.col("_source")) & (F.col("block") % F.col("_n") == F.col("_j"))
+    plan = docs.sparkSession.createDataFrame(pa.table(columns), f"_source {kind}, _chunk long, _slots array<long>")
+    numbered = number_within(docs, [source_col], [id_col], "_row").withColumn("block", F.floor(F.col("_row") / block_docs))
+    turn = F.col(source_col).eqNullSafe(F.col("_source")) & (F.floor(F.col("block") / CHUNK) == F.col("_chunk"))
     return numbered.join(F.broadcast(plan), turn).select(
         *[numbered[c] for c in docs.columns],
         "block",
-        (F.floor(F.col("block") / F.col("_n")) * length + F.col("_slot")).alias("slot"),
+        F.get("_slots", (F.col("block") % CHUNK).cast("int")).alias("slot"),
         (F.col("_row") % block_docs).alias("place"),
     )
 
