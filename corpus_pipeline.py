@@ -10,10 +10,14 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from twinledger.llm import decontamination, mixing, quality, sharding, simhash
 from twinledger.settings import shared_dir
 
+#: Documents of one source that stand together in the mixed order.
+BLOCK_DOCS = 16
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
@@ -31,13 +35,16 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Put the documents in the order in which sources alternate by weight."""
-    return mixing.mix_sources(docs).orderBy("slot", "place").select(*docs.columns)
+    """Add ``position``, each document's place in the order in which sources alternate by weight."""
+    position = F.col("slot") * BLOCK_DOCS + F.col("place")
+    return mixing.mix_sources(docs, block_docs=BLOCK_DOCS).select(*docs.columns, position.alias("position"))
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Deal the documents to shards and number them there."""
-    return sharding.assign_shards(docs)
+    """Deal the documents to shards and number them there in the mixed order."""
+    # Positions are distinct, so the texts are moved once, after the numbering.
+    placed = sharding.assign_shards(docs.select("doc_id", "position"), position_col="position")
+    return docs.join(placed.select("position", "shard", "slot"), "position").drop("position")
 
 
 STAGES = [

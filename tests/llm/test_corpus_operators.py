@@ -15,6 +15,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from twinledger.llm import (
     credentials,
     decontamination,
@@ -102,6 +103,21 @@ def test_long_mixes_do_not_drift_from_the_weights():
             assert np.all(np.abs(count - at * share) < 1 + 1e-4) and np.all(np.abs(count + 1 - (at + 1) * share) < 1 + 1e-4)
 
 
+def test_shards_are_read_in_the_mixed_order(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "POSITIONS_PER_CELL", 100)
+    docs = _docs(spark, [""] * 1_500, ("a", "a", "a", "b", None))
+    mixed = sorted(mixing.mix_sources(docs).collect(), key=lambda r: (r.slot, r.place))
+    rank = {r.doc_id: k for k, r in enumerate(mixed)}
+    placed = corpus_pipeline.assign_shards(spark, corpus_pipeline.mix_sources(spark, docs, ""), "")
+    shards = defaultdict(list)
+    for r in placed.collect():
+        shards[r.shard].append((r.slot, rank[r.doc_id]))
+    assert sum(map(len, shards.values())) == 1_500 and set(placed.columns) == {*docs.columns, "shard", "slot"}
+    for rows in shards.values():
+        slots, ranks = zip(*sorted(rows), strict=True)
+        assert list(slots) == list(range(len(rows))) and list(ranks) == sorted(ranks)
+
+
 def _words(text):
     lowered = "".join(c.lower() if c < "\x80" else c for c in text or "")
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)

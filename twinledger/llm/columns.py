@@ -21,16 +21,20 @@ def ascii_lower(text: Column) -> Column:
     return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, upper, upper.lower()))
 
 
-def number_within(rows: DataFrame, groups: list[str], order: list[str], name: str, rows_per_task: int = 500_000) -> DataFrame:
+def number_within(
+    rows: DataFrame, groups: list[str], order: list[str], name: str, rows_per_task: int = 500_000, cell: Column | None = None
+) -> DataFrame:
     """Number the rows of each group from 0 without gathering a group in one task.
 
     Rows are dealt to hash cells of about ``rows_per_task`` rows. Each cell numbers
     its own rows, and the cell's count of earlier rows, summed from one row per group
     and cell, is added. ``order`` must tell rows apart for a repeatable numbering;
-    equal rows get neighbouring numbers in either order.
+    equal rows get neighbouring numbers in either order. The numbers follow ``order`` inside
+    a cell only, unless ``cell`` gives cells that grow with it.
     """
-    cells = rows.count() // rows_per_task + 8
-    dealt = rows.withColumn("_cell", F.pmod(F.xxhash64(*order), F.lit(cells)))
+    if cell is None:
+        cell = F.pmod(F.xxhash64(*order), F.lit(rows.count() // rows_per_task + 8))
+    dealt = rows.withColumn("_cell", cell)
     before = Window.partitionBy(*groups).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         dealt.groupBy(*groups, "_cell")

@@ -15,7 +15,10 @@ from bisect import bisect_left
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinledger.llm.columns import text_or_empty
+from twinledger.llm.columns import number_within, text_or_empty
+
+#: Positions of a given order that are numbered together.
+POSITIONS_PER_CELL = 1_000_000
 
 
 def virtual_nodes(shards: int, nodes_per_shard: int, cells: int) -> list[tuple[int, int]]:
@@ -71,6 +74,7 @@ def assign_shards(
     slack: float = 0.0,
     nodes_per_shard: int = 64,
     cells: int = 65_536,
+    position_col: str | None = None,
 ) -> DataFrame:
     """Add ``shard`` and ``slot``, a row's place in its shard, counted from 0 without gaps.
 
@@ -78,6 +82,9 @@ def assign_shards(
     no slack the counts differ by one at most. The driver sees one count per hash cell, at
     most ``cells`` of them, and the same bound holds for the broadcast plan. Rows with a
     NULL or repeated id are placed like any others. An empty table stays empty.
+
+    Slots follow the hash of the id or, if ``position_col`` names a column of whole numbers,
+    those numbers, so that each shard is read in the order they give.
     """
     hashed = docs.withColumn("_cell", F.pmod(F.xxhash64(id_col), F.lit(cells)).cast("int"))
     counts = {row["_cell"]: row["n"] for row in hashed.groupBy("_cell").agg(F.count("*").alias("n")).collect()}
@@ -89,11 +96,15 @@ def assign_shards(
     in_cell = Window.partitionBy("_cell").orderBy(F.xxhash64(F.lit("slot"), id_col), id_col)
     ranked = hashed.withColumn("_rank", F.row_number().over(in_cell) - 1)
     here = (F.col("_cell") == F.col("_ring_cell")) & (F.col("_rank") >= F.col("_start")) & (F.col("_rank") < F.col("_stop"))
-    return ranked.join(F.broadcast(plan), here).select(
+    placed = ranked.join(F.broadcast(plan), here).select(
         *[hashed[c] for c in docs.columns],
         F.col("_shard").alias("shard"),
         (F.col("_slot") + F.col("_rank") - F.col("_start")).alias("slot"),
     )
+    if position_col is None:
+        return placed
+    cell = F.floor(F.col(position_col) / POSITIONS_PER_CELL)
+    return number_within(placed.drop("slot"), ["shard"], [position_col], "slot", cell=cell)
 
 
 def shard_layout(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
