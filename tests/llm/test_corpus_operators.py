@@ -303,3 +303,11 @@ def test_main_text_leaves_out_everything_around_the_article(spark):
     rows = [(1, "u", None, "t"), (2, "u", "", "t"), (3, "u", "just words", "t"), (4, None, "<p", "t")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
     assert {r.page_id: r.text for r in html_text.page_texts(pages).collect()} | {4: ""} == {1: "", 2: "", 3: "just words", 4: ""}
+
+
+def test_names_alone_do_not_cut_text_out_of_pages():
+    long = "This made up sentence stands for a paragraph of an article. " * 4
+    page = f"<body><article><p>{long}</p><section id='related-work'><h2>Related work</h2><p>{long}</p></section></article>"
+    assert html_text.main_text(page) == f"{long.strip()}\n\nRelated work\n\n{long.strip()}"
+    page = f"<body><div class='layout has-sidebar'><article><p>{long}</p></article><div class=sidebar><a>A</a> <a>B</a></div></div>"
+    assert html_text.main_text(page) == long.strip()

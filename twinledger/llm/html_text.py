@@ -3,8 +3,8 @@
 The parser cuts a page into blocks, each with its text, the number of tags in it and the
 containers it lies in. Articles have long runs of text with few tags, menus and link lists
 the opposite: the blocks' ratios are smoothed along the page with a Gaussian kernel, and
-those above a threshold form the content clusters. The smallest container that holds
-nearly all of the clustered text is the article, and its short blocks belong to it too.
+those above a threshold form the content clusters. All of them are kept, with the short
+blocks beside them and those in the smallest container that holds nearly all clustered text.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ DROPPED = frozenset(
 CONTAINERS = frozenset("html body main article section div header ul ol dl table figure details".split()) | DROPPED
 #: Elements that begin and end a block of text.
 BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr caption figcaption blockquote pre hr address summary".split())
-#: Words in a class, id or role that mark a container as something beside the article.
+#: Words in a class, id or role that hint at something beside the article. A container with one goes only if its ratio is low too.
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement sponsor sponsored promo banner cookie cookies consent notice popup modal newsletter subscribe "
     "sidebar menu nav navbar navigation breadcrumb breadcrumbs footer comment comments disqus related share social login search".split()
@@ -42,6 +42,7 @@ class PageBlocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, int, tuple[int, ...]]] = []
         self.articles: set[int] = set()
+        self.hinted: set[int] = set()
         self._open: list[tuple[str, int, bool]] = []
         self._dropped = 0
         self._count = 0
@@ -63,10 +64,10 @@ class PageBlocks(HTMLParser):
         self._dropped -= sum(dropped for _, _, dropped in self._open[at:])
         del self._open[at:]
 
-    def _is_aside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        inside_article = any(number in self.articles for _, number, _ in self._open)
-        if tag in DROPPED or (tag == "header" and not inside_article):
-            return True
+    def _is_dropped(self, tag: str) -> bool:
+        return tag in DROPPED or (tag == "header" and all(number not in self.articles for _, number, _ in self._open))
+
+    def _is_hinted(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in ("html", "body", "main", "article"):
             return False
         named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
@@ -88,9 +89,13 @@ class PageBlocks(HTMLParser):
                 self._close_from(first)
         if tag in CONTAINERS:
             self._count += 1
-            dropped = self._is_aside(tag, attrs)
+            dropped = self._is_dropped(tag)
+            if self._is_hinted(tag, attrs):
+                self.hinted.add(self._count)
             if tag in ("article", "main"):
                 self.articles.add(self._count)
+                # What holds an article is no menu, whatever it is called.
+                self.hinted.difference_update(number for _, number, _ in self._open)
             self._open.append((tag, self._count, dropped))
             self._dropped += dropped
 
@@ -116,6 +121,30 @@ class PageBlocks(HTMLParser):
         self._end_block()
 
 
+def smoothed(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
+    """The blocks' ratios after a Gaussian kernel has run along the page."""
+    reach = np.arange(-int(3 * sigma) - 1, int(3 * sigma) + 2)
+    kernel = np.exp(-(reach**2) / (2 * sigma**2))
+    padded = np.pad(ratios, len(reach) // 2, mode="edge")
+    return np.convolve(padded, kernel / kernel.sum(), mode="valid")
+
+
+def _without_asides(parser: PageBlocks, strength: float) -> list[tuple[str, int, int, tuple[int, ...]]]:
+    """The blocks outside hinted containers whose smoothed ratio is below ``strength`` times that of the page's average character."""
+    blocks = parser.blocks
+    if not blocks or not parser.hinted:
+        return blocks
+    sizes = np.array([len(text) for text, _, _, _ in blocks], float)
+    smooth = smoothed(sizes / np.array([tags for _, tags, _, _ in blocks]))
+    inside: dict[int, list[int]] = {}
+    for at, (_, _, _, path) in enumerate(blocks):
+        for container in parser.hinted.intersection(path):
+            inside.setdefault(container, []).append(at)
+    least = strength * np.average(smooth, weights=sizes)
+    asides = {container for container, places in inside.items() if np.average(smooth[places], weights=sizes[places]) < least}
+    return [block for block in blocks if asides.isdisjoint(block[3])]
+
+
 def content_blocks(ratios: np.ndarray, sigma: float = 1.0, strength: float = 0.5) -> np.ndarray:
     """Which blocks' smoothed ratios reach ``strength`` times the page's mean."""
     reach = np.arange(-int(3 * sigma) - 1, int(3 * sigma) + 2)
@@ -135,7 +164,7 @@ def main_text(html: str, share: float = 0.8) -> str:
     parser = PageBlocks()
     parser.feed(html)
     parser.close()
-    blocks = parser.blocks
+    blocks = _without_asides(parser, 0.5)
     if not blocks:
         return ""
     sizes = np.array([len(text) for text, _, _, _ in blocks], float)
