@@ -311,3 +311,13 @@ def test_names_alone_do_not_cut_text_out_of_pages():
     assert html_text.main_text(page) == f"{long.strip()}\n\nRelated work\n\n{long.strip()}"
     page = f"<body><div class='layout has-sidebar'><article><p>{long}</p></article><div class=sidebar><a>A</a> <a>B</a></div></div>"
     assert html_text.main_text(page) == long.strip()
+
+
+def test_all_parts_of_an_article_are_kept():
+    long = "This made up sentence stands for a paragraph of an article. " * 3
+    for tag in ("div", "article"):
+        page = f"<body><{tag}>{f'<p>{long}</p>' * 6}</{tag}><{tag}><h2>Part two</h2><p>{long}</p></{tag}>"
+        assert html_text.main_text(page) == "\n\n".join([long.strip()] * 6 + ["Part two", long.strip()])
+    head = "<header><h1>Title</h1></header>"
+    page = f"<body><article>{head}<p>{long}</p></article><article>{head}<p>{long}</p></article>"
+    assert html_text.main_text(page) == "\n\n".join(["Title", long.strip()] * 2)

@@ -145,42 +145,44 @@ def _without_asides(parser: PageBlocks, strength: float) -> list[tuple[str, int,
     return [block for block in blocks if asides.isdisjoint(block[3])]
 
 
-def content_blocks(ratios: np.ndarray, sigma: float = 1.0, strength: float = 0.5) -> np.ndarray:
-    """Which blocks' smoothed ratios reach ``strength`` times the page's mean."""
-    reach = np.arange(-int(3 * sigma) - 1, int(3 * sigma) + 2)
-    kernel = np.exp(-(reach**2) / (2 * sigma**2))
-    padded = np.pad(ratios, len(reach) // 2, mode="edge")
-    smooth = np.convolve(padded, kernel / kernel.sum(), mode="valid")
-    return smooth >= strength * smooth.mean()
-
-
-def main_text(html: str, share: float = 0.8) -> str:
+def main_text(html: str, share: float = 0.8, strength: float = 0.5) -> str:
     """The article's blocks in page order, joined by an empty line; empty if the page has none.
 
-    White space inside a block becomes one space. A page without an ``article`` or ``main``
-    element is narrowed to the container with ``share`` of the clustered text, leaving out
-    blocks that are all links.
+    White space inside a block becomes one space. Blocks whose own and smoothed ratios reach
+    ``strength`` times the page's mean are content. They all stay, and so do other blocks of
+    the containers they stand in and of the innermost one with ``share`` of their text. If
+    ``article`` or ``main`` elements have content, only those count, and each innermost one
+    stays whole; on other pages blocks that are all links are left out.
     """
     parser = PageBlocks()
     parser.feed(html)
     parser.close()
-    blocks = _without_asides(parser, 0.5)
+    blocks = _without_asides(parser, strength)
     if not blocks:
         return ""
     sizes = np.array([len(text) for text, _, _, _ in blocks], float)
-    is_content = content_blocks(sizes / np.array([tags for _, tags, _, _ in blocks]))
+    ratios = sizes / np.array([tags for _, tags, _, _ in blocks])
+    smooth = smoothed(ratios)
+    is_content = np.minimum(smooth, ratios) >= strength * smooth.mean()
+    content = [(size, path) for (_, _, _, path), size, chosen in zip(blocks, sizes, is_content, strict=True) if chosen]
+    in_articles = [(size, path) for size, path in content if not parser.articles.isdisjoint(path)]
+    if in_articles:
+        blocks = [block for block in blocks if not parser.articles.isdisjoint(block[3])]
+        content = in_articles
+    else:
+        blocks = [block for block in blocks if block[2] < 0.9 * len(block[0])]
     held: Counter[int] = Counter()
-    for (_, _, _, path), size in zip(blocks, sizes * is_content, strict=True):
+    for size, path in content:
         for container in path:
             held[container] += size
-    total = float((sizes * is_content).sum())
-    marked = [c for c in parser.articles if held[c] >= share * sum(held[a] for a in parser.articles if a in held) and held[c]]
-    if parser.articles and any(held[c] for c in parser.articles):
-        chosen = {max(marked)} if marked else {c for c in parser.articles if held[c]}
-        return "\n\n".join(text for text, _, _, path in blocks if not chosen.isdisjoint(path))
-    inner = max((c for c in held if held[c] >= share * total), default=None)
-    kept = [text for text, _, linked, path in blocks if (inner is None or inner in path) and linked < 0.9 * len(text)]
-    return "\n\n".join(kept)
+    total = sum(size for size, _ in content)
+    inner = max((c for c in held if held[c] >= share * total and (not in_articles or c in parser.articles)), default=None)
+    homes = {path[-1:] for _, path in content}
+    whole = {inner}
+    if in_articles:
+        nested = [sorted(parser.articles.intersection(path)) for _, path in content]
+        whole |= {articles[-1] for articles in nested} - {outer for articles in nested for outer in articles[:-1]}
+    return "\n\n".join(text for text, _, _, path in blocks if not whole.isdisjoint(path) or path[-1:] in homes)
 
 
 def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
