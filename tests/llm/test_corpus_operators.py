@@ -255,7 +255,9 @@ def test_votes_decide_on_further_spans(spark):
     assert pii.pii_report(_docs(spark, ["x"]).where("doc_id < 0")).count() == 0
 
 
-def test_repeated_passages_equal_a_scan_of_all_windows(spark):
+@pytest.mark.parametrize("crowded", [repeated_passages.CROWDED, 3])
+def test_repeated_passages_equal_a_scan_of_all_windows(spark, monkeypatch, crowded):
+    monkeypatch.setattr(repeated_passages, "CROWDED", crowded)
     rng = random.Random(1)
     parts = ["".join(rng.choice("abé \n-") for _ in range(rng.randint(10, 90))) for _ in range(30)]
     parts += ["-" * 120, " " * 70, "z" * 60 + "a", "ab" * 60]
@@ -292,6 +294,20 @@ def test_a_bounded_sort_carries_passages_over(spark, monkeypatch):
     assert repeated_passages.repeated_passage_report(docs).where("n_removed >= 60").count() == 59
 
 
+def test_a_line_in_ever_new_surroundings_is_dealt_to_many_tasks(spark, monkeypatch):
+    rng = random.Random(8)
+    line = "made up line that thousands of documents share, word for word"
+    around = [["".join(rng.choice("abcdefgh ") for _ in range(60)) for _ in range(2)] for _ in range(60)]
+    docs = _docs(spark, [f"{left}{line}{right}" for left, right in around])
+    monkeypatch.setattr(repeated_passages, "CROWDED", 10)
+    monkeypatch.setattr(repeated_passages, "SORT_BYTES", 300)
+    compared = repeated_passages.compared_pieces(docs, 50, "doc_id", "text")
+    pieces = repeated_passages.open_pieces(docs, compared, 50, "doc_id", "text")
+    assert pieces.groupBy("anchor").agg(F.countDistinct("piece").alias("n")).agg(F.max("n")).first()[0] <= 10
+    rows = repeated_passages.repeated_passage_report(docs).collect()
+    assert sorted((r.n_removed >= len(line), r.n_spans) for r in rows) == [(False, 0)] + [(True, 1)] * 59
+
+
 def test_main_text_leaves_out_everything_around_the_article(spark):
     page = """<html><head><title>T</title><script>var a="</p>";</script></head><body><header>Site</header><nav><a>Home</a></nav>
       <div class="cookie-notice">We use cookies</div><article><h1>Head &amp; line</h1><p>First <b>bold</b> part<br>goes on

@@ -26,6 +26,8 @@ from twinledger.llm.columns import checkpoint_and_free, text_or_empty
 ANCHOR = 16
 #: Bytes of text that a task sorts at a time, if not more carry over from before.
 SORT_BYTES = 1_000_000
+#: Pieces of one anchor, beyond which they are dealt out window by window.
+CROWDED = 20_000
 #: Pieces that a task lists before it hands them on.
 LISTED = 200_000
 
@@ -139,18 +141,22 @@ def repeats_in(pieces: list[bytes], owners: np.ndarray, length: int) -> tuple[np
 def repeats_by_anchor(owner: np.ndarray, piece: pd.Series, length: int) -> tuple[pd.DataFrame, np.ndarray]:
     """Byte ranges (row, start, stop) that also occur under a smaller owner, and which rows hold a piece first.
 
-    Equal pieces have one owner here, so each is sorted once and its ranges hold for all its rows.
+    Owners come in order, so a piece's first row has its smallest owner. The piece is sorted
+    once for that row, its ranges hold for all its rows, and rows of later owners repeat it whole.
     """
     code, _ = pd.factorize(piece)
     _, rows = np.unique(code, return_index=True)
     is_first = np.zeros(len(code), bool)
     is_first[rows] = True
     part, offset = repeats_in([piece.iat[r] for r in rows], owner[rows], length)
+    later = np.flatnonzero(owner > owner[rows][code])
+    whole = pd.DataFrame({"row": later, "start": np.zeros(len(later), np.int64), "stop": piece.iloc[later].str.len().to_numpy(np.int64)})
     if not len(part):
-        return pd.DataFrame({"row": part, "start": offset, "stop": offset}), is_first
+        return whole, is_first
     first, last = _runs(part, offset)
     ranges = pd.DataFrame({"code": part[first], "start": offset[first], "stop": offset[last] + length})
-    return ranges.merge(pd.DataFrame({"code": code, "row": np.arange(len(code))}), on="code"), is_first
+    ranges = ranges.merge(pd.DataFrame({"code": code, "row": np.arange(len(code))}), on="code")
+    return pd.concat([whole, ranges[["row", "start", "stop"]]], ignore_index=True), is_first
 
 
 def _runs(piece: np.ndarray, offset: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -212,24 +218,39 @@ def compared_pieces(docs: DataFrame, length: int, id_col: str, text_col: str) ->
     shared = (
         listed.withColumn("spread", F.min("owner").over(around) < F.max("owner").over(around))
         .withColumn("differ", F.min("piece").over(around) < F.max("piece").over(around))
+        .withColumn("crowded", F.count("*").over(around) > CROWDED)
         .where("spread")
         .withColumn("copied", F.col("owner") > F.min("owner").over(Window.partitionBy("anchor", "piece")))
         .where("copied or differ")
     )
     return shared.groupBy("owner", "text_hash").agg(
         F.collect_list(F.when(F.col("copied"), F.struct("start", "stop"))).alias("whole"),
-        F.collect_list(F.when(~F.col("copied"), F.struct("anchor", "start", "stop"))).alias("open"),
+        F.collect_list(F.when(~F.col("copied"), F.struct("anchor", "start", "stop", "crowded"))).alias("open"),
     )
 
 
-def _with_ranges(docs: DataFrame, length: int, id_col: str, text_col: str) -> DataFrame:
-    """The documents with ``_start`` and ``_stop``: where their repeated byte ranges lie, in order; NULL if there are none."""
+def single_windows(raw: bytes, start: np.ndarray, stop: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each window of the pieces begins, and a hash of the window."""
+    at = np.concatenate([np.arange(a, b - length + 1) for a, b in zip(start.tolist(), stop.tolist(), strict=True)])
+    return at, np.array([xxhash.xxh3_64_intdigest(raw[a : a + length]) for a in at.tolist()], np.uint64).view(np.int64)
+
+
+def open_pieces(docs: DataFrame, compared: DataFrame, length: int, id_col: str, text_col: str) -> DataFrame:
+    """(owner, text_hash, anchor, start, piece): the text of the open pieces.
+
+    Pieces of a crowded anchor are cut into single windows with the window's hash for an
+    anchor, so that no anchor has more different pieces than one task can hold.
+    """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def of_each() -> Iterator[dict[str, np.ndarray]]:
             for batch in batches:
-                for owner, text_hash, text, anchor, start, stop in batch.itertuples(index=False):
+                for owner, text_hash, text, anchor, start, stop, crowded in batch.itertuples(index=False):
                     raw = text.encode()
+                    if crowded.any():
+                        at, window = single_windows(raw, start[crowded], stop[crowded], length)
+                        anchor, start = np.append(anchor[~crowded], window), np.append(start[~crowded], at)
+                        stop = np.append(stop[~crowded], at + length)
                     piece = np.empty(len(start), object)
                     piece[:] = [raw[a:b] for a, b in zip(start.tolist(), stop.tolist(), strict=True)]
                     same = {"owner": np.full(len(start), owner), "text_hash": np.full(len(start), text_hash)}
@@ -237,6 +258,21 @@ def _with_ranges(docs: DataFrame, length: int, id_col: str, text_col: str) -> Da
 
         return _gathered(of_each())
 
+    owner, text_hash = _key(id_col, text_col)
+    same = (owner == F.col("_owner")) & (text_hash == F.col("_hash"))
+    # This join and that of the ranges deal out the documents alike, so that one shuffle of the texts can serve both.
+    unsure = compared.where(F.size("open") > 0).select(
+        F.col("owner").alias("_owner"), F.col("text_hash").alias("_hash"), F.col("open").alias("_open")
+    )
+    texts = docs.join(unsure, same).select(
+        "_owner", "_hash", F.col(text_col).alias("_text"), F.col("_open.anchor").alias("_anchor"), "_open.start", "_open.stop", "_open.crowded"
+    )
+    return texts.mapInPandas(cut, "owner long, text_hash long, anchor long, start int, piece binary")
+
+
+def _with_ranges(docs: DataFrame, length: int, id_col: str, text_col: str) -> DataFrame:
+    """The documents with ``_start`` and ``_stop``: where their repeated byte ranges lie, in order; NULL if there are none."""
+
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Sort a bounded share at a time; different pieces of an unfinished anchor carry over."""
         rows: list[pd.DataFrame] = []
@@ -272,14 +308,7 @@ def _with_ranges(docs: DataFrame, length: int, id_col: str, text_col: str) -> Da
     owner, text_hash = _key(id_col, text_col)
     compared = checkpoint_and_free(compared_pieces(docs, length, id_col, text_col))
     same = (owner == F.col("_owner")) & (text_hash == F.col("_hash"))
-    # Both joins deal out the documents alike, so that one shuffle of the texts can serve both.
-    unsure = compared.where(F.size("open") > 0).select(
-        F.col("owner").alias("_owner"), F.col("text_hash").alias("_hash"), F.col("open").alias("_open")
-    )
-    texts = docs.join(unsure, same).select(
-        "_owner", "_hash", F.col(text_col).alias("_text"), F.col("_open.anchor").alias("_anchor"), "_open.start", "_open.stop"
-    )
-    pieces = texts.mapInPandas(cut, "owner long, text_hash long, anchor long, start int, piece binary")
+    pieces = open_pieces(docs, compared, length, id_col, text_col)
     dealt = pieces.repartition("anchor").sortWithinPartitions("anchor", "owner")
     found = dealt.mapInPandas(search, "owner long, text_hash long, start int, stop int")
     found = found.groupBy("owner", "text_hash").agg(F.collect_list(F.struct("start", "stop")).alias("part"))
