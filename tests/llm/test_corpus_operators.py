@@ -153,6 +153,21 @@ def test_contamination_equals_a_scan_of_all_windows(spark):
     assert decontamination.contamination_report(docs, bench.where("item_id < 0")).where("contaminated").count() == 0
 
 
+def test_a_large_benchmark_is_joined_without_moving_whole_documents(spark):
+    docs = _docs(spark, ["some made up words " * 9, ""])
+    bench = spark.createDataFrame([(1, "made up words some")], "item_id long, text string")
+    hits = decontamination.benchmark_hits(docs, bench, 4, broadcast_windows=0)
+    assert {r.id: (r.n_words, len(r.hits), r["items"]) for r in hits.collect()} == {0: (36, 8, ["1"]), 1: (0, 0, [])}
+    plans, joined = [hits._jdf.queryExecution().optimizedPlan()], []
+    while plans:
+        plan = plans.pop()
+        below = [plan.children().apply(i) for i in range(plan.children().size())]
+        plans += below
+        if plan.nodeName() == "Join":
+            joined.append({below[0].output().apply(i).name() for i in range(below[0].output().size())})
+    assert joined == [{"id", "text_hash", "n", "start", "doc_width", "doc_hash", "here"}]
+
+
 def test_fingerprint_counts_every_shingle():
     for text in ["", "a", "A b", "One two THREE four one two three", "É é w " * 40]:
         words = "".join(c.lower() if c < "\x80" else c for c in text).split()

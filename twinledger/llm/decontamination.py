@@ -54,8 +54,6 @@ def benchmark_hits(
     """
     windows = benchmark_windows(items, words, item_id_col, item_text_col).checkpoint()
     known = windows.agg(F.count("*").alias("n"), F.collect_set("width").alias("widths")).first()
-    if known["n"] <= broadcast_windows:
-        windows = F.broadcast(windows)
     widths = F.array(*[F.lit(width) for width in sorted(known["widths"]) or [words]])
 
     text = text_or_empty(F.col(text_col))
@@ -65,13 +63,21 @@ def benchmark_hits(
     rows = rows.select("*", F.explode(widths).alias("doc_width"))
     fits = (F.col("start") > 0) & (F.col("start") + F.col("doc_width") - 1 <= F.size("w"))
     here = F.slice("w", F.col("start"), F.col("doc_width"))
-    rows = rows.withColumn("doc_hash", F.when(fits, F.xxhash64(here)))
-    found = rows.join(windows, F.col("doc_hash") == F.col("window_hash"), "left")
+    rows = rows.withColumn("doc_hash", F.when(fits, F.xxhash64(here))).withColumn("n", F.size("w"))
+    same_hash = F.col("doc_hash") == F.col("window_hash")
+    if known["n"] <= broadcast_windows:
+        found = rows.join(F.broadcast(windows), same_hash, "left")
+    else:
+        # Only a window's own words are shuffled, and only where there is a window.
+        rows = rows.select("id", "text_hash", "n", "start", "doc_width", "doc_hash", here.alias("here"))
+        here = F.col("here")
+        found = rows.where("doc_hash IS NOT NULL").join(windows.hint("merge"), same_hash)
+        found = found.unionByName(rows.where("start = 0"), allowMissingColumns=True)
     is_hit = F.col("window_hash").isNotNull() & (here == F.col("window"))
     found = found.where((F.col("start") == 0) | is_hit).select(
         "id",
         "text_hash",
-        F.size("w").alias("n"),
+        "n",
         F.when(F.col("start") > 0, F.struct("start", F.col("doc_width").alias("width"))).alias("hit"),
         F.when(F.col("start") > 0, F.col("items")).alias("items"),
     )
