@@ -248,6 +248,14 @@ def test_secrets_equal_plain_patterns_and_copied_examples_are_told_apart(spark):
     assert redacted[17] == "é [SECRET]" and redacted[11] == texts[11] and redacted[1] is None
 
 
+def test_urls_with_long_passwords_or_no_user_hold_secrets(spark):
+    # The hosts and passwords are made up for the test.
+    urls = ["redis://:hunter22@host", f"https://bot:{'tK9-' * 60}@host", f"https://{'u' * 90}:hunter23@host"]
+    docs = _docs(spark, urls)
+    assert {r.doc_id: r.spans for r in credentials.secret_report(docs).collect()} == {i: f"url:0:{len(u) - 4}" for i, u in enumerate(urls)}
+    assert {r.text for r in credentials.redact_secrets(docs).collect()} == {"[SECRET]host"}
+
+
 def test_personal_data_equals_plain_patterns():
     patterns = [
         (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),

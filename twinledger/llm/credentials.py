@@ -28,7 +28,7 @@ BASE_KINDS = {
 #: Shapes that are credentials only if their value belongs to few owners.
 OWNED_KINDS = {
     "bearer": (r"((?i:bearer)\x20+([A-Za-z0-9._~+/-]+=*))", 2, 20),
-    "url": (r"([a-z][a-z0-9+.-]{1,20}://[^\s:/@]{1,64}:([^\s:/@]{1,128})@)", 2, 6),
+    "url": (r"([a-z][a-z0-9+.-]{1,20}://[^\s:/@]*:([^\s:/@]+)@)", 2, 6),
     "prefixed": (r"((?:ghp|gho|ghs|xoxb|xoxp|sk|pk|rk|glpat)[_-][A-Za-z0-9_-]+)", 1, 24),
     "jwt": (r"(eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+)", 1, 40),
 }
