@@ -8,6 +8,7 @@ from twinledger.llm import (
     credentials,
     decontamination,
     exact_dedup,
+    fill_in_middle,
     html_text,
     mixing,
     pii,
@@ -15,6 +16,7 @@ from twinledger.llm import (
     repeated_passages,
     sharding,
     simhash,
+    vector_search,
 )
 
 
@@ -70,3 +72,13 @@ def shard_layout(spark: SparkSession, folder: str) -> DataFrame:
 def pii_report(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in each document."""
     return pii.pii_report(_table(spark, folder, "documents"))
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is rearranged for training on gaps."""
+    return fill_in_middle.fill_in_middle_report(_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five closest vectors of every fiftieth one."""
+    return vector_search.nearest_vectors(_table(spark, folder, "embeddings"))
