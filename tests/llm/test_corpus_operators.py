@@ -95,7 +95,8 @@ def test_mixing_stays_within_a_block_of_the_weights(spark):
 def test_long_mixes_do_not_drift_from_the_weights():
     for weights in ([5.0, 3.0, 1.0, 1.0], [0.5, *[0.5 / 19] * 19], [n**0.7 for n in (900, 70, 5, 1)]):
         shares = np.array(weights) / sum(weights)
-        slots = mixing.pfair_slots(weights, [int(share * 50_000) + 2 for share in shares])
+        units = mixing.whole_units(weights)
+        slots = mixing.pfair_slots(units, [int(share * 50_000) + 2 for share in shares])
         for share, taken in zip(shares, slots, strict=True):
             at = np.asarray(taken)
             at = at[at < 50_000]
@@ -103,6 +104,46 @@ def test_long_mixes_do_not_drift_from_the_weights():
             assert np.all(np.abs(count - at * share) < 1 + 1e-4) and np.all(np.abs(count + 1 - (at + 1) * share) < 1 + 1e-4)
 
 
+def test_a_cycle_of_the_schedule_serves_any_number_of_blocks(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "whole_units", lambda *_: [9, 5, 2])  # a cycle of 16 slots
+    docs = _docs(spark, [""] * 900, ("a", "b", None))
+    rows = mixing.mix_sources(docs, {"a": 9, "b": 5, None: 2}, block_docs=1).collect()
+    slots = {source: sorted(r.slot for r in rows if r.source == source) for source in ("a", "b", None)}
+    assert len({r.slot for r in rows}) == 900 and max(slots[None]) // 16 == 149
+    for source, weight in (("a", 9), ("b", 5), (None, 2)):
+        assert all(-1 < n - slot * weight / 16 < 1 and -1 < n + 1 - (slot + 1) * weight / 16 < 1 for n, slot in enumerate(slots[source]))
+
+
+def test_weights_of_some_sources_are_shares_of_the_whole():
+    sizes = {"a": 10, "b": 1_000, "c": 1_000, None: 5}
+    weights = mixing.target_weights(sizes, {"a": 0.5, None: 0, "absent": 9}, 0.7)
+    assert weights == {"a": 0.5, None: 0, "b": 0.25, "c": 0.25}
+    assert set(mixing.target_weights(sizes, dict.fromkeys(sizes, 0), 0.7).values()) == {1.0}
+    assert mixing.target_weights(sizes, {"a": 3, "b": 0}, 0.7) == {"a": 3, "b": 0, "c": 0, None: 0}
+    with pytest.raises(ValueError, match="not negative"):
+        mixing.target_weights(sizes, {"a": -1}, 0.7)
+
+
+def test_the_pipeline_keeps_columns_of_any_name(spark, sf001, tmp_dir):
+    names = ["score", "slot", "position", "shard", "_label", "_id", "_hash", "row", "block", "place", "root", "text_hash", "at"]
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    docs = docs.select("*", *[F.concat(F.lit(name), "doc_id").alias(name) for name in names])
+    docs = docs.union(docs.limit(3)).union(docs.limit(2).withColumn("text", F.lit(None)).withColumn("source", F.lit(None)))
+    docs.write.parquet(f"{tmp_dir}/documents.parquet")
+    for table in ("labels", "benchmark"):
+        spark.read.parquet(f"{sf001}/{table}.parquet").write.parquet(f"{tmp_dir}/{table}.parquet")
+    kept = corpus_pipeline.run(spark, tmp_dir)
+    assert kept.columns == [*docs.columns, "shard_", "slot_"]
+    rows = kept.collect()
+    assert 20 < len(rows) < 205 and all(r[name] == f"{name}{r.doc_id}" for r in rows for name in names)
+    assert kept.select("shard_", "slot_").distinct().count() == len(rows)
+    # Without any document every stage passes on an empty table.
+    docs.where("doc_id < 0").write.parquet(f"{tmp_dir}/none/documents.parquet")
+    for table in ("labels", "benchmark"):
+        spark.read.parquet(f"{sf001}/{table}.parquet").write.parquet(f"{tmp_dir}/none/{table}.parquet")
+    assert corpus_pipeline.run(spark, f"{tmp_dir}/none").count() == 0
+
+
 def test_shards_are_read_in_the_mixed_order(spark, monkeypatch):
     monkeypatch.setattr(sharding, "POSITIONS_PER_CELL", 100)
     docs = _docs(spark, [""] * 1_500, ("a", "a", "a", "b", None))
@@ -248,6 +289,33 @@ def test_secrets_equal_plain_patterns_and_copied_examples_are_told_apart(spark):
     assert redacted[17] == "é [SECRET]" and redacted[11] == texts[11] and redacted[1] is None
 
 
+def test_owners_and_repositories_tell_examples_from_live_values(spark):
+    # The values are made up for the test. Three rows: value, owner, repositories that hold it.
+    held = [("a1b2c3" * 5, "a", 40), ("d4e5f6" * 5, "ab", 11), ("0718ac" * 5, "ab", 2), ("9b9b1c" * 5, "abc", 1)]
+    rows = [(f"{owner}{n}", f"ghp_{value}", owner) for value, owners, count in held for owner in owners for n in range(count)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, name string, text string, source string")
+    found = credentials.find_secrets(docs, repository_col="name").join(docs, F.col("id") == F.col("doc_id"))
+    live = {r.text[4:] for r in found.collect() if any(s.kind == "prefixed" for s in r.spans)}
+    assert live == {held[0][0], held[2][0]}
+    assert credentials.secret_report(docs.where("doc_id < 0")).count() == 0
+    twice = credentials.secret_report(docs.union(docs))
+    assert twice.count() == 2 * len(rows) and twice.distinct().count() == len(rows)
+
+
+def test_texts_full_of_matches_take_seconds(spark):
+    # Invented keys, addresses and numbers.
+    text = " ".join(f"token={i:06d} {i:032x}" for i in range(50_000))
+    row = credentials.secret_report(_docs(spark, [text])).first()
+    assert (row.n_assign, row.n_hex) == (50_000, 50_000)
+    places = [(m.start(), 0, m.end()) for m in re.finditer(r"token=[0-9]+", text)] + [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]{32}", text)]
+    joined = ",".join(f"{('assign', '', 'hex')[kind]}:{start}:{end}" for start, kind, end in sorted(places))
+    assert row.base_sha256 == hashlib.sha256(joined.encode()).hexdigest()
+    text = " ".join(f"(212) 555-{i % 10_000:04d} and +1 212 555 {i % 10_000:04d} or" for i in range(20_000))
+    row = pii.pii_report(_docs(spark, [text, "0" * 5_000 + ".1.2.3", "9" * 5_000 + ".1.2.3"])).orderBy("doc_id").collect()
+    assert row[0].n_phone == 20_000 and row[0].spans.count("local_phone") == 20_000
+    assert (row[1].spans, row[2].spans) == ("ip:0:5006", "")
+
+
 def test_urls_with_long_passwords_or_no_user_hold_secrets(spark):
     # The hosts and passwords are made up for the test.
     urls = ["redis://:hunter22@host", f"https://bot:{'tK9-' * 60}@host", f"https://{'u' * 90}:hunter23@host"]
@@ -342,6 +410,7 @@ def test_main_text_leaves_out_everything_around_the_article(spark):
     rows = [(1, "u", None, "t"), (2, "u", "", "t"), (3, "u", "just words", "t"), (4, None, "<p", "t")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
     assert {r.page_id: r.text for r in html_text.page_texts(pages).collect()} | {4: ""} == {1: "", 2: "", 3: "just words", 4: ""}
+    assert html_text.page_texts(pages.where("page_id < 0")).count() == 0
 
 
 def test_names_alone_do_not_cut_text_out_of_pages():
@@ -352,6 +421,36 @@ def test_names_alone_do_not_cut_text_out_of_pages():
     assert html_text.main_text(page) == long.strip()
 
 
+LONG = "This made up sentence stands for a paragraph that is as long as any other one. " * 4
+
+
+@pytest.mark.parametrize("article", ["article", "div"])
+def test_long_comments_adverts_and_notices_are_left_out(article):
+    aside = f"<p>{LONG}</p><p>{LONG}</p>"
+    page = f"""<body><div class="cookieBanner">{aside}</div><div id=ad-slot-3><div>{aside}</div></div><{article}><h1>Head</h1><p>{LONG}</p>
+      <p class="ad">{LONG}</p><p>Short.</p><p>{LONG}</p><ul class=comment-list><li class=comment>{aside}<li class=comment>{LONG}</ul>
+      <section id="comments">{aside}<article class="comment-body">{aside}</article></section></{article}><div class="reader-comments">{aside}</div>"""
+    assert html_text.main_text(page) == "\n\n".join(["Head", LONG.strip(), "Short.", LONG.strip()])
+
+
+def test_pages_built_as_a_form_keep_their_text():
+    form = "<form><label>Mail</label><input><p>Leave your address below.</p><button>Send</button></form>"
+    for article in ("article", "div"):
+        page = f"<body><form id=page><nav><a>A</a></nav><div><{article}><p>{LONG}</p><p>End.</p></{article}></div></form>"
+        assert html_text.main_text(page) == f"{LONG.strip()}\n\nEnd."
+        page = f"<body><{article}><p>{LONG}</p>{form}<p>End.</p></{article}>"
+        assert html_text.main_text(page) == f"{LONG.strip()}\n\nEnd."
+
+
+def test_links_in_the_text_stay_and_menus_go():
+    link = "<a href=x>The full report on the matter</a>"
+    page = f"<body><ul><li><a>Home</a><li><a>News</a></ul><div><p>{LONG}</p><p>{link}</p><ul><li>{link}</ul><p>{LONG}</p><p>{link}</p></div>"
+    text = "The full report on the matter"
+    assert html_text.main_text(page) == "\n\n".join([LONG.strip(), text, text, LONG.strip(), text])
+    assert html_text.main_text("<p><a>x</a>") == "x"
+    assert html_text.main_text(f"<body><div><p>{LONG}</div><article><p>Brief.</article>") == "Brief."
+
+
 def test_all_parts_of_an_article_are_kept():
     long = "This made up sentence stands for a paragraph of an article. " * 3
     for tag in ("div", "article"):

@@ -21,6 +21,22 @@ def ascii_lower(text: Column) -> Column:
     return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, upper, upper.lower()))
 
 
+def packed(docs: DataFrame, **columns: Column) -> DataFrame:
+    """The rows as one struct ``row`` beside the given columns, so that no name of theirs meets a name in ``docs``.
+
+    ``select("row.*")`` brings the rows back as they were.
+    """
+    return docs.select(F.struct("*").alias("row"), *[column.alias(name) for name, column in columns.items()])
+
+
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, followed by as many underscores as tell it from the columns of ``docs``."""
+    taken = {column.lower() for column in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def number_within(
     rows: DataFrame, groups: list[str], order: list[str], name: str, rows_per_task: int = 500_000, cell: Column | None = None
 ) -> DataFrame:

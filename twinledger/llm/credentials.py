@@ -7,6 +7,7 @@ the values are counted and stored.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -45,6 +46,40 @@ HINTS = {
 }
 
 
+SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value_hash:bigint,long_enough:boolean>>"
+
+
+def running(items: Column, size: Callable, place: Callable, kind: str) -> Column:
+    """What ``place`` finds for each item, given the total size of the items before it.
+
+    An array that grows by one item at a time is copied each time. Items are therefore taken
+    in groups of about the root of their number, whose starts are added up first: 100,000
+    items then cost some 20 million cheap copies instead of 5 billion.
+    """
+    none = F.array().cast(kind)
+
+    def cut(items: Column) -> Column:
+        width = F.ceil(F.sqrt(F.size(items))).cast("int")
+        starts = F.when(F.size(items) > 0, F.sequence(F.lit(1), F.size(items), width)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda at: F.slice(items, at, width))
+
+    def add(state: Column, group: Column) -> Column:
+        total = F.aggregate(group, F.lit(0), lambda n, item: n + size(item))
+        return F.struct((state["at"] + total).alias("at"), F.concat(state["starts"], F.array(state["at"])).alias("starts"))
+
+    def find(groups: Column) -> Column:
+        begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+        starts = F.aggregate(groups, begin, add, lambda state: state["starts"])
+
+        def within(group: Column, start: Column) -> Column:
+            return F.aggregate(group, F.struct(start.alias("at"), none.alias("found")), place, lambda state: state["found"])
+
+        return F.flatten(F.zip_with(groups, starts, within))
+
+    # A value that a lambda function is given is computed once, however often it is used there.
+    return F.transform(F.transform(F.array(items), cut), find)[0]
+
+
 def _may_match(text: Column, lowered: Column, kind: str, pattern: str) -> Column:
     hints = HINTS.get(kind)
     return reduce(Column.__or__, [lowered.contains(h) for h in hints]) if hints else text.rlike(pattern)
@@ -62,24 +97,25 @@ def _spans(text: Column, lowered: Column, kind: str, rank: int, pattern: str, gr
         F.regexp_extract_all(text, tiled, F.lit(2)).alias("match"),
         F.regexp_extract_all(text, tiled, F.lit(group + 1)).alias("value"),
     )
-    empty = "array<struct<start:int,rank:int,end:int,kind:string,value_hash:bigint,long_enough:boolean>>"
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(empty).alias("found"))
 
-    def step(state: Column, piece: Column) -> Column:
-        start = state["at"] + F.char_length(piece["gap"])
-        end = start + F.char_length(piece["match"])
+    def size(piece: Column) -> Column:
+        return F.char_length(piece["gap"]) + F.char_length(piece["match"])
+
+    def place(placed: Column, piece: Column) -> Column:
+        end = placed["at"] + size(piece)
         span = F.struct(
-            start.alias("start"),
+            (end - F.char_length(piece["match"])).alias("start"),
             F.lit(rank).alias("rank"),
             end.alias("end"),
             F.lit(kind).alias("kind"),
             F.xxhash64(piece["value"]).alias("value_hash"),
             (F.char_length(piece["value"]) >= least).alias("long_enough"),
         )
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(span)).alias("found"))
+        return F.struct(end.alias("at"), F.concat(placed["found"], F.array(span)).alias("found"))
 
-    found = F.aggregate(pieces, begin, step, lambda state: F.filter(state["found"], lambda s: s["long_enough"]))
-    return F.when(_may_match(text, lowered, kind, pattern), found).otherwise(F.array().cast(empty))
+    spans = running(pieces, size, place, SPANS)
+    found = F.filter(spans, lambda s: s["long_enough"])
+    return F.when(_may_match(text, lowered, kind, pattern), found).otherwise(F.array().cast(SPANS))
 
 
 def secret_candidates(docs: DataFrame, id_col: str, text_col: str, owner_col: str, repository_col: str) -> DataFrame:
@@ -115,16 +151,19 @@ def find_secrets(
     owner_col: str = "source",
     repository_col: str = "doc_id",
     example_owners: int = 3,
+    example_repositories: int = 20,
 ) -> DataFrame:
     """(id, text_hash, spans) per row; each span is (start, rank, end, kind, copied).
 
-    ``copied`` marks values that ``example_owners`` owners or more hold: widely copied
-    examples. Spans of the base kinds always stay; those of the owned kinds stay only if
+    ``copied`` marks widely copied examples: values that ``example_owners`` owners or more
+    hold, or two owners at least in ``example_repositories`` repositories. One owner's value is
+    never an example, in however many repositories it stands. Spans of the base kinds always stay; those of the owned kinds stay only if
     the value isn't copied. A NULL text is empty, a NULL owner one owner like any other.
     Repeated rows return as often as they come.
     """
     found = secret_candidates(docs, id_col, text_col, owner_col, repository_col).checkpoint()
-    owners = ownership(found).select("value_hash", (F.col("owners") >= example_owners).alias("copied")).checkpoint()
+    copied = (F.col("owners") >= example_owners) | ((F.col("owners") > 1) & (F.col("repositories") >= example_repositories))
+    owners = ownership(found).select("value_hash", copied.alias("copied")).checkpoint()
     # Numbering the rows lets repeated ones keep their own spans.
     held = found.where("size(spans) > 0").withColumn("row", F.monotonically_increasing_id()).checkpoint()
     marked = held.select("id", "text_hash", "row", F.explode("spans").alias("s")).select("id", "text_hash", "row", "s.*")

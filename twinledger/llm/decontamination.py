@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinledger.llm.columns import ascii_lower, text_or_empty
+from twinledger.llm.columns import ascii_lower, packed, text_or_empty
 
 #: What parts words in lower-cased text, and in text as it was written.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -117,19 +117,20 @@ def drop_contaminated(
 ) -> DataFrame:
     """Remove documents that hold a benchmark window or, with ``spans_only``, just the words inside windows.
 
-    All columns return as they were, apart from the shortened texts.
+    All columns return as they were, apart from the shortened texts. A NULL text holds no
+    window; without documents or items nothing is removed.
     """
     hits = benchmark_hits(docs, items, words, id_col, text_col).where("size(hits) > 0")
     hits = hits.select(F.col("id").alias("_id"), F.col("text_hash").alias("_hit_hash"), F.col("hits").alias("_hits"))
-    keyed = docs.withColumn("_hash", F.xxhash64(text_or_empty(F.col(text_col))))
-    match = (F.col("_hash") == F.col("_hit_hash")) & keyed[id_col].eqNullSafe(F.col("_id"))
+    keyed = packed(docs, id=F.col(id_col), text_hash=F.xxhash64(text_or_empty(F.col(text_col))))
+    match = (F.col("text_hash") == F.col("_hit_hash")) & F.col("id").eqNullSafe(F.col("_id"))
     if not spans_only:
-        return keyed.join(hits, match, "left_anti").select(*docs.columns)
-    text = F.col(text_col)
+        return keyed.join(hits, match, "left_anti").select("row.*")
+    text = F.col(f"row.`{text_col}`")
     head = F.regexp_extract(text, f"^{WRITTEN_SEPARATORS}*", 0)
     covered = F.array_distinct(F.flatten(F.transform("_hits", lambda h: F.sequence(h["start"], h["start"] + h["width"] - 1))))
     words_here = F.regexp_extract_all(text, F.lit(f"[^{WRITTEN_SEPARATORS[1:]}+{WRITTEN_SEPARATORS}*"), F.lit(0))
     numbered = F.arrays_zip(F.sequence(F.lit(1), F.size(words_here)).alias("at"), words_here.alias("word"))
     kept = F.filter(numbered, lambda w: ~F.array_contains(covered, w["at"]))
     shortened = F.when(F.col("_hits").isNull(), text).otherwise(F.concat(head, F.array_join(kept["word"], "")))
-    return keyed.join(hits, match, "left").select(*[shortened.alias(c) if c == text_col else keyed[c] for c in docs.columns])
+    return keyed.join(hits, match, "left").select(*[shortened.alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns])

@@ -10,6 +10,7 @@ combination is to mean personal data. A classifier learns that from features of
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -56,6 +57,12 @@ CALLING_CODES = ("1", "7", "20", "27", "30", "31", "32", "33", "34", "39", "44",
 IBAN_LENGTHS = {"AT": 20, "BE": 16, "BR": 29, "CH": 21, "DE": 22, "ES": 24, "FR": 27, "GB": 22, "IT": 27, "NL": 18, "PL": 28, "PT": 25}
 
 
+def number_of(part: str) -> int:
+    """The value of a run of digits if it has three at most after its zeros, else 1000."""
+    short = part.lstrip("0")
+    return int(short or "0") if len(short) <= 3 else 1_000
+
+
 def digits_of(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
@@ -83,7 +90,7 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, rank of the kind, end) of every match of the exact rules, offsets in code points."""
     found = [(start, 0, end) for start, end in _emails(text)]
     if re.search("[0-9]", text):
-        found += [(m.start(), 1, m.end()) for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+        found += [(m.start(), 1, m.end()) for m in IP.finditer(text) if all(number_of(p) <= 255 for p in m[0].split("."))]
         for m in CARD.finditer(text):
             digits = digits_of(m[0])
             if 14 <= len(digits) <= 19 and passes_luhn(digits):
@@ -92,13 +99,28 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def _covered(spans: list[tuple[int, int, int]]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches that the spans cover, in order and apart from each other."""
+    starts: list[int] = []
+    ends: list[int] = []
+    for start, _, end in sorted(spans):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    return starts, ends
+
+
 def other_spans(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """Further candidates that touch no span found so far."""
+    """Further candidates that overlap no span found so far."""
     found: list[tuple[int, int, int]] = []
     if re.search("[0-9]", text):
         for rank, kind in enumerate(LEARNED_KINDS, len(BASE_KINDS)):
+            starts, ends = _covered(taken + found)
             for m in LEARNED_PATTERNS[kind].finditer(text):
-                if all(m.end() <= start or end <= m.start() for start, _, end in taken + found):
+                behind = bisect_right(ends, m.start())  # the first stretch that ends later
+                if behind == len(starts) or m.end() <= starts[behind]:
                     found.append((m.start(), rank, m.end()))
     return found
 
@@ -117,7 +139,7 @@ def votes(text: str, start: int, kind: str, end: int) -> tuple[int, int, int]:
         form, known = 1 if value[0].isalnum() and ".." not in value else -1, value.rsplit(".", 1)[1].lower() in DOMAINS
     elif kind == "ip":
         parts = value.split(".")
-        form, known = 1 if all(p == str(int(p)) for p in parts) else -1, parts[0] not in ("0", "10", "127", "255")
+        form, known = 1 if all(p == str(number_of(p)) for p in parts) else -1, parts[0] not in ("0", "10", "127", "255")
     elif kind == "card":
         form, known = 1 if varied else -1, digits.startswith(ISSUERS)
     elif kind == "iban":

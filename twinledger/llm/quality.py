@@ -161,11 +161,12 @@ def train_quality(
         return pd.Series(list(_features(texts)))
 
     audited = known.where(drawn(found["n"])).groupBy(F.col(id_col).alias("_id")).agg(F.max(label_col).alias("_label"))
-    marked = docs.where(~is_held_out(F.col(id_col))).join(F.broadcast(audited), F.col(id_col) == F.col("_id"), "left")
-    marked = marked.where(F.col("_label").isNotNull() | drawn(rows)).select(
+    learning = docs.where(~is_held_out(F.col(id_col))).select(F.col(id_col), F.col(text_col).alias("_text"), drawn(rows).alias("_rest"))
+    marked = learning.join(F.broadcast(audited), F.col(id_col) == F.col("_id"), "left")
+    marked = marked.where(F.col("_label").isNotNull() | F.col("_rest")).select(
         F.coalesce(F.col("_label").cast("int"), F.lit(-1)).alias("label"),
-        drawn(rows).alias("rest"),
-        features(text_or_empty(F.col(text_col))).alias("f"),
+        F.col("_rest").alias("rest"),
+        features(text_or_empty(F.col("_text"))).alias("f"),
     )
     learned = marked.toPandas()
     label, rest = learned["label"].to_numpy(), learned["rest"].to_numpy(bool)
@@ -176,24 +177,28 @@ def train_quality(
     return calibrate(fit_nnpu(x[label == 1], x[rest], prior), x[label >= 0], label[label >= 0] == 1)
 
 
-def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
-    """Add ``score``, the estimated probability that the text is good. NULL counts as an empty text."""
+def quality_score(text: Column, model: QualityModel) -> Column:
+    """The estimated probability that the text is good. NULL counts as an empty text."""
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series(model.score(_features(texts)))
 
-    return docs.withColumn("score", score(text_or_empty(F.col(text_col))))
+    return score(text_or_empty(text))
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """Each document's score, whether it was held out from learning, and the decision at ``threshold``."""
-    scored = score_quality(docs.select("doc_id", "text"), train_quality(docs, labels))
+    scored = docs.select("doc_id", quality_score(F.col("text"), train_quality(docs, labels)).alias("score"))
     return scored.select(
         "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
     )
 
 
-def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """The documents that score at least ``threshold``, all columns as they were."""
-    return score_quality(docs, train_quality(docs, labels)).where(F.col("score") >= threshold).select(*docs.columns)
+def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, text_col: str = "text") -> DataFrame:
+    """The documents that score at least ``threshold``, all columns as they were, repeated rows as often as they come.
+
+    A NULL text is judged like an empty one. An empty table stays empty; without labels every
+    document scores 0.5.
+    """
+    return docs.where(quality_score(F.col(text_col), train_quality(docs, labels)) >= threshold)

@@ -15,7 +15,7 @@ from bisect import bisect_left
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinledger.llm.columns import number_within, text_or_empty
+from twinledger.llm.columns import free_name, number_within, packed, text_or_empty
 
 #: Positions of a given order that are numbered together.
 POSITIONS_PER_CELL = 1_000_000
@@ -84,27 +84,31 @@ def assign_shards(
     NULL or repeated id are placed like any others. An empty table stays empty.
 
     Slots follow the hash of the id or, if ``position_col`` names a column of whole numbers,
-    those numbers, so that each shard is read in the order they give.
+    those numbers, so that each shard is read in the order they give. A new column whose name is
+    taken gets an underscore more.
     """
-    hashed = docs.withColumn("_cell", F.pmod(F.xxhash64(id_col), F.lit(cells)).cast("int"))
+    position = F.lit(None).cast("long") if position_col is None else F.col(position_col)
+    rows = packed(docs, id=F.col(id_col), position=position)
+    hashed = rows.withColumn("_cell", F.pmod(F.xxhash64("id"), F.lit(cells)).cast("int"))
     counts = {row["_cell"]: row["n"] for row in hashed.groupBy("_cell").agg(F.count("*").alias("n")).collect()}
     bounds = _load_bounds(sum(counts.values()), shards, slack)
     plan = docs.sparkSession.createDataFrame(
         place_cells(counts, virtual_nodes(shards, nodes_per_shard, cells), bounds),
         "_ring_cell int, _start long, _stop long, _shard int, _slot long",
     )
-    in_cell = Window.partitionBy("_cell").orderBy(F.xxhash64(F.lit("slot"), id_col), id_col)
+    in_cell = Window.partitionBy("_cell").orderBy(F.xxhash64(F.lit("slot"), "id"), "id")
     ranked = hashed.withColumn("_rank", F.row_number().over(in_cell) - 1)
     here = (F.col("_cell") == F.col("_ring_cell")) & (F.col("_rank") >= F.col("_start")) & (F.col("_rank") < F.col("_stop"))
     placed = ranked.join(F.broadcast(plan), here).select(
-        *[hashed[c] for c in docs.columns],
+        "row",
+        "position",
         F.col("_shard").alias("shard"),
         (F.col("_slot") + F.col("_rank") - F.col("_start")).alias("slot"),
     )
-    if position_col is None:
-        return placed
-    cell = F.floor(F.col(position_col) / POSITIONS_PER_CELL)
-    return number_within(placed.drop("slot"), ["shard"], [position_col], "slot", cell=cell)
+    if position_col is not None:
+        cell = F.floor(F.col("position") / POSITIONS_PER_CELL)
+        placed = number_within(placed.drop("slot"), ["shard"], ["position"], "slot", cell=cell)
+    return placed.select("row.*", *[F.col(name).alias(free_name(docs, name)) for name in ("shard", "slot")])
 
 
 def shard_layout(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinledger.llm.columns import text_or_empty
+from twinledger.llm.columns import packed, text_or_empty
 from twinledger.llm.components import connected_components
 
 BITS = 64
@@ -194,9 +194,9 @@ def drop_near_duplicates(
     found = near_duplicates(docs, id_col, text_col, words_per_shingle, max_distance)
     kept = found.groupBy("root").agg(F.min(F.struct(F.col("id").isNull(), "id", "text_hash")).alias("m"))
     kept = kept.select(F.col("m.id").alias("_id"), F.col("m.text_hash").alias("_kept_hash"))
-    keyed = docs.withColumn("_hash", F.xxhash64(text_or_empty(F.col(text_col))))
-    match = (F.col("_hash") == F.col("_kept_hash")) & F.col(id_col).eqNullSafe(F.col("_id"))
-    return keyed.join(kept, match, "left_semi").dropDuplicates([id_col, "_hash"]).select(*docs.columns)
+    keyed = packed(docs, id=F.col(id_col), text_hash=F.xxhash64(text_or_empty(F.col(text_col))))
+    match = (F.col("text_hash") == F.col("_kept_hash")) & F.col("id").eqNullSafe(F.col("_id"))
+    return keyed.join(kept, match, "left_semi").dropDuplicates(["id", "text_hash"]).select("row.*")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
