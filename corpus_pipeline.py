@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.llm import decontamination, mixing, quality, sharding, simhash
+from twinledger.llm.columns import free_name, packed
 from twinledger.settings import shared_dir
 
 #: Documents of one source that stand together in the mixed order.
@@ -20,31 +21,38 @@ BLOCK_DOCS = 16
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects. A NULL text is judged like an empty one."""
     return quality.keep_good(docs, spark.read.parquet(f"{folder}/labels.parquet"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies. All texts without words are copies of each other."""
     return simhash.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a benchmark passage."""
+    """Drop documents that hold a benchmark passage. A NULL text holds none."""
     return decontamination.drop_contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add ``position``, each document's place in the order in which sources alternate by weight."""
+    """Add a last column ``position``, each document's place in the order in which sources alternate by weight.
+
+    Documents without a source are one source more.
+    """
+    mixed = mixing.mix_sources(packed(docs, doc_id=F.col("doc_id"), source=F.col("source")), block_docs=BLOCK_DOCS)
     position = F.col("slot") * BLOCK_DOCS + F.col("place")
-    return mixing.mix_sources(docs, block_docs=BLOCK_DOCS).select(*docs.columns, position.alias("position"))
+    return mixed.select("row.*", position.alias(free_name(docs, "position")))
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Deal the documents to shards and number them there in the mixed order."""
+    """Deal the documents to shards and number them there in the mixed order, which the last column holds."""
+    *kept, position = docs.columns
     # Positions are distinct, so the texts are moved once, after the numbering.
-    placed = sharding.assign_shards(docs.select("doc_id", "position"), position_col="position")
-    return docs.join(placed.select("position", "shard", "slot"), "position").drop("position")
+    placed = sharding.assign_shards(docs.select("doc_id", F.col(position).alias("at")), position_col="at")
+    rows = docs.select(F.struct(*kept).alias("row"), F.col(position).alias("at"))
+    new = [F.col(name).alias(free_name(docs.select(*kept), name)) for name in ("shard", "slot")]
+    return rows.join(placed.drop("doc_id"), "at").select("row.*", *new)
 
 
 STAGES = [
@@ -57,7 +65,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents of ``folder``."""
+    """Apply all stages to the documents of ``folder``.
+
+    All columns of the documents return as they were. ``shard`` and ``slot`` are added, with an
+    underscore more if the documents have such a column. An empty table gives an empty result.
+    The stored stages stay in the shared folder, from which the result is read.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     target = f"{shared_dir(spark)}/corpus/{uuid.uuid4().hex}"
     for number, (_, stage) in enumerate(STAGES, 1):
