@@ -9,7 +9,10 @@ from collections import Counter
 import duckdb
 
 
-def duck(folder: str, sql: str, tables=("erp_orders", "gateway_transactions", "legacy_export_lines", "match_reviews")):
+TABLES = ("erp_orders", "gateway_transactions", "legacy_export_lines", "match_reviews", "payer_records")
+
+
+def duck(folder: str, sql: str, tables=TABLES):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in tables:

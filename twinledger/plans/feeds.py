@@ -14,6 +14,7 @@ ORDERS = "erp_orders"
 TRANSACTIONS = "gateway_transactions"
 LEGACY = "legacy_export_lines"
 REVIEWS = "match_reviews"
+PAYERS = "payer_records"
 
 # The seven text columns of each feed, in export order.
 ORDER_COLUMNS = [
