@@ -7,7 +7,8 @@
 * ``reconcile_as_of`` reconciles only rows landed by the end of a date and
   replaces that date's partition alone.
 * ``incremental_upsert`` keeps a stored result current by recomputing only the
-  keys a delivery touches, with a ledger that makes reapplying a no-op.
+  keys a delivery touches; files that were merged before are skipped.
+* ``StoredFeeds`` exchanges one delivered file in all stored layers.
 * ``merge_current_orders`` and ``merge_history`` keep the current-orders table
   and the version history up to date from new deliveries.
 """
@@ -27,6 +28,7 @@ from twinledger.operators.tables import publish
 from twinledger.plans import feeds, layers
 from twinledger.sources import store
 from twinledger.sources.files import write
+from twinledger.sources.keyed import KeyedTable
 
 LAYERS = (
     "bronze_erp_orders",
@@ -189,84 +191,122 @@ def outcome_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return b.join(a, "order_id", "full").where(~F.col("outcomes_before").eqNullSafe(F.col("outcomes_after")))
 
 
-def _landing_day(zone: str = DEFAULT_ZONE):
-    return local_date("landed_at", zone).cast("string")
+def _by_file(raw: DataFrame, feed: str) -> DataFrame:
+    """The feed's rows with the batch they came in, which is one export file."""
+    return raw.withColumn("batch", F.concat(F.lit(f"{feed}/"), "file_name"))
+
+
+def _keys(raw: DataFrame) -> DataFrame:
+    return raw.select(normalize_key(layers.empty_as_null("order_id")).alias("order_id"))
+
+
+def _result_of(orders: DataFrame, transactions: DataFrame, keys: DataFrame | None, run_ts: datetime) -> DataFrame:
+    """The gold result over raw rows: of the given keys, or of the rows without a key if ``keys`` is None."""
+    sides = layers.silver_orders(layers.bronze_orders(orders, run_ts)), layers.silver_transactions(layers.bronze_transactions(transactions, run_ts))
+    if keys is None:
+        return layers.gold_result(*[side.where(F.col("order_id").isNull()) for side in sides])
+    return layers.gold_result(*[side.join(keys, "order_id", "left_semi") for side in sides])
 
 
 def incremental_upsert(
-    spark: SparkSession, folder: str, root: str, upto: date | None = None, zone: str = DEFAULT_ZONE
+    spark: SparkSession, folder: str, root: str, upto: date | None = None, zone: str = DEFAULT_ZONE, parts: int = 64
 ) -> DataFrame:
-    """Merge every not-yet-applied daily delivery (up to ``upto``) into the stored result.
+    """Merge every export file not merged yet (landed up to ``upto``) into the stored result.
 
-    Deliveries are the rows of both feeds per local landing day. Keys that occur
-    in the pending deliveries get all their result rows recomputed over every row
-    delivered so far; other keys stay untouched; pending rows with a NULL key add
-    their own unpaired rows. Applying several pending days at once gives the same
-    table as applying them one by one, and days already in the ledger are skipped.
+    Keys that occur in the new files get all their result rows recomputed over every row
+    delivered so far; other keys stay untouched, and so do the parts of the stored table that
+    hold none of the new keys. New rows with a NULL key add their own unpaired rows. Merging
+    several days at once gives the same table as merging them one by one, and files that the
+    table remembers are skipped, also if others of their day come later.
     """
-    table = store.VersionedTable(spark, root)
-    done = table.applied()
-    o_raw = feeds.raw_orders(spark, folder).withColumn("_day", _landing_day(zone))
-    t_raw = feeds.raw_transactions(spark, folder).withColumn("_day", _landing_day(zone))
+    table = KeyedTable(spark, root, "order_id", parts)
+    feeds_now = [_by_file(feeds.raw_orders(spark, folder), feeds.ORDERS), _by_file(feeds.raw_transactions(spark, folder), feeds.TRANSACTIONS)]
     if upto is not None:
-        o_raw = o_raw.where(F.col("_day") <= upto.isoformat())
-        t_raw = t_raw.where(F.col("_day") <= upto.isoformat())
-    # The days delivered are few (one per calendar day) whatever the data size.
-    days = {r._day for r in o_raw.select("_day").union(t_raw.select("_day")).distinct().collect()}
-    pending = sorted(days - done)
+        feeds_now = [raw.where(local_date("landed_at", zone) <= F.lit(upto)) for raw in feeds_now]
+    new = [raw.join(table.merged(), "batch", "left_anti") for raw in feeds_now]
+    batches = new[0].select("batch").union(new[1].select("batch")).distinct().checkpoint()
     current = table.read()
-    if not pending:
+    if current is not None and batches.isEmpty():
         return current
     run_ts = datetime.now(timezone.utc)
-    last = pending[-1]
-    o_sofar = o_raw.where(F.col("_day") <= last)
-    t_sofar = t_raw.where(F.col("_day") <= last)
-    o_new = o_sofar.where(F.col("_day").isin(pending))
-    t_new = t_sofar.where(F.col("_day").isin(pending))
-    touched = (
-        o_new.select(normalize_key(layers.empty_as_null("order_id")).alias("order_id"))
-        .union(t_new.select(normalize_key(layers.empty_as_null("order_id")).alias("order_id")))
-        .where(F.col("order_id").isNotNull())
-        .distinct()
-    )
+    touched = _keys(new[0]).union(_keys(new[1])).where(F.col("order_id").isNotNull()).distinct().checkpoint()
+    rows = _result_of(*feeds_now, touched, run_ts).unionByName(_result_of(*new, None, run_ts))
+    return table.replace(touched, rows, batches)
 
-    def silver(o: DataFrame, t: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return (
-            layers.silver_orders(layers.bronze_orders(o.drop("_day"), run_ts)),
-            layers.silver_transactions(layers.bronze_transactions(t.drop("_day"), run_ts)),
-        )
 
-    so, st = silver(o_sofar, t_sofar)
-    recomputed = layers.gold_result(
-        so.join(touched, "order_id", "left_semi"), st.join(touched, "order_id", "left_semi")
-    )
-    no, nt = silver(o_new, t_new)
-    null_rows = layers.gold_result(no.where(F.col("order_id").isNull()), nt.where(F.col("order_id").isNull()))
-    merged = recomputed.unionByName(null_rows)
-    if current is not None:
-        kept = current.join(touched, "order_id", "left_anti")
-        merged = kept.unionByName(merged)
-    return table.commit(merged, pending)
-
-
-def merge_current_orders(spark: SparkSession, folder: str, root: str) -> tuple[DataFrame, DataFrame]:
-    """Merge not-yet-applied ERP files into the current-orders table; returns (table, rows set aside)."""
-    table = store.VersionedTable(spark, f"{root}/current")
-    done = table.applied()
-    rows = layers.orders_with_lineage(feeds.raw_orders(spark, folder))
-    # The delivered files are few (one per export) whatever the data size.
-    files = {r.file_name for r in rows.select("file_name").distinct().collect()}
-    pending = sorted(files - done)
-    set_aside = rows.where(~versions.keyed())
-    if not pending:
-        return table.read(), set_aside
-    batch = rows.where(F.col("file_name").isin(pending) & versions.keyed())
-    merged = versions.merge_latest(table.read(), batch)
-    committed = table.commit(merged, pending)
+def merge_current_orders(spark: SparkSession, folder: str, root: str, parts: int = 64) -> tuple[DataFrame, DataFrame]:
+    """Merge ERP files not merged yet into the current-orders table; returns (table, rows set aside).
+
+    Only parts of the table that hold a key of the new files are rewritten.
+    """
+    table = KeyedTable(spark, f"{root}/current", "order_id", parts)
+    rows = _by_file(layers.orders_with_lineage(feeds.raw_orders(spark, folder)), feeds.ORDERS)
+    set_aside = rows.where(~versions.keyed()).drop("batch")
+    new = rows.join(table.merged(), "batch", "left_anti")
+    batches = new.select("batch").distinct().checkpoint()
+    current = table.read()
+    if current is not None and batches.isEmpty():
+        return current, set_aside
+    new = new.where(versions.keyed()).drop("batch")
+    keys = new.select("order_id").distinct().checkpoint()
+    known = None if current is None else current.join(keys, "order_id", "left_semi")
+    committed = table.replace(keys, versions.merge_latest(known, new), batches)
     write(set_aside, f"{root}/set_aside", "parquet", "overwrite")
     return committed, set_aside
 
 
+class StoredFeeds:
+    """The payments' bronze and silver layers cut by export file, and the result cut by order key.
+
+    That is what it takes to exchange one delivered file without running everything again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, parts: int = 64):
+        self.spark = spark
+        self.orders_path = f"{root}/silver_erp_orders"
+        self.bronze = KeyedTable(spark, f"{root}/bronze_gateway_transactions", "source_file", parts)
+        self.silver = KeyedTable(spark, f"{root}/silver_gateway_transactions", "source_file", parts)
+        self.result = KeyedTable(spark, f"{root}/gold_recon_order_result", "order_id", parts)
+
+    def store(self, orders: DataFrame, transactions: DataFrame) -> DataFrame:
+        """Store all layers from the raw feeds and return the reconciliation result."""
+        run_ts = datetime.now(timezone.utc)
+        write(layers.silver_orders(layers.bronze_orders(orders, run_ts)), self.orders_path, "parquet", "overwrite")
+        bronze = self.bronze.write(layers.bronze_transactions(transactions, run_ts))
+        silver = self.silver.write(layers.silver_transactions(bronze))
+        return self.result.write(layers.gold_result(self.spark.read.parquet(self.orders_path), silver))
+
+    def replace_file(self, file_name: str, corrected: DataFrame) -> DataFrame:
+        """Put ``corrected`` (raw rows) in the place of all rows of ``file_name`` and return the result.
+
+        Only result rows of keys in the old or the new file are computed anew. The bronze layer
+        is exchanged last: a run that stopped before finds the old file there and does everything
+        again. If the stored file already equals the corrected one, nothing is written.
+        """
+        names = self.spark.createDataFrame([(file_name,)], "source_file string")
+        bronze = self.bronze.read()
+        fresh = layers.bronze_transactions(corrected, datetime.now(timezone.utc)).checkpoint()
+        old = bronze.where(F.col("source_file") == file_name).checkpoint()
+        sides = [side.drop("ingestion_date") for side in (old, fresh)]
+        if sides[0].exceptAll(sides[1]).isEmpty() and sides[1].exceptAll(sides[0]).isEmpty():
+            return self.result.read()
+        touched = _keys(old).union(_keys(fresh)).distinct().checkpoint()
+        # The silver layer has file names in upper case, under which several files can meet.
+        same_name = F.upper("source_file") == file_name.upper()
+        others = bronze.where(same_name & (F.col("source_file") != file_name))
+        cleaned = layers.silver_transactions(others.unionByName(fresh)).checkpoint()
+        silver = self.silver.read().where(F.col("source_file") != file_name.upper()).unionByName(cleaned)
+
+        def of_touched(side: DataFrame) -> DataFrame:
+            keys = touched.withColumnRenamed("order_id", "_key")
+            return side.join(keys, F.col("order_id").eqNullSafe(F.col("_key")), "left_semi")
+
+        self.result.replace(touched, layers.gold_result(of_touched(self.spark.read.parquet(self.orders_path)), of_touched(silver)))
+        self.silver.replace(names.select(F.upper("source_file")), cleaned)
+        self.bronze.replace(names, fresh)
+        return self.result.read()
+
+
 def merge_history(
     spark: SparkSession, folder: str, root: str, only_files: Collection[str] | None = None
 ) -> DataFrame:

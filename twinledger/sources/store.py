@@ -88,11 +88,15 @@ class VersionedTable:
                 out.append(int(name[2:]))
         return sorted(out)
 
-    def _dir(self, version: int) -> str:
+    def folder(self, version: int) -> str:
         return f"{self.root}/v={version:06d}"
 
+    def next_version(self) -> int:
+        """A number above all others, those of writes that stopped included."""
+        return max(self._versions(), default=0) + 1
+
     def _committed(self) -> list[int]:
-        return [v for v in self._versions() if exists(self.spark, f"{self._dir(v)}/{MARKER}")]
+        return [v for v in self._versions() if exists(self.spark, f"{self.folder(v)}/{MARKER}")]
 
     def latest(self) -> int | None:
         committed = self._committed()
@@ -100,11 +104,11 @@ class VersionedTable:
 
     def read(self) -> DataFrame | None:
         v = self.latest()
-        return None if v is None else self.spark.read.parquet(f"{self._dir(v)}/data")
+        return None if v is None else self.spark.read.parquet(f"{self.folder(v)}/data")
 
     def read_final(self) -> DataFrame | None:
         """The rows that committed versions stored for good."""
-        paths = [f"{self._dir(v)}/final" for v in self._committed()]
+        paths = [f"{self.folder(v)}/final" for v in self._committed()]
         paths = [p for p in paths if is_complete(self.spark, p)]
         return self.spark.read.parquet(*paths) if paths else None
 
@@ -113,7 +117,7 @@ class VersionedTable:
         v = self.latest()
         if v is None:
             return set()
-        ledger = self.spark.read.parquet(f"{self._dir(v)}/ledger")
+        ledger = self.spark.read.parquet(f"{self.folder(v)}/ledger")
         # The ledger holds one short id per applied batch (a day or a file name).
         return {r.batch for r in ledger.select("batch").collect()}
 
@@ -129,8 +133,8 @@ class VersionedTable:
         ``final`` holds rows that no later version changes.
         """
         latest = self.latest()
-        version = (max(self._versions()) if self._versions() else 0) + 1
-        target = self._dir(version)
+        version = self.next_version()
+        target = self.folder(version)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
