@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from twinledger.operators.tables import publish, refresh, stack, view_name
 from twinledger.plans import feeds, io_jobs
-from twinledger.sources.files import FormatUnavailable, read, read_delimited_text, write
+from twinledger.sources.files import FormatUnavailable, read, read_by_header, read_delimited_text, write
 
 
 def _bag(df):
@@ -103,6 +103,29 @@ def test_single_file_write(spark, tmp_dir):
     assert len([f for f in os.listdir(f"{tmp_dir}/one") if f.startswith("part-")]) == 1
 
 
+@pytest.mark.parametrize(("rows", "files"), [(5, 8), (8, 8), (9, 8), (1, 3), (0, 4), (3_000, 8)])
+def test_no_file_stays_empty_while_there_are_rows(spark, tmp_dir, rows, files):
+    import os
+
+    write(spark.range(rows).repartition(5), tmp_dir, files=files)
+    assert len([f for f in os.listdir(tmp_dir) if f.startswith("part-")]) == max(min(rows, files), 1)
+    assert sorted(r.id for r in spark.read.parquet(tmp_dir).collect()) == list(range(rows))
+
+
+def test_files_are_read_by_their_own_headers(spark, tmp_dir):
+    files = {
+        "a.csv": 'k,v\n1, x \n2,"a\nb"\n3,\n', "b.csv": 'new,"v",k\nn,"say ""hi"", you",4\n', "c.csv": "v\nonly\nv\n", "d.csv": "k,v\n", "e.txt": "k\n9\n",
+    }
+    for name, text in files.items():
+        with open(f"{tmp_dir}/{name}", "w") as file:
+            file.write(text)
+    got = read_by_header(spark, tmp_dir, ["k", "v", "absent"], glob="*.csv").collect()
+    assert sorted(map(tuple, got), key=repr) == sorted([
+        ("1", " x ", None, "a.csv"), ("2", "a\nb", None, "a.csv"), ("3", None, None, "a.csv"), ("4", 'say "hi", you', None, "b.csv"),
+        (None, "only", None, "c.csv"), (None, "v", None, "c.csv"),
+    ], key=repr)
+
+
 def test_unknown_format(spark, tmp_dir):
     with pytest.raises(FormatUnavailable):
         read(spark, tmp_dir, "no_such_format_xyz")

@@ -182,3 +182,14 @@ def test_cleaners(spark):
     utc = int(datetime(2031, 2, 3, 13, 15, tzinfo=timezone.utc).timestamp())
     assert [r.t for r in rows] == [utc, utc, None, None, None, None]
     assert [r.m for r in rows] == [Decimal("1.01"), Decimal("7.50"), Decimal("100.00"), None, None, None]
+
+
+def test_hot_keys_are_read_from_storage_on_both_sides(spark):
+    left = spark.range(500).select(F.lit("hot").alias("l_k"), "id")
+    right = spark.range(40).select(F.lit("hot").alias("r_k"), F.col("id").alias("other"))
+    policy = SkewPolicy(hot_rows=100, hot_pairs=1_000, pairs_per_task=500, rows_per_task=50, sample_fraction=1.0)
+    plan = full_outer_join(left, right, "l_k", "r_k", policy)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LogicalRDD [_hk") == 2 and "Aggregate" not in plan
+    # Without a hot key the plan has no grid.
+    plain = full_outer_join(left, right, "l_k", "r_k", SkewPolicy(sample_fraction=1.0))
+    assert "_hk" not in plain._jdf.queryExecution().optimizedPlan().toString() and plain.count() == 20_000

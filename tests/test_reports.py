@@ -73,3 +73,12 @@ def test_strict_nulls_flags(spark, odd_folder):
     assert strict.where("NOT exists_in_erp AND NOT exists_in_gateway").count() == 0
     # An unpaired ERP row with a NULL key is missing in the gateway, not in the ERP.
     assert strict.where("order_id IS NULL AND exists_in_erp AND reconciliation_status = 'MISSING_IN_GATEWAY'").count() > 0
+
+
+def test_deduplication_shuffles_once(spark, sf001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = rj.gateway_transactions_dedup(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")

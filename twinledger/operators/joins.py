@@ -16,9 +16,11 @@ heavy on one side only has a grid of one column or one row, so that its heavy si
 isn't copied. Copies that land in a cell without a partner are dropped after the
 join, so unpaired rows are never repeated.
 
-Hot keys come from an exact count per key on both sides, reduced to at most
+Hot keys come from a sampled count per key on both sides, reduced to at most
 ``max_hot_keys`` rows by a top-k. That table has a proven size bound, so it is
-broadcast; everything else is shuffled once on (key, salt).
+broadcast; everything else is shuffled once on (key, salt). It is stored before the
+join is planned: both sides must see the same grids, and where no key is hot, the join
+needs no grids at all.
 """
 
 from __future__ import annotations
@@ -89,6 +91,25 @@ def hot_keys(left: DataFrame, left_key: str, right: DataFrame, right_key: str, p
     )
 
 
+def _row_hash(columns: list[str]) -> Column:
+    """Spreads rows over buckets. The partition is part of it, so that equal rows spread out too."""
+    return F.xxhash64(*[F.col(f"`{c}`") for c in columns], F.spark_partition_id())
+
+
+def _without_hot_keys(
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, policy: SkewPolicy, left_salt: list[str], right_salt: list[str]
+) -> DataFrame:
+    """The join where only NULL keys have to be spread."""
+
+    def salted(side: DataFrame, key: str, columns: list[str], name: str) -> DataFrame:
+        salt = F.when(F.col(key).isNull(), F.pmod(_row_hash(columns), F.lit(policy.null_salts))).otherwise(F.lit(0))
+        return side.withColumn(name, salt.cast("bigint"))
+
+    lx, rx = salted(left, left_key, left_salt, "_lsalt"), salted(right, right_key, right_salt, "_rsalt")
+    same = (F.col(left_key) == F.col(right_key)) & (F.col("_lsalt") == F.col("_rsalt"))
+    return lx.join(rx, same, "full").drop("_lsalt", "_rsalt")
+
+
 def full_outer_join(
     left: DataFrame,
     right: DataFrame,
@@ -115,17 +136,18 @@ def full_outer_join(
     if policy is None:
         return left.join(right, left[left_key] == right[right_key], "full")
 
-    hot = F.broadcast(hot_keys(left, left_key, right, right_key, policy))
+    hot = hot_keys(left, left_key, right, right_key, policy).checkpoint()
     lcols = list(left.columns)
     rcols = list(right.columns)
+    if hot.isEmpty():
+        return _without_hot_keys(left, right, left_key, right_key, policy, left_salt or lcols, right_salt or rcols)
+    hot = F.broadcast(hot)
 
     def salted(side: DataFrame, key: str, cols: list[str], is_left: bool, salt_cols: list[str] | None) -> DataFrame:
-        # Join the same broadcast table on both sides, so Spark computes it once.
         x = side.join(hot, F.col(key) == F.col("_hk"), "left")
         own, other = ("_height", "_width") if is_left else ("_width", "_height")
         # The row hash is evaluated only in the branches that need it: NULL and hot keys.
-        # The partition is part of it, so that equal rows spread out too.
-        row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in (salt_cols or cols)], F.spark_partition_id())
+        row_hash = _row_hash(salt_cols or cols)
         line = F.pmod(row_hash, F.col(own))
         across = F.sequence(F.lit(0), F.col(other) - 1).cast("array<bigint>")
         grid = F.transform(across, lambda k: line * F.col("_width") + k if is_left else k * F.col("_width") + line)

@@ -42,15 +42,12 @@ def dedup_transactions(transactions: DataFrame) -> DataFrame:
     first_file, first_landed_at, copies (all input rows of the id) and files
     (distinct file names among them). Ties on landed_at go to the smaller file name.
     """
-    per_file = transactions.groupBy("transaction_id", "file_name").agg(
-        F.count(F.lit(1)).alias("_copies"),
+    # One shuffle: copies are reduced before it, and an id's file names are as few as the exports.
+    per_id = transactions.groupBy("transaction_id").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.size(F.collect_set("file_name")).alias("files"),
         F.min(_pick(["landed_at", "file_name"], TRANSACTION_VALUES)).alias("_first"),
     )
-    per_id = per_file.groupBy("transaction_id").agg(
-        F.sum("_copies").alias("copies"),
-        F.count(F.lit(1)).alias("files"),
-        F.min("_first").alias("_first"),
-    )
     return per_id.select(
         "transaction_id",
         *[F.col(f"_first.{c}").alias(c) for c in TRANSACTION_VALUES],

@@ -44,6 +44,17 @@ def bronze_erp_orders(spark: SparkSession, folder: str) -> DataFrame:
     return store_and_publish(spark, df, "bronze_erp_orders", folder, "erp_orders", "stg")
 
 
+def land_order_exports(spark: SparkSession, exports: str, root: str) -> DataFrame:
+    """Land the ERP's comma-separated export files under ``root``, each by its own header.
+
+    ``channel``, which newer exports have, is NULL for files without it.
+    """
+    landed = layers.land_files(spark, exports, [*feeds.ORDER_COLUMNS, "channel"], _now())
+    stored = store(landed, f"{root}/erp_orders_exports")
+    publish(stored, "erp_orders_exports", "stg", TASK)
+    return stored
+
+
 def bronze_gateway_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Land the gateway transaction feed as text with one run timestamp and each row's file name."""
     df = _bronze_transactions(spark, folder, _now())

@@ -28,7 +28,7 @@ from twinledger.functions.clean import (
 from twinledger.operators.reconcile import ORDERS_VS_PAYMENTS, ReconSpec, reconcile
 from twinledger.operators.summary import summarize
 from twinledger.plans.feeds import ORDER_COLUMNS, TRANSACTION_COLUMNS
-from twinledger.sources.files import read_delimited_text
+from twinledger.sources.files import read_by_header
 
 BRONZE_ORDER_COLUMNS = [*ORDER_COLUMNS, "ingestion_date", "source_file"]
 BRONZE_TRANSACTION_COLUMNS = [*TRANSACTION_COLUMNS, "ingestion_date", "source_file"]
@@ -59,12 +59,12 @@ def land(
 def land_files(
     spark: SparkSession, path: str, columns: Sequence[str], run_ts: datetime | None, glob: str | None = None
 ) -> DataFrame:
-    """Bronze straight from delimited export files with a header: text as sent plus lineage.
+    """Bronze straight from comma-separated export files: text as sent plus lineage.
 
+    Each file is read by its own header, so columns may be reordered, missing or new.
     ``source_file`` is the name of the file each row was read from.
     """
-    raw = read_delimited_text(spark, path, columns, header=True, glob=glob, source_column="file_name", multiline=True)
-    return land(raw, columns, run_ts)
+    return land(read_by_header(spark, path, columns, glob=glob), columns, run_ts, "source_file")
 
 
 def bronze_orders(raw: DataFrame, run_ts: datetime | None, source: str = "file_name", keep: Sequence[str] = ()) -> DataFrame:

@@ -7,10 +7,11 @@ its file splitting, predicate pushdown and column pruning; every writer is a
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -88,6 +89,47 @@ def read_delimited_text(
     return df
 
 
+def file_headers(spark: SparkSession, path: str, sep: str = ",", glob: str | None = None) -> DataFrame:
+    """(source_file, names): the column names in the first line of each delimited file.
+
+    Files are read as plain lines, of which each task keeps one per file. Names may be quoted,
+    but hold no line break.
+    """
+    lines = read(spark, path, "text", options={"pathGlobFilter": glob} if glob else None)
+    # The first block of a file begins with its header; ids rise within a task.
+    block = F.col("_metadata.file_block_start").alias("block")
+    lines = lines.select("value", F.col("_metadata.file_path").alias("source_file"), block, F.monotonically_increasing_id().alias("id"))
+    first = F.min_by("value", F.struct("block", "id"))
+    headers = lines.groupBy("source_file").agg(first.alias("line")).checkpoint()
+    width = headers.agg(F.max(F.size(F.split("line", re.escape(sep))))).first()[0] or 1
+    fields = [f"c{i}" for i in range(width)]
+    parsed = F.from_csv("line", F.lit(", ".join(f"{name} string" for name in fields)), {"sep": sep, "quote": '"', "escape": '"'})
+    return headers.select("source_file", F.array(*[parsed[name] for name in fields]).alias("names"))
+
+
+def read_by_header(
+    spark: SparkSession, path: str, columns: Sequence[str], sep: str = ",", glob: str | None = None, source_column: str = "source_file"
+) -> DataFrame:
+    """Read delimited files as text, each value under the column that its own file's header names.
+
+    Files may list the ``columns`` in any order, lack some of them (NULL) and have others (left
+    out). Values keep padding, case and line breaks; empty fields read as NULL. All files are read
+    in one scan, whatever their headers.
+    """
+    headers = file_headers(spark, path, sep, glob).checkpoint()
+    width = headers.agg(F.max(F.size("names"))).first()[0] or 1
+    fields = [f"c{i}" for i in range(width)]
+    raw = read_delimited_text(spark, path, fields, True, sep, glob, None, multiline=True)
+    raw = raw.select(F.array(*fields).alias("_values"), F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_name").alias(source_column))
+    named = raw.join(headers.withColumnRenamed("source_file", "_path"), "_path")
+
+    def value(column: str) -> Column:
+        place = F.array_position("names", F.lit(column)).cast("int")
+        return F.when(place > 0, F.get("_values", place - 1))
+
+    return named.select(*[value(column).alias(column) for column in columns], source_column)
+
+
 def read_jdbc(
     spark: SparkSession,
     url: str,
@@ -120,6 +162,19 @@ def read_jdbc(
     return reader.load()
 
 
+def _spread(df: DataFrame, files: int) -> DataFrame:
+    """The rows in ``files`` partitions, none of which is empty if there are enough rows.
+
+    Spark deals each task's rows out in turn from a start of its own, so that a few rows can meet
+    in one partition. Up to a bounded number of rows, they are therefore numbered first.
+    """
+    bound = 1_000 * files
+    if files == 1 or df.limit(bound).count() == bound:
+        return df.repartition(files)
+    numbered = df.select(F.struct("*").alias("row"), ((F.row_number().over(Window.orderBy(F.lit(1))) - 1) % files).alias("part"))
+    return numbered.repartitionById(files, F.col("part").cast("int")).select("row.*")
+
+
 def write(
     df: DataFrame,
     path: str,
@@ -142,7 +197,7 @@ def write(
     if not enabled:
         return False
     if files is not None:
-        df = df.repartition(files, *partition_by) if partition_by else df.repartition(files)
+        df = df.repartition(files, *partition_by) if partition_by else _spread(df, files)
     writer = df.write.format(format).mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
