@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 
 from helpers import assert_same_rows, duck, rows_of, table_sets
-from twinledger.operators import month_close, payers, reviews
+from twinledger.operators import month_close, payers, reviews, settlement
 from twinledger.plans import layer_jobs, payer_jobs
 
 CASES = {
@@ -18,6 +18,7 @@ CASES = {
     "recon_month_close": (payer_jobs.recon_month_close, payer_jobs.MONTH_CLOSE_SQL),
     "third_party_payments": (payer_jobs.third_party_payments, payer_jobs.THIRD_PARTY_SQL),
     "linked_payer_groups": (payer_jobs.linked_payer_groups, payer_jobs.LINKED_PAYERS_SQL),
+    "settle_open_orders": (payer_jobs.settle_open_orders, payer_jobs.SETTLED_ORDERS_SQL),
 }
 
 
@@ -119,3 +120,24 @@ def test_months_without_events_carry_the_balance_on(spark):
             expected += [len(keys), sum(amounts[k] for k in keys)]
         assert list(r)[1:] == expected
     assert month_close.month_close(*(frame.where("order_id = 'none'") for frame in frames)).count() == 0
+
+
+def test_payments_settle_the_oldest_orders_first(spark):
+    draw = random.Random(8)
+    day = datetime(2026, 1, 1)
+    payments = [(f"C{draw.randrange(9)}", i, day + timedelta(days=draw.randrange(5)), Decimal(draw.randint(1, 9))) for i in range(60)]
+    orders = [(f"C{draw.randrange(9)}", f"O{i:02d}", (day + timedelta(days=draw.randrange(5))).date(), Decimal(draw.randint(1, 20))) for i in range(40)]
+    expected = []
+    for customer in {p[0] for p in payments}:
+        owed = [[o[1], o[3]] for o in sorted(orders, key=lambda o: (o[2], o[1])) if o[0] == customer]
+        for _, payment, _, left in sorted((p for p in payments if p[0] == customer), key=lambda p: (p[2], p[1])):
+            while left and owed:
+                moved = min(left, owed[0][1])
+                left, owed[0][1] = left - moved, owed[0][1] - moved
+                expected.append((payment, owed[0][0], customer, moved, owed[0][1], left))
+                if not owed[0][1]:
+                    owed.pop(0)
+    made = spark.createDataFrame(payments, "customer_id string, payment_id long, paid_at timestamp, paid_amount decimal(10,2)")
+    placed = spark.createDataFrame(orders, "customer_id string, order_id string, order_date date, amount decimal(10,2)")
+    assert sorted(map(tuple, settlement.settle(made, placed).collect())) == sorted(expected)
+    assert settlement.settle(made, placed.where("amount < 0")).count() == 0

@@ -100,7 +100,7 @@ def test_history_merge_stopped_before_its_commit_leaves_no_rows(spark, odd_folde
 def test_a_second_run_stopped_after_any_stage_leaves_one_run(spark, sf001, tmp_dir, monkeypatch, finished):
     runs.run_all(spark, sf001, tmp_dir, datetime(2026, 4, 1))
     with monkeypatch.context() as patch:
-        patch.setattr(runs, "_stages", lambda stages=runs._stages()[:finished]: stages)
+        patch.setattr(runs, "stages", lambda stages=runs.stages()[:finished]: stages)
         runs.run_all(spark, sf001, tmp_dir, datetime(2026, 4, 2))
     assert runs.stale_stages(spark, sf001, tmp_dir) == list(runs.LAYERS[finished:])
     runs.resume(spark, sf001, tmp_dir, datetime(2026, 4, 3))

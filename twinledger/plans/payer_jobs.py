@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinledger.operators import month_close, payers, reviews
+from twinledger.operators import month_close, payers, reviews, settlement
 from twinledger.operators.reconcile import ORDERS_VS_PAYMENTS
 from twinledger.plans import feeds, layers
 from twinledger.plans.layer_jobs import CLEAN_ORDERS_SQL, CLEAN_TRANSACTIONS_SQL, RECON_ORDER_RESULT_SQL, gold_frames
@@ -46,6 +46,13 @@ def linked_payer_groups(spark: SparkSession, folder: str) -> DataFrame:
     return payers.linked_payer_groups(third_party_payments(spark, folder))
 
 
+def settle_open_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply payments that name no order to the payer's open orders, oldest order first."""
+    orders, transactions = orders_lineage(spark, folder), transactions_lineage(spark, folder)
+    payments = settlement.unassigned_payments(feeds.read_table(spark, folder, feeds.PAYERS), transactions)
+    return settlement.settle(payments, settlement.customers_open_orders(orders, transactions))
+
+
 # Reference SQL (DuckDB dialect) over the raw tables registered under their own names.
 REVIEWED_TRANSACTIONS_SQL = f"""
 WITH usable AS (
@@ -114,3 +121,25 @@ JOIN (SELECT group_id, count(*) AS customers FROM groups GROUP BY ALL) USING (gr
 JOIN (SELECT group_id, count(*) AS payments, sum(paid_amount) AS paid_total
       FROM payments JOIN groups ON payer_id = customer_id GROUP BY ALL) USING (group_id)
 """
+
+SETTLED_ORDERS_SQL = f"""
+WITH e AS ({CLEAN_ORDERS_SQL}), g AS ({CLEAN_TRANSACTIONS_SQL}),
+owed AS (
+    SELECT order_id, min(nullif(upper(trim(customer_id, ' ')), '')) AS customer_id, min(order_date) AS order_date, min(expected_amount) AS amount
+    FROM e WHERE order_id <> '' AND order_id NOT IN (SELECT order_id FROM g WHERE order_id IS NOT NULL) GROUP BY order_id
+    HAVING count(DISTINCT nullif(upper(trim(customer_id, ' ')), '')) = 1 AND count(DISTINCT order_date) = 1 AND count(DISTINCT expected_amount) = 1
+       AND count(order_date) = count(*) AND count(expected_amount) = count(*)
+       AND count(*) FILTER (order_status IN ('CANCELLED', 'REFUNDED')) = 0),
+o AS (
+    SELECT *, sum(amount) OVER (PARTITION BY customer_id ORDER BY order_date, order_id) AS upto
+    FROM owed WHERE amount > 0 AND customer_id <> 'C00000000'),
+p AS (
+    SELECT payment_id, upper(trim(customer_id, ' ')) AS customer_id, paid_amount,
+           sum(paid_amount) OVER (PARTITION BY upper(trim(customer_id, ' ')) ORDER BY paid_at, payment_id) AS upto
+    FROM payer_records WHERE paid_amount > 0 AND paid_at IS NOT NULL AND transaction_id NOT IN (SELECT transaction_id FROM g)
+                         AND upper(trim(customer_id, ' ')) NOT IN ('', 'C00000000'))
+SELECT payment_id, order_id, customer_id,
+       CAST(least(p.upto, o.upto) - greatest(p.upto - paid_amount, o.upto - amount) AS DECIMAL(10,2)) AS amount_settled,
+       CAST(greatest(o.upto - p.upto, 0) AS DECIMAL(10,2)) AS order_open, CAST(greatest(p.upto - o.upto, 0) AS DECIMAL(10,2)) AS payment_left
+FROM p JOIN o USING (customer_id) WHERE least(p.upto, o.upto) > greatest(p.upto - paid_amount, o.upto - amount)
+"""

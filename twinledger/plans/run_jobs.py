@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from twinledger.operators.tables import publish
-from twinledger.plans import runs
+from twinledger.plans import publishing, runs
 from twinledger.settings import job_dir
 
 EXECUTION_DATE = date(2026, 2, 15)
@@ -58,3 +58,8 @@ def order_version_history(spark: SparkSession, folder: str) -> DataFrame:
         "order_id", "valid_from", "valid_to", "is_current", "rows_in_version", "order_status", "expected_amount",
         "conflicting",
     )
+
+
+def recon_checked_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Run all layers out of sight, compare their row counts, and publish them together if all agree."""
+    return publishing.checked_publish(spark, folder, job_dir(spark, "recon_checked_publish", folder))

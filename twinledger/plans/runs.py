@@ -50,7 +50,7 @@ class Stage:
     view: tuple[str, str]
 
 
-def _stages() -> list[Stage]:
+def stages() -> list[Stage]:
     return [
         Stage("bronze_erp_orders", (feeds.ORDERS,), lambda i, ts: layers.bronze_orders(i[feeds.ORDERS], ts),
               ("erp_orders_raw", "stg")),
@@ -73,13 +73,14 @@ def _input_path(folder: str, root: str, name: str) -> str:
     return feeds.table_path(folder, name) if name in (feeds.ORDERS, feeds.TRANSACTIONS) else f"{root}/{name}"
 
 
-def _run_stage(spark: SparkSession, stage: Stage, folder: str, root: str, run_ts: datetime) -> DataFrame:
+def _run_stage(spark: SparkSession, stage: Stage, folder: str, root: str, run_ts: datetime, views: bool = True) -> DataFrame:
     inputs = {n: spark.read.parquet(_input_path(folder, root, n)) for n in stage.inputs}
     out = f"{root}/{stage.name}"
     write(stage.build(inputs, run_ts), out, "parquet", "overwrite")
     store.touch(spark, f"{out}/{RUN_MARKER}", run_ts.isoformat())
     stored = spark.read.parquet(out)
-    publish(stored, stage.view[0], stage.view[1], "recon")
+    if views:
+        publish(stored, stage.view[0], stage.view[1], "recon")
     return stored
 
 
@@ -88,15 +89,16 @@ def _run_of(spark: SparkSession, path: str) -> str | None:
     return store.read_text(spark, f"{path}/{RUN_MARKER}") if store.is_complete(spark, path) else None
 
 
-def run_all(spark: SparkSession, folder: str, root: str, run_ts: datetime | None = None) -> DataFrame:
+def run_all(spark: SparkSession, folder: str, root: str, run_ts: datetime | None = None, views: bool = True) -> DataFrame:
     """Run every stage in order, storing each layer under ``root``; returns the stored summary.
 
+    With ``views`` each layer is published under its view name as soon as it is stored.
     A failing stage raises, so later stages do not run; nothing is rolled back.
     """
     run_ts = run_ts or datetime.now(timezone.utc)
     out = None
-    for stage in _stages():
-        out = _run_stage(spark, stage, folder, root, run_ts)
+    for stage in stages():
+        out = _run_stage(spark, stage, folder, root, run_ts, views)
     return out
 
 
@@ -108,7 +110,7 @@ def stale_stages(spark: SparkSession, folder: str, root: str) -> list[str]:
     landed it, every stage is redone.
     """
     run = _run_of(spark, f"{root}/{LAYERS[0]}")
-    for number, stage in enumerate(_stages()):
+    for number, stage in enumerate(stages()):
         path = f"{root}/{stage.name}"
         if run is None or _run_of(spark, path) != run:
             return list(LAYERS[number:])
@@ -131,7 +133,7 @@ def resume(spark: SparkSession, folder: str, root: str, run_ts: datetime | None
     if todo and todo[0] != LAYERS[0]:
         run_ts = datetime.fromisoformat(_run_of(spark, f"{root}/{LAYERS[0]}"))
     run_ts = run_ts or datetime.now(timezone.utc)
-    for stage in _stages():
+    for stage in stages():
         if stage.name in todo:
             _run_stage(spark, stage, folder, root, run_ts)
     parts = []

@@ -61,6 +61,27 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def put_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file that readers see either whole or not at all."""
+    fs, p = _fs(spark, path)
+    touch(spark, f"{p.getParent()}/.{p.getName()}", text)
+    if not fs.rename(_fs(spark, f"{p.getParent()}/.{p.getName()}")[1], p):
+        raise FileExistsError(f"{path} was written by another run")
+
+
+def names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the visible files in a folder; none if there is no such folder."""
+    fs, p = _fs(spark, path)
+    found = [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+    return [name for name in found if not name.startswith((".", "_"))]
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job has written itself."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """A folder written by Spark is whole once its job commit left ``_SUCCESS``."""
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
