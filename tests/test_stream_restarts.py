@@ -6,8 +6,8 @@ from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 
-from twinledger.plans import feeds, layers
-from twinledger.streaming import jobs
+from twinledger.plans import feeds, layer_jobs, layers
+from twinledger.streaming import jobs, running_summary
 
 
 def _order(key, amount="10.00", status="PAID", landed=1):
@@ -63,3 +63,34 @@ def test_an_equal_landing_never_replaces_a_stored_order(spark, tmp_dir):
     (row,) = got.collect()
     assert (row.order_id, row.order_date, row.expected_amount, row.versions) == ("O1", date(2026, 1, 1), Decimal("10.00"), 3)
     assert row.first_landed_at == datetime(2026, 1, 1) and row.landed_at == datetime(2026, 1, 2)
+
+
+def test_compacted_update_logs_hold_the_current_rows(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
+    log, expected = f"{tmp_dir}/log", {}
+    for batch in range(5):
+        rows = [("a", batch), (f"k{batch}", batch), (None, batch)]
+        expected |= dict(rows)
+        jobs.write_updates(spark.createDataFrame(rows, "order_id string, v int"), log, batch, ["order_id"])
+    # A batch that is replayed after its compaction changes nothing.
+    jobs.write_updates(spark.createDataFrame([("a", 3), ("k3", 3), (None, 3)], "order_id string, v int"), log, 3, ["order_id"])
+    got = jobs.latest_updates(spark, log, ["order_id"])
+    assert sorted(map(tuple, got.where("order_id IS NOT NULL").collect())) == sorted((k, v) for k, v in expected.items() if k)
+    read = {path.split("/")[-2] for path in got.inputFiles()}
+    assert read == {"upto=3", "batch=4"}
+
+
+def test_running_summary_counts_values_and_rows_without_a_key(spark, tmp_dir):
+    deliveries = [
+        ([_order("O1"), _order("O1"), _order(None), _order("O2", "20.00")], [_payment(1, "O1", "20260101120000"), _payment(2, None, "20260101120000")]),
+        ([_order("O1", status="PENDING"), _order("O3", "n/a")], [_payment(3, "O2", "20260101120000", "21.00"), _payment(4, "O9", "20260101120000")]),
+        ([_order(None), _order("O9")], [_payment(5, "O1", "20260101120000")] * 3),
+    ]
+    for orders, payments in deliveries:
+        _arrive(spark, f"{tmp_dir}/erp_orders.parquet", orders, feeds.RAW_ORDERS_DDL)
+        _arrive(spark, f"{tmp_dir}/gateway_transactions.parquet", payments, feeds.RAW_TRANSACTIONS_DDL)
+        got = running_summary.running_outcome_counts(
+            spark, f"{tmp_dir}/erp_orders.parquet", f"{tmp_dir}/gateway_transactions.parquet", f"{tmp_dir}/state", f"{tmp_dir}/checkpoint"
+        )
+        expected = layers.gold_summary(layer_jobs.gold_result_frame(spark, tmp_dir))
+        assert [tuple(r) for r in got.collect()] == [tuple(r) for r in expected.collect()]

@@ -106,7 +106,7 @@ def current_orders(spark: SparkSession, source: str, root: str, checkpoint: str,
     log = f"{root}/current"
     q_current = (
         current.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: write_updates(batch, log, batch_id))
+        .foreachBatch(lambda batch, batch_id: write_updates(batch, log, batch_id, ["order_id"]))
         .option("checkpointLocation", f"{checkpoint}/current")
         .trigger(availableNow=True)
         .start()
@@ -238,7 +238,7 @@ def late_payment_resolution(
     log = f"{root}/firsts"
     q = (
         firsts.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: write_updates(batch, log, batch_id))
+        .foreachBatch(lambda batch, batch_id: write_updates(batch, log, batch_id, ["order_id"]))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -344,17 +344,43 @@ def _seconds(interval: str) -> int:
     return int(amount) * per[unit.rstrip("s")]
 
 
-def write_updates(batch: DataFrame, log: str, batch_id: int) -> None:
+#: Batches after which an update log is compacted.
+COMPACT_EVERY = 16
+
+
+def _compacted(spark: SparkSession, log: str, before: int | None = None) -> int | None:
+    """The last batch of the newest compacted table (of those up to batches below ``before``)."""
+    ends = [int(name.partition("=")[2]) for name in store.names(spark, f"{log}-compacted")]
+    ends = [end for end in ends if (before is None or end < before) and store.is_complete(spark, f"{log}-compacted/upto={end}")]
+    return max(ends, default=None)
+
+
+def _newest(spark: SparkSession, log: str, keys: list[str], compacted: int | None, last: int | None = None) -> DataFrame:
+    """Each key's row from its latest batch up to ``last``, with the batch; batches in the compacted table aren't read."""
+    rows = spark.read.option("basePath", log).parquet(log)
+    if last is not None:
+        rows = rows.where(F.col("batch") <= last)
+    if compacted is not None:
+        earlier = spark.read.parquet(f"{log}-compacted/upto={compacted}")
+        rows = rows.where(F.col("batch") > compacted).unionByName(earlier)
+    newest = rows.groupBy(*keys).agg(F.max("batch").alias("batch"))
+    return rows.join(newest, [*keys, "batch"], "left_semi")
+
+
+def write_updates(batch: DataFrame, log: str, batch_id: int, keys: list[str]) -> None:
     """Append a batch's updated rows to an update log, in the batch's own folder.
 
     A batch replayed after a restart rewrites its own folder with the same rows,
-    so the log never holds a batch twice.
+    so the log never holds a batch twice. Now and then the current rows are stored as one
+    table, so that reading the log takes that table and a few batches, however long it runs.
     """
+    spark = batch.sparkSession
     batch.write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
+    if (batch_id + 1) % COMPACT_EVERY == 0:
+        rows = _newest(spark, log, keys, _compacted(spark, log, batch_id), batch_id)
+        rows.write.mode("overwrite").parquet(f"{log}-compacted/upto={batch_id}")
 
 
 def latest_updates(spark: SparkSession, log: str, keys: list[str]) -> DataFrame:
     """Current rows of an update log: for each key, its row from the latest batch."""
-    rows = spark.read.option("basePath", log).parquet(log)
-    newest = rows.groupBy(*keys).agg(F.max("batch").alias("batch"))
-    return rows.join(newest, [*keys, "batch"], "left_semi").drop("batch")
+    return _newest(spark, log, keys, _compacted(spark, log)).drop("batch")

@@ -1,12 +1,13 @@
 """Running reconciliation summary over two arriving feeds, updated per batch from per-key changes.
 
-Each order key keeps, in Spark's state store, the compared values of its rows
-(amount and status on each side). When a batch brings rows for a key, the key
+Each order key keeps, in Spark's state store, how many rows have each pair of compared
+values (amount and status) on each side, so that its state grows with the different values
+and not with the rows. When a batch brings rows for a key, the key
 reports how its contribution to the summary changed: pairs formed with the new
 rows (each labelled matched, amount or status mismatch), and unpaired rows
 gained or lost (an ERP row is missing in the gateway while its key has no
-gateway row, and the reverse). Rows with a NULL key never pair; they are spread
-over salted pseudo-keys that only count them. The per-key changes of a batch are
+gateway row, and the reverse). Rows with a NULL key never pair; they need no state and are
+counted as they pass. The per-key changes of a batch are
 summed and added to the previous batch's totals, stored under the batch id, so a
 replayed batch rewrites the same totals. Work per batch grows with the batch and
 with the pairs it forms, not with the stream.
@@ -28,13 +29,13 @@ from twinledger.plans import feeds
 from twinledger.sources import store
 from twinledger.streaming.jobs import _run, file_stream
 
-NULL_KEY_PREFIX = "\u0000null#"
-NULL_SALTS = 64
 TOLERANCE = Decimal("0.01")
 
+SIDES = ("erp", "gateway")
 DELTA_FIELDS = ["total", "matched", "amount_mismatch", "status_mismatch", "missing_in_erp", "missing_in_gateway"]
 DELTA_SCHEMA = ", ".join(f"{f} long" for f in DELTA_FIELDS)
-STATE_SCHEMA = "e_amount array<string>, e_status array<string>, t_amount array<string>, t_status array<string>"
+VALUES = "array<struct<amount:string,status:string,rows:long>>"
+STATE_SCHEMA = f"erp {VALUES}, gateway {VALUES}"
 
 
 def _pair_outcome(ea, es, ta, ts) -> str:
@@ -50,37 +51,30 @@ def _unpaired(m: int, n: int) -> tuple[int, int]:
     return (n if m == 0 else 0), (m if n == 0 else 0)
 
 
+def _pairs(left: Counter, right: Counter) -> Counter:
+    """How many pairs of each outcome the rows of both sides form."""
+    found: Counter = Counter()
+    for (a, s), m in left.items():
+        for (b, t), n in right.items():
+            found[_pair_outcome(a, s, b, t)] += m * n
+    return found
+
+
 def _key_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    delta = dict.fromkeys(DELTA_FIELDS, 0)
-    if str(key[0]).startswith(NULL_KEY_PREFIX):
-        delta["total"] = delta["missing_in_erp"] = len(rows)
-        yield pd.DataFrame([delta])
-        return
-    ea, es, ta, ts = (list(v) for v in state.get) if state.exists else ([], [], [], [])
-    new_e = rows[rows["side"] == "erp"]
-    new_t = rows[rows["side"] == "gateway"]
-    ne_a, ne_s = list(new_e["amount"]), list(new_e["status"])
-    nt_a, nt_s = list(new_t["amount"]), list(new_t["status"])
-    before = _unpaired(len(ea), len(ta))
+    stored = state.get if state.exists else ([], [])
+    old = {side: Counter({(a, s): n for a, s, n in rows}) for side, rows in zip(SIDES, stored, strict=True)}
+    new = {side: Counter() for side in SIDES}
+    for rows in batches:
+        for side, amount, status in zip(rows["side"], rows["amount"], rows["status"], strict=True):
+            new[side][amount, status] += 1
+    every = {side: old[side] + new[side] for side in SIDES}
     # New pairs: new ERP rows with every gateway row, and earlier ERP rows with new gateway rows.
-    # Rows are counted per distinct (amount, status), so a key's work grows with its distinct
-    # values, while each combination counts as many pairs as it stands for.
-    new_e_vals = Counter(zip(ne_a, ne_s))
-    all_t_vals = Counter(zip(ta + nt_a, ts + nt_s))
-    old_e_vals = Counter(zip(ea, es))
-    new_t_vals = Counter(zip(nt_a, nt_s))
-    for left, right in ((new_e_vals, all_t_vals), (old_e_vals, new_t_vals)):
-        for (a, s), x in left.items():
-            for (b, t), y in right.items():
-                delta[_pair_outcome(a, s, b, t)] += x * y
-    ea, es, ta, ts = ea + ne_a, es + ne_s, ta + nt_a, ts + nt_s
-    after = _unpaired(len(ea), len(ta))
-    delta["missing_in_erp"] = after[0] - before[0]
-    delta["missing_in_gateway"] = after[1] - before[1]
-    delta["total"] = delta["matched"] + delta["amount_mismatch"] + delta["status_mismatch"] + sum(after) - sum(before)
-    state.update((ea, es, ta, ts))
-    yield pd.DataFrame([delta])
+    delta = _pairs(new["erp"], every["gateway"]) + _pairs(old["erp"], new["gateway"])
+    before, after = (_unpaired(*(rows[side].total() for side in SIDES)) for rows in (old, every))
+    total = delta.total() + sum(after) - sum(before)
+    missing = {"missing_in_erp": after[0] - before[0], "missing_in_gateway": after[1] - before[1]}
+    state.update(tuple([(a, s, n) for (a, s), n in every[side].items()] for side in SIDES))
+    yield pd.DataFrame([{field: 0 for field in DELTA_FIELDS} | delta | missing | {"total": total}])
 
 
 def _tagged(spark: SparkSession, orders_source: str, tx_source: str, files_per_batch: int) -> DataFrame:
@@ -91,18 +85,14 @@ def _tagged(spark: SparkSession, orders_source: str, tx_source: str, files_per_b
         normalize_key(empty_as_null("order_id")).alias("key"),
         parse_money(empty_as_null("expected_amount")).cast("string").alias("amount"),
         normalize_code(empty_as_null("order_status")).alias("status"),
-        F.xxhash64(*[F.col(c) for c in o.columns]).alias("_h"),
     )
     side_t = t.select(
         F.lit("gateway").alias("side"),
         normalize_key(empty_as_null("order_id")).alias("key"),
         parse_money(empty_as_null("paid_amount")).cast("string").alias("amount"),
         map_status(empty_as_null("transaction_status")).alias("status"),
-        F.xxhash64(*[F.col(c) for c in t.columns]).alias("_h"),
     )
-    both = side_o.unionByName(side_t)
-    salted_null = F.concat(F.lit(NULL_KEY_PREFIX), F.pmod(F.col("_h"), F.lit(NULL_SALTS)).cast("string"))
-    return both.select(F.coalesce(F.col("key"), salted_null).alias("key"), "side", "amount", "status")
+    return side_o.unionByName(side_t)
 
 
 def running_outcome_counts(
@@ -120,9 +110,12 @@ def running_outcome_counts(
             step = step.unionByName(prev).agg(*[F.sum(f).cast("long").alias(f) for f in DELTA_FIELDS])
         step.write.mode("overwrite").parquet(f"{totals}/batch={batch_id}")
 
-    changes = _tagged(spark, orders_source, tx_source, files_per_batch).groupBy("key").applyInPandasWithState(
+    rows = _tagged(spark, orders_source, tx_source, files_per_batch)
+    changes = rows.where("key IS NOT NULL").groupBy("key").applyInPandasWithState(
         _key_changes, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
+    alone = {"total": 1, "missing_in_erp": 1}
+    changes = changes.union(rows.where("key IS NULL").select(*[F.lit(alone.get(f, 0)).cast("long").alias(f) for f in DELTA_FIELDS]))
     q = changes.writeStream.outputMode("append").foreachBatch(add).option("checkpointLocation", checkpoint).trigger(
         availableNow=True
     ).start()
