@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
@@ -76,8 +77,8 @@ def test_compacted_update_logs_hold_the_current_rows(spark, tmp_dir, monkeypatch
     jobs.write_updates(spark.createDataFrame([("a", 3), ("k3", 3), (None, 3)], "order_id string, v int"), log, 3, ["order_id"])
     got = jobs.latest_updates(spark, log, ["order_id"])
     assert sorted(map(tuple, got.where("order_id IS NOT NULL").collect())) == sorted((k, v) for k, v in expected.items() if k)
-    read = {path.split("/")[-2] for path in got.inputFiles()}
-    assert read == {"upto=3", "batch=4"}
+    plan = got._jdf.queryExecution().sparkPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*\(batch#\d+ > 3\)", plan) and "upto=3" in plan
 
 
 def test_running_summary_counts_values_and_rows_without_a_key(spark, tmp_dir):

@@ -76,8 +76,19 @@ def names(spark: SparkSession, path: str) -> list[str]:
     return [name for name in found if not name.startswith((".", "_"))]
 
 
+def data_files(spark: SparkSession, path: str) -> dict[str, int]:
+    """Path and size of every Parquet file in a folder and the folders below it."""
+    fs, p = _fs(spark, path)
+    found, listing = {}, fs.listFiles(p, True)
+    while listing.hasNext():
+        status = listing.next()
+        if status.getPath().getName().endswith(".parquet"):
+            found[status.getPath().toString()] = int(status.getLen())
+    return found
+
+
 def remove(spark: SparkSession, path: str) -> None:
-    """Delete a folder that the calling job has written itself."""
+    """Delete a file or folder that the calling job has written itself."""
     fs, p = _fs(spark, path)
     fs.delete(p, True)
 
