@@ -107,3 +107,15 @@ def test_a_second_run_stopped_after_any_stage_leaves_one_run(spark, sf001, tmp_d
     for layer in runs.LAYERS[:-1]:
         stamps = spark.read.parquet(f"{tmp_dir}/{layer}").select("ingestion_date").distinct().collect()
         assert [r.ingestion_date for r in stamps] == [datetime(2026, 4, 2)], layer
+
+
+def test_outcome_changes_between_two_dates(spark, odd_folder, tmp_dir):
+    dates = date(2026, 2, 1), date(2026, 3, 1)
+    before, after = (runs.as_of_result(spark, odd_folder, day) for day in dates)
+    got = {r.order_id: (r.outcomes_before, r.outcomes_after) for r in runs.outcome_changes(before, after).collect()}
+    outcomes = [{}, {}]
+    for found, result in zip(outcomes, (before, after), strict=True):
+        for r in result.where("order_id IS NOT NULL").select("order_id", "reconciliation_status").distinct().collect():
+            found.setdefault(r.order_id, []).append(r.reconciliation_status)
+    pairs = {key: tuple(sorted(found[key]) if key in found else None for found in outcomes) for key in outcomes[0] | outcomes[1]}
+    assert got == {key: pair for key, pair in pairs.items() if pair[0] != pair[1]} and got

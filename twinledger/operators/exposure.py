@@ -91,46 +91,27 @@ def duplicate_keys(orders: DataFrame, tx: DataFrame) -> DataFrame:
     )
 
 
-def key_typo_candidates(result: DataFrame) -> DataFrame:
-    """Unmatched payment keys that equal an unmatched order key with its last two characters swapped.
+def key_typo_candidates(orders: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Payment keys without an order that equal the key of an order without a payment, last two characters swapped.
 
-    Amount agreement is an equi-join too: cent amounts within 0.01 of each other
-    differ by -0.01, 0 or 0.01, so each order amount is expanded into those three
-    values and joined with the distinct payment amounts of the paired key.
+    One pass over both feeds' keys tells which stand on one side only. Amounts are compared for
+    the few pairs found: amounts within 0.01 of each other differ by -0.01, 0 or 0.01, so each
+    order amount is expanded into those three values and joined.
     """
-    s = F.col("reconciliation_status")
-    g_rows = result.where((s == "MISSING_IN_ERP") & F.col("exists_in_gateway") & (F.length("order_id") >= 2))
-    e_rows = result.where((s == "MISSING_IN_GATEWAY") & (F.length("order_id") >= 2))
-    g_keys = g_rows.select(F.col("order_id").alias("gateway_order_id")).distinct()
-    e_keys = e_rows.select(F.col("order_id").alias("erp_order_id")).distinct()
-    swapped = F.concat(
-        F.expr("substring(gateway_order_id, 1, length(gateway_order_id) - 2)"),
-        F.expr("substring(gateway_order_id, length(gateway_order_id), 1)"),
-        F.expr("substring(gateway_order_id, length(gateway_order_id) - 1, 1)"),
-    )
-    pairs = g_keys.withColumn("_swapped", swapped).join(e_keys, F.col("_swapped") == F.col("erp_order_id")).where(
-        F.col("gateway_order_id") != F.col("erp_order_id")
-    ).select("gateway_order_id", "erp_order_id")
-    g_amounts = g_rows.where(F.col("gateway_amount").isNotNull()).select(
-        F.col("order_id").alias("gateway_order_id"), F.col("gateway_amount").alias("_amt")
-    ).distinct()
-    e_amounts = e_rows.where(F.col("erp_amount").isNotNull()).select(
-        F.col("order_id").alias("erp_order_id"),
-        F.explode(
-            F.array(
-                (F.col("erp_amount") - F.lit(0.01).cast("decimal(3,2)")).cast("decimal(11,2)"),
-                F.col("erp_amount").cast("decimal(11,2)"),
-                (F.col("erp_amount") + F.lit(0.01).cast("decimal(3,2)")).cast("decimal(11,2)"),
-            )
-        ).alias("_amt"),
-    ).distinct()
-    agreeing = (
-        pairs.join(e_amounts, "erp_order_id")
-        .join(g_amounts.withColumn("_amt", F.col("_amt").cast("decimal(11,2)")), ["gateway_order_id", "_amt"], "left_semi")
-        .select("gateway_order_id", "erp_order_id")
-        .distinct()
-        .withColumn("_agree", F.lit(True))
-    )
+    sides = orders.select("order_id", F.lit(True).alias("erp")).union(transactions.select("order_id", F.lit(False)))
+    seen = sides.where(F.length("order_id") >= 2).groupBy("order_id").agg(F.bool_or("erp").alias("in_erp"), F.bool_and("erp").alias("only_erp"))
+    single = seen.where(~F.col("in_erp") | F.col("only_erp")).checkpoint()
+    size = F.length("order_id")
+    swapped = F.concat(F.col("order_id").substr(F.lit(1), size - 2), F.col("order_id").substr(size, F.lit(1)), F.col("order_id").substr(size - 1, F.lit(1)))
+    unpaid = single.where("only_erp").select(F.col("order_id").alias("erp_order_id"))
+    unordered = single.where("NOT in_erp").select(F.col("order_id").alias("gateway_order_id"), swapped.alias("erp_order_id"))
+    pairs = unordered.where("gateway_order_id <> erp_order_id").join(unpaid, "erp_order_id").checkpoint()
+
+    near = F.explode(F.array(*[(F.col("expected_amount") + F.lit(cent).cast("decimal(3,2)")).cast("decimal(11,2)") for cent in (-0.01, 0, 0.01)]))
+    owed = orders.select(F.col("order_id").alias("erp_order_id"), near.alias("amount"))
+    paid = transactions.select(F.col("order_id").alias("gateway_order_id"), F.col("paid_amount").cast("decimal(11,2)").alias("amount"))
+    agreeing = pairs.join(owed, "erp_order_id").join(paid, ["gateway_order_id", "amount"], "left_semi")
+    agreeing = agreeing.select("gateway_order_id", "erp_order_id").distinct().withColumn("_agree", F.lit(True))
     return pairs.join(agreeing, ["gateway_order_id", "erp_order_id"], "left").select(
-        "gateway_order_id", "erp_order_id", F.coalesce(F.col("_agree"), F.lit(False)).alias("amounts_agree")
+        "gateway_order_id", "erp_order_id", F.coalesce("_agree", F.lit(False)).alias("amounts_agree")
     )

@@ -234,7 +234,7 @@ def recon_duplicate_keys_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def key_typo_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Unmatched payment and order keys that differ by two swapped final characters."""
-    return exposure.key_typo_candidates(gold_result_frame(spark, folder))
+    return exposure.key_typo_candidates(*gold_frames(spark, folder))
 
 
 def payment_lag_profile(spark: SparkSession, folder: str) -> DataFrame:
