@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,6 +104,11 @@ def test_conform_and_unions(spark, sf01):
     byname = legacy_jobs.union_by_name(spark, sf01)
     assert pos.count() == byname.count() == n_left + n_right
     assert pos.columns == byname.columns == feeds.ORDER_COLUMNS
+    current = Counter(map(tuple, feeds.raw_orders(spark, sf01).select(*feeds.ORDER_COLUMNS).collect()))
+    parsed = legacy_jobs.scan_csv_dialect(spark, sf01).select(*feeds.LEGACY_FIELDS).collect()
+    assert Counter(map(tuple, pos.collect())) == current + Counter(map(tuple, parsed))
+    text = conformed.select(*[F.col(c).cast("string") for c in feeds.ORDER_COLUMNS])
+    assert Counter(map(tuple, byname.collect())) == current + Counter(map(tuple, text.collect()))
     # By position, the legacy status lands under payment_method; by name it stays a status.
     assert byname.where("payment_method = 'UNKNOWN'").count() == n_right
     assert pos.where("payment_method = 'PAID'").count() > 0

@@ -75,6 +75,11 @@ def test_strict_nulls_flags(spark, odd_folder):
     assert strict.where("order_id IS NULL AND exists_in_erp AND reconciliation_status = 'MISSING_IN_GATEWAY'").count() > 0
 
 
+def test_strict_nulls_match_reference_sql(spark, odd_folder):
+    names, expected = duck(odd_folder, rj.STRICT_NULLS_SQL)
+    assert_same_rows(rows_of(rj.recon_strict_nulls(spark, odd_folder), names), expected)
+
+
 def test_deduplication_shuffles_once(spark, sf001):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:

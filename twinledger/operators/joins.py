@@ -118,6 +118,7 @@ def full_outer_join(
     policy: SkewPolicy | None = SkewPolicy(),
     left_salt: list[str] | None = None,
     right_salt: list[str] | None = None,
+    right_unique: bool = False,
 ) -> DataFrame:
     """Full outer join of ``left`` and ``right`` on ``left_key = right_key`` (NULL pairs with nothing).
 
@@ -128,7 +129,8 @@ def full_outer_join(
     ``left_salt`` and ``right_salt`` name the columns whose hash spreads a side's
     rows over buckets (all columns by default). Any choice gives the same result;
     fewer columns let Spark prune the rest at the scan, more columns spread
-    near-identical rows better.
+    near-identical rows better. ``right_unique`` says that no key repeats on the right, whose keys
+    then aren't counted.
     """
     overlap = set(left.columns) & set(right.columns)
     if overlap:
@@ -136,7 +138,8 @@ def full_outer_join(
     if policy is None:
         return left.join(right, left[left_key] == right[right_key], "full")
 
-    hot = hot_keys(left, left_key, right, right_key, policy).checkpoint()
+    counted = right.sparkSession.createDataFrame([], right.select(right_key).schema) if right_unique else right
+    hot = hot_keys(left, left_key, counted, right_key, policy).checkpoint()
     lcols = list(left.columns)
     rcols = list(right.columns)
     if hot.isEmpty():

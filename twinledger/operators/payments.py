@@ -158,7 +158,7 @@ def split_payment_recon(
         F.col("order_status").alias("e_status"),
         F.lit(True).alias("e_side"),
     )
-    pairs = full_outer_join(left, groups, "e_key", "p_key", skew)
+    pairs = full_outer_join(left, groups, "e_key", "p_key", skew, right_unique=True)
     diff = F.col("e_amount") - F.col("p_total")
     outcome = (
         F.when(F.col("e_side").isNull(), F.lit("MISSING_IN_ERP"))

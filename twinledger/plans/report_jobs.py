@@ -491,3 +491,19 @@ SELECT transaction_id, order_id, raw_transaction_date, raw_paid_amount, source_f
                          CASE WHEN transaction_status IS NULL THEN 'MISSING_STATUS' END], lambda x: x IS NOT NULL) AS reasons
   FROM g)
 WHERE len(reasons) > 0"""
+
+#: All columns but ingestion_date, which is the time of the run.
+STRICT_NULLS_SQL = f"""
+WITH e AS (SELECT *, true AS here FROM ({layer_jobs.CLEAN_ORDERS_SQL})), g AS (SELECT *, true AS here FROM ({layer_jobs.CLEAN_TRANSACTIONS_SQL}))
+SELECT coalesce(e.order_id, g.order_id) AS order_id, e.order_date AS erp_order_date, g.transaction_date AS gateway_transaction_date,
+       e.customer_id, e.expected_amount AS erp_amount, g.paid_amount AS gateway_amount,
+       CASE WHEN abs(e.expected_amount - g.paid_amount) <= 99999999.99
+            THEN CAST(e.expected_amount - g.paid_amount AS DECIMAL(10,2)) END AS amount_difference,
+       e.currency AS erp_currency, g.currency AS gateway_currency, e.order_status AS erp_status, g.transaction_status AS gateway_status,
+       e.here IS NOT NULL AS exists_in_erp, g.here IS NOT NULL AS exists_in_gateway,
+       e.payment_method AS erp_payment_method, g.payment_method AS gateway_payment_method,
+       CASE WHEN e.here IS NULL THEN 'MISSING_IN_ERP' WHEN g.here IS NULL THEN 'MISSING_IN_GATEWAY'
+            WHEN (e.expected_amount IS NULL) <> (g.paid_amount IS NULL) OR abs(e.expected_amount - g.paid_amount) > 0.01 THEN 'AMOUNT_MISMATCH'
+            WHEN e.order_status IS DISTINCT FROM g.transaction_status THEN 'STATUS_MISMATCH' ELSE 'MATCHED' END AS reconciliation_status
+FROM e FULL OUTER JOIN g ON e.order_id = g.order_id
+"""
