@@ -136,3 +136,9 @@ def test_publish_replaces(spark):
     name = publish(a, "t", "dbg")
     publish(a.union(a), "t", "dbg")
     assert spark.table(name).count() == 2
+
+
+def test_files_that_one_task_must_read_whole_stay_small(spark, sf001, monkeypatch):
+    monkeypatch.setitem(io_jobs.CSV_FILE_OPTIONS, "maxRecordsPerFile", 500)
+    back = io_jobs.sink_csv(spark, sf001)
+    assert len(back.inputFiles()) >= back.count() / 500 > 2
