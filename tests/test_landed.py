@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from twinledger.settings import session_settings
 from twinledger.sources import store
 from twinledger.sources.landed import LandedTable
 
@@ -55,3 +56,10 @@ def test_merged_files_keep_to_the_size(spark, tmp_dir):
     table.compact(size)
     sizes = table.files()["p0"].values()
     assert len(sizes) < 12 and max(sizes) <= 2 * size and sum(s < size / 2 for s in sizes) <= 1
+
+
+def test_a_large_landed_file_is_written_by_several_tasks(spark, tmp_dir):
+    table = LandedTable(spark, tmp_dir, "part")
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}):
+        _land(spark, table, [0], rows=100_000)
+    assert len(table.files()["p0"]) > 1 and _values(table) == list(range(100_000))

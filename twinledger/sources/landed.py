@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinledger.settings import session_settings
 from twinledger.sources import store
 
 #: Note in a merged folder that makes it count and lists the files it replaces.
@@ -31,7 +32,8 @@ class LandedTable:
         """Add rows, with at least one data file for each value of ``file_col``."""
         target = f"{self.root}/{uuid.uuid4().hex}"
         keyed = rows.withColumn("_part", F.col(self.part_col)).withColumn("_file", F.col(file_col))
-        keyed.repartition("_part", "_file").write.partitionBy("_part", "_file").parquet(target)
+        # Rebalancing cuts large files, so that no task has to sort a whole one.
+        keyed.hint("rebalance", "_part", "_file").write.partitionBy("_part", "_file").parquet(target)
         store.touch(self.spark, f"{target}/{REPLACES}", "[]")
         self._own.update(store.data_files(self.spark, target))
 
@@ -76,7 +78,9 @@ class LandedTable:
         address = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
         grouped = self.spark.read.parquet(*paths).withColumn("_path", address).join(plan, "_path").drop("_path")
         one_each = grouped.repartitionById(len(groups), F.col("_group")).drop("_group").withColumn("_part", F.col(self.part_col))
-        one_each.write.partitionBy("_part").parquet(target)
+        # A group lies in one part. With a writer kept open, its rows needn't be sorted by part first.
+        with session_settings(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": "1"}):
+            one_each.write.partitionBy("_part").parquet(target)
         store.put_text(self.spark, f"{target}/{REPLACES}", json.dumps(paths))
         self._own.update(store.data_files(self.spark, target))
         for path in self._own.intersection(paths):
