@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 
 from helpers import rows_of
+from twinledger.operators import joins
 from twinledger.plans import feeds, layer_jobs, runs
 from twinledger.sources import store
 from twinledger.sources.keyed import KeyedTable
@@ -105,3 +106,11 @@ def test_files_that_land_later_on_a_merged_day_are_merged_too(spark, tmp_dir):
     got = deliver(*PAYMENTS[1:], name="b.csv")
     everything = spark.read.parquet(f"{tmp_dir}/gateway_transactions.parquet")
     assert sorted(rows_of(got.drop("ingestion_date")), key=repr) == _gold(orders, everything)
+
+
+def test_few_keys_leave_the_other_side_where_it_is(spark):
+    rows = spark.range(10).withColumnRenamed("id", "k")
+    keys = spark.range(3).withColumnRenamed("id", "k").checkpoint()
+    for most, shuffled in ((3, False), (2, True)):
+        found = rows.join(joins.broadcast_if_few(keys, most), "k", "left_anti")
+        assert found.count() == 7 and ("ResolvedHint" not in found._jdf.queryExecution().analyzed().toString()) == shuffled

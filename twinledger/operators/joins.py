@@ -91,6 +91,15 @@ def hot_keys(left: DataFrame, left_key: str, right: DataFrame, right_key: str, p
     )
 
 
+def broadcast_if_few(keys: DataFrame, most: int = 2_000_000) -> DataFrame:
+    """``keys``, to be sent to every task if they are at most ``most`` rows.
+
+    A semi or anti join with a few stored keys then leaves the other side where it is, instead of
+    shuffling all its rows.
+    """
+    return F.broadcast(keys) if keys.count() <= most else keys
+
+
 def _row_hash(columns: list[str]) -> Column:
     """Spreads rows over buckets. The partition is part of it, so that equal rows spread out too."""
     return F.xxhash64(*[F.col(f"`{c}`") for c in columns], F.spark_partition_id())

@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinledger.operators.joins import broadcast_if_few
 from twinledger.plans.runs import RUN_MARKER
 from twinledger.sources import store
 
@@ -47,5 +48,6 @@ def forget_customers(spark: SparkSession, layers: Mapping[str, str], requests: D
     the finished copy beside it still has every row.
     """
     requested = requests.select(bare_number(F.col(requests.columns[0])).alias("_number")).where("_number <> ''").distinct().checkpoint()
+    requested = broadcast_if_few(requested)
     report = [(name, *_erase(spark, path, requested, customer_col)) for name, path in layers.items()]
     return spark.createDataFrame(report, REPORT)
