@@ -14,6 +14,7 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinledger.operators.joins import broadcast_if_few
 from twinledger.sources import store
 
 #: Column of the stored files that holds a row's part.
@@ -95,6 +96,6 @@ class KeyedTable:
         touched = [str(row[0]) for row in keys.select(self._part(F.col("_touched"), manifest["parts"])).distinct().collect()]
         stored = [path for part, paths in self.files().items() if part in touched for path in paths]
         if stored:
-            kept = self.spark.read.parquet(*stored).join(keys, F.col(self.key).eqNullSafe(F.col("_touched")), "left_anti")
+            kept = self.spark.read.parquet(*stored).join(broadcast_if_few(keys), F.col(self.key).eqNullSafe(F.col("_touched")), "left_anti")
             rows = kept.unionByName(rows)
         return self._commit(rows, manifest, touched, batches)
