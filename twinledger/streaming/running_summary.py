@@ -1,80 +1,75 @@
 """Running reconciliation summary over two arriving feeds, updated per batch from per-key changes.
 
-Each order key keeps, in Spark's state store, how many rows have each pair of compared
-values (amount and status) on each side, so that its state grows with the different values
-and not with the rows. When a batch brings rows for a key, the key
-reports how its contribution to the summary changed: pairs formed with the new
+For each batch it is stored how many rows of an order key have each pair of compared
+values (amount and status) on each side, so that these counts grow with the different values
+and not with the rows. When a batch brings rows for a key, its earlier counts tell how its
+contribution to the summary changed: pairs formed with the new
 rows (each labelled matched, amount or status mismatch), and unpaired rows
 gained or lost (an ERP row is missing in the gateway while its key has no
-gateway row, and the reverse). Rows with a NULL key never pair; they need no state and are
-counted as they pass. The per-key changes of a batch are
-summed and added to the previous batch's totals, stored under the batch id, so a
-replayed batch rewrites the same totals. Work per batch grows with the batch and
-with the pairs it forms, not with the stream.
+gateway row, and the reverse). Rows with a NULL key never pair and are
+counted as they pass. The changes of a batch are
+summed and added to the previous batch's totals. Counts and totals are stored under the batch
+id, so a replayed batch rewrites the same ones.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
 from decimal import Decimal
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from twinledger.functions.clean import empty_as_null, map_status, normalize_code, normalize_key, parse_money
+from twinledger.operators.joins import broadcast_if_few
 from twinledger.plans import feeds
 from twinledger.sources import store
 from twinledger.streaming.jobs import _run, file_stream
 
 TOLERANCE = Decimal("0.01")
 
-SIDES = ("erp", "gateway")
 DELTA_FIELDS = ["total", "matched", "amount_mismatch", "status_mismatch", "missing_in_erp", "missing_in_gateway"]
-DELTA_SCHEMA = ", ".join(f"{f} long" for f in DELTA_FIELDS)
-VALUES = "array<struct<amount:string,status:string,rows:long>>"
-STATE_SCHEMA = f"erp {VALUES}, gateway {VALUES}"
-
-
-def _pair_outcome(ea, es, ta, ts) -> str:
-    if ea is not None and ta is not None and abs(Decimal(ea) - Decimal(ta)) > TOLERANCE:
-        return "amount_mismatch"
-    if es is not None and ts is not None and es != ts:
-        return "status_mismatch"
-    return "matched"
-
-
-def _unpaired(m: int, n: int) -> tuple[int, int]:
-    """(missing_in_erp, missing_in_gateway) rows of a key with m ERP and n gateway rows."""
-    return (n if m == 0 else 0), (m if n == 0 else 0)
-
-
-def _pairs(left: Counter, right: Counter) -> Counter:
-    """How many pairs of each outcome the rows of both sides form."""
-    found: Counter = Counter()
-    for (a, s), m in left.items():
-        for (b, t), n in right.items():
-            found[_pair_outcome(a, s, b, t)] += m * n
-    return found
-
-
-def _key_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    stored = state.get if state.exists else ([], [])
-    old = {side: Counter({(a, s): n for a, s, n in rows}) for side, rows in zip(SIDES, stored, strict=True)}
-    new = {side: Counter() for side in SIDES}
-    for rows in batches:
-        for side, amount, status in zip(rows["side"], rows["amount"], rows["status"], strict=True):
-            new[side][amount, status] += 1
-    every = {side: old[side] + new[side] for side in SIDES}
-    # New pairs: new ERP rows with every gateway row, and earlier ERP rows with new gateway rows.
-    delta = _pairs(new["erp"], every["gateway"]) + _pairs(old["erp"], new["gateway"])
-    before, after = (_unpaired(*(rows[side].total() for side in SIDES)) for rows in (old, every))
-    total = delta.total() + sum(after) - sum(before)
-    missing = {"missing_in_erp": after[0] - before[0], "missing_in_gateway": after[1] - before[1]}
-    state.update(tuple([(a, s, n) for (a, s), n in every[side].items()] for side in SIDES))
-    yield pd.DataFrame([{field: 0 for field in DELTA_FIELDS} | delta | missing | {"total": total}])
+VALUES_DDL = "key string, amount decimal(10,2), status string, erp long, gateway long"
+
+
+def _sums(rows: DataFrame, **fields: Column) -> DataFrame:
+    """One row with the sum of each of ``fields``, and 0 in the other fields of the summary."""
+    return rows.agg(*[F.coalesce(F.sum(fields.get(f, F.lit(0))), F.lit(0)).cast("long").alias(f) for f in DELTA_FIELDS])
+
+
+def summary_changes(new: DataFrame, old: DataFrame) -> DataFrame:
+    """By how much ``new`` value counts change the summary of the ``old`` ones; the sum of all rows counts.
+
+    Keys without new rows change nothing, so ``old`` may have them or not.
+    """
+    both = new.select("*", F.lit(0).alias("old_erp"), F.lit(0).alias("old_gateway")).union(old.select("*", "erp", "gateway"))
+    counts = ["erp", "gateway", "old_erp", "old_gateway"]
+    values = both.where("key IS NOT NULL").groupBy("key", "amount", "status").agg(*[F.sum(c).alias(c) for c in counts]).persist()
+    erp = values.where("erp > 0").select("key", "amount", "status", "erp", "old_erp")
+    gateway = values.where("gateway > 0").select("key", F.col("amount").alias("paid"), F.col("status").alias("paid_status"), "gateway", "old_gateway")
+    differs = F.coalesce(F.abs(F.col("amount") - F.col("paid")) > F.lit(TOLERANCE), F.lit(False))
+    other_status = ~differs & F.coalesce(F.col("status") != F.col("paid_status"), F.lit(False))
+    pairs = F.col("erp") * F.col("gateway") - F.col("old_erp") * F.col("old_gateway")
+    paired = _sums(
+        erp.join(gateway, "key"),
+        total=pairs,
+        matched=F.when(~differs & ~other_status, pairs),
+        amount_mismatch=F.when(differs, pairs),
+        status_mismatch=F.when(other_status, pairs),
+    )
+
+    def lone(rows: str, others: str) -> Column:
+        return F.when(F.col(others) == 0, F.col(rows)).otherwise(0)
+
+    no_order = lone("gateway", "erp") - lone("old_gateway", "old_erp")
+    no_payment = lone("erp", "gateway") - lone("old_erp", "old_gateway")
+    per_key = values.groupBy("key").agg(*[F.sum(c).alias(c) for c in counts])
+    unpaired = _sums(per_key, total=no_order + no_payment, missing_in_erp=no_order, missing_in_gateway=no_payment)
+    # A row without a key names no order, whichever side it is from.
+    alone = F.col("erp") + F.col("gateway")
+    keyless = _sums(new.where("key IS NULL"), total=alone, missing_in_erp=alone)
+    changes = paired.union(unpaired).union(keyless).checkpoint()
+    values.unpersist()
+    return changes
 
 
 def _tagged(spark: SparkSession, orders_source: str, tx_source: str, files_per_batch: int) -> DataFrame:
@@ -83,13 +78,13 @@ def _tagged(spark: SparkSession, orders_source: str, tx_source: str, files_per_b
     side_o = o.select(
         F.lit("erp").alias("side"),
         normalize_key(empty_as_null("order_id")).alias("key"),
-        parse_money(empty_as_null("expected_amount")).cast("string").alias("amount"),
+        parse_money(empty_as_null("expected_amount")).alias("amount"),
         normalize_code(empty_as_null("order_status")).alias("status"),
     )
     side_t = t.select(
         F.lit("gateway").alias("side"),
         normalize_key(empty_as_null("order_id")).alias("key"),
-        parse_money(empty_as_null("paid_amount")).cast("string").alias("amount"),
+        parse_money(empty_as_null("paid_amount")).alias("amount"),
         map_status(empty_as_null("transaction_status")).alias("status"),
     )
     return side_o.unionByName(side_t)
@@ -99,26 +94,26 @@ def running_outcome_counts(
     spark: SparkSession, orders_source: str, tx_source: str, root: str, checkpoint: str, files_per_batch: int = 1
 ) -> DataFrame:
     """Run the stream to its end, keeping the summary of all rows arrived so far after every batch."""
-    totals = f"{root}/totals"
-
-    def add(changes: DataFrame, batch_id: int) -> None:
-        step = changes.agg(*[F.coalesce(F.sum(f), F.lit(0)).cast("long").alias(f) for f in DELTA_FIELDS])
+    totals, values = f"{root}/totals", f"{root}/values"
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        counts = batch.groupBy("key", "amount", "status").agg(
+            F.count_if(F.col("side") == "erp").alias("erp"), F.count_if(F.col("side") == "gateway").alias("gateway")
+        )
+        counts.write.mode("overwrite").parquet(f"{values}/batch={batch_id}")
+        stored = spark.read.schema(VALUES_DDL).option("basePath", values)
+        new = stored.parquet(f"{values}/batch={batch_id}").drop("batch")
+        old = stored.parquet(values).where(F.col("batch") < batch_id).drop("batch")
+        step = summary_changes(new, old.join(broadcast_if_few(new.select("key")), "key", "left_semi"))
         if store.exists(spark, totals):
             prev = spark.read.option("basePath", totals).parquet(totals).where(F.col("batch") < batch_id)
             last = prev.agg(F.max("batch").alias("b"))
-            prev = prev.join(last, prev.batch == last.b, "left_semi").drop("batch")
-            step = step.unionByName(prev).agg(*[F.sum(f).cast("long").alias(f) for f in DELTA_FIELDS])
-        step.write.mode("overwrite").parquet(f"{totals}/batch={batch_id}")
+            step = step.unionByName(prev.join(last, prev.batch == last.b, "left_semi").drop("batch"))
+        _sums(step, **{f: F.col(f) for f in DELTA_FIELDS}).write.mode("overwrite").parquet(f"{totals}/batch={batch_id}")
 
     rows = _tagged(spark, orders_source, tx_source, files_per_batch)
-    changes = rows.where("key IS NOT NULL").groupBy("key").applyInPandasWithState(
-        _key_changes, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    alone = {"total": 1, "missing_in_erp": 1}
-    changes = changes.union(rows.where("key IS NULL").select(*[F.lit(alone.get(f, 0)).cast("long").alias(f) for f in DELTA_FIELDS]))
-    q = changes.writeStream.outputMode("append").foreachBatch(add).option("checkpointLocation", checkpoint).trigger(
-        availableNow=True
-    ).start()
+    q = rows.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     _run(q)
     return current_summary(spark, root)
 
