@@ -385,6 +385,19 @@ def test_a_bounded_sort_carries_passages_over(spark, monkeypatch):
     assert repeated_passages.repeated_passage_report(docs).where("n_removed >= 60").count() == 59
 
 
+def test_only_text_that_meets_another_document_is_sorted(monkeypatch):
+    rng = random.Random(9)
+    line = b"made up line that two documents share, word for word"
+    pieces = [bytes(rng.choices(b"abcdefgh ", k=80)) for _ in range(50)]
+    pieces[3] += line
+    pieces[7] = line + pieces[7]
+    sort, lengths = repeated_passages.sorted_suffixes, []
+    monkeypatch.setattr(repeated_passages, "sorted_suffixes", lambda text, length: lengths.append(len(text)) or sort(text, length))
+    piece, offset = repeated_passages.repeats_in(pieces, np.arange(50), 50)
+    assert list(zip(piece, offset, strict=True)) == [(7, k) for k in range(len(line) - 49)]
+    assert lengths == [2 * (len(line) + 1)]
+
+
 def test_a_line_in_ever_new_surroundings_is_dealt_to_many_tasks(spark, monkeypatch):
     rng = random.Random(8)
     line = "made up line that thousands of documents share, word for word"

@@ -7,7 +7,7 @@ brought together by content. Each window of ``length`` bytes belongs to the smal
 windows with one anchor is a piece. Hashes of the pieces are compared first: a piece that an
 earlier document holds too is repeated as a whole, without its text being moved. Only where
 an anchor stands in different pieces is their text dealt out by anchor, and each task sorts
-the suffixes of its share.
+the suffixes of its share, leaving out windows that meet no other document's by hash.
 """
 
 from __future__ import annotations
@@ -40,17 +40,27 @@ def _slide(x: np.ndarray, width: int, pick: Callable) -> np.ndarray:
     return pick(x[: len(x) - (width - span)], x[width - span :]) if width > span else x
 
 
+def _gram_hashes(text: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every ``width`` neighbouring bytes (8 or more), joined from hashes of shorter neighbours."""
+    x = text.astype(np.uint64)
+    for step in (1, 2, 4):
+        x = (x[:-step] << np.uint64(8 * step)) | x[step:]
+    span = 8
+    while span < width:
+        step = min(span, width - span)
+        first = x[:-step] * np.uint64(0x9E3779B97F4A7C15)
+        x = (first ^ (first >> np.uint64(29)) ^ x[step:]) * np.uint64(0xBF58476D1CE4E5B9)
+        x ^= x >> np.uint64(32)
+        span += step
+    return x
+
+
 def window_runs(raw: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(anchor, first, last) for each run of neighbouring windows whose smallest hashed ANCHOR-gram is the same."""
     if len(raw) < length:
         none = np.empty(0, np.int64)
         return none, none, none
-    x = np.frombuffer(raw, np.uint8).astype(np.uint64)
-    for step in (1, 2, 4):
-        x = (x[:-step] << np.uint64(8 * step)) | x[step:]
-    grams = x[:-8] * np.uint64(0x9E3779B97F4A7C15)
-    grams = (grams ^ (grams >> np.uint64(29)) ^ x[8:]) * np.uint64(0xBF58476D1CE4E5B9)
-    grams ^= grams >> np.uint64(32)
+    grams = _gram_hashes(np.frombuffer(raw, np.uint8), ANCHOR)
     least = _slide(grams, length - ANCHOR + 1, np.minimum).view(np.int64)
     breaks = np.flatnonzero(least[1:] != least[:-1])
     last = np.append(breaks, len(least) - 1)
@@ -59,19 +69,12 @@ def window_runs(raw: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.nda
 
 def _sort_directly(text: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes ``at`` sorted by their first ``length`` bytes, and each one's common prefix with the one before."""
-    reach = np.arange(8)
-    words = [text[np.minimum(at[:, None] + k + reach, len(text) - 1)].view(">u8").ravel() for k in range(0, length, 8)]
-    if length % 8:
-        words[-1] = words[-1] >> np.uint64(8 * (8 - length % 8))
-    order = np.lexsort(words[::-1])
-    common, equal = np.zeros(len(at), np.int64), np.arange(1, len(at))
-    for k, word in enumerate(words):
-        differ = word[order[equal]] ^ word[order[equal - 1]]
-        # The highest differing byte of a word tells how many bytes in front of it are equal.
-        top = sum((differ >> np.uint64(8 * byte) > 0).astype(np.int64) for byte in range(8))
-        common[equal] += min(8, length - 8 * k) - top
-        equal = equal[top == 0]
-    return at[order], common
+    windows = np.lib.stride_tricks.sliding_window_view(np.append(text, np.zeros(length, np.uint8)), length)[at]
+    order = np.argsort(windows.view(f"S{length}").ravel(), kind="stable")
+    windows = windows[order]
+    differ = windows[1:] != windows[:-1]
+    common = np.where(differ.any(axis=1), differ.argmax(axis=1), length)
+    return at[order], np.append(np.zeros(min(len(at), 1), np.int64), common)
 
 
 def _least_between(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -119,22 +122,51 @@ def sorted_suffixes(text: np.ndarray, length: int) -> Iterator[tuple[np.ndarray,
         common[same + 1] = np.minimum(between + 1, length)
 
 
+def _shared_windows(text: np.ndarray, at: np.ndarray, owner: np.ndarray, length: int) -> np.ndarray:
+    """Those of the windows ``at`` whose hash occurs under several owners, in order."""
+    hashes = _gram_hashes(text, length)[at]
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    again = hashes[1:] == hashes[:-1]
+    several = np.append(again, False) | np.append(False, again)
+    order, hashes = order[several], hashes[several]
+    if not len(order):
+        return order
+    run = np.append(0, np.flatnonzero(hashes[1:] != hashes[:-1]) + 1)
+    owner = owner[order]
+    shared = np.minimum.reduceat(owner, run) < np.maximum.reduceat(owner, run)
+    return np.sort(at[order[np.repeat(shared, np.diff(np.append(run, len(order))))]])
+
+
 def repeats_in(pieces: list[bytes], owners: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """(piece, offset) of each window that also occurs under a smaller owner."""
+    """(piece, offset) of each window that also occurs under a smaller owner.
+
+    Equal windows have equal hashes, so only text whose windows meet another owner's by hash is sorted.
+    """
     text = np.frombuffer(b"\xff".join(pieces) + b"\xff", np.uint8) + np.uint8(1)  # UTF-8 has no byte 255, so only ends become 0
     sizes = np.array([len(p) + 1 for p in pieces])
     begin = np.cumsum(sizes) - sizes
     piece_of = np.repeat(np.arange(len(pieces)), sizes)
-    stop = np.repeat(begin + sizes, sizes)
+    # A window that begins closer to the end of its piece would run on into the next one.
+    at = np.flatnonzero(np.arange(len(text)) + length < np.repeat(begin + sizes, sizes))
+    at = _shared_windows(text, at, owners[piece_of[at]], length)
+    if not len(at):
+        return at, at
+    first, last = _runs(piece_of[at], at)
+    sizes = at[last] - at[first] + length + 1
+    ends = np.cumsum(sizes)
+    place = np.arange(ends[-1]) + np.repeat(at[first] - ends + sizes, sizes)
+    text, stop = text[place], np.repeat(ends, sizes)
+    text[ends - 1] = 0
     repeated = []
     for order, common in sorted_suffixes(text, length):
         common[0] = 0
         run = np.flatnonzero(common < length)
-        owner = owners[piece_of[order]]
+        owner = owners[piece_of[place[order]]]
         least = np.repeat(np.minimum.reduceat(owner, run), np.diff(np.append(run, len(order))))
         # A suffix shorter than a window runs on into the next piece and doesn't count.
         repeated.append(order[(owner > least) & (order + length < stop[order])])
-    found = np.sort(np.concatenate(repeated)) if repeated else np.empty(0, np.int64)
+    found = place[np.sort(np.concatenate(repeated))] if repeated else np.empty(0, np.int64)
     return piece_of[found], found - begin[piece_of[found]]
 
 
@@ -232,7 +264,7 @@ def compared_pieces(docs: DataFrame, length: int, id_col: str, text_col: str) ->
 def single_windows(raw: bytes, start: np.ndarray, stop: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Where each window of the pieces begins, and a hash of the window."""
     at = np.concatenate([np.arange(a, b - length + 1) for a, b in zip(start.tolist(), stop.tolist(), strict=True)])
-    return at, np.array([xxhash.xxh3_64_intdigest(raw[a : a + length]) for a in at.tolist()], np.uint64).view(np.int64)
+    return at, _gram_hashes(np.frombuffer(raw, np.uint8), length)[at].view(np.int64)
 
 
 def open_pieces(docs: DataFrame, compared: DataFrame, length: int, id_col: str, text_col: str) -> DataFrame:
